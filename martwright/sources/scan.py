@@ -108,6 +108,8 @@ def typed(df: DataFrame, table: RawTable, *, parse_dates: bool = True) -> DataFr
         src = F.col(f"`{field.name}`")
         if is_date and parse_dates:
             out.append(to_date_column(src, field.dataType).alias(name))
+        elif is_date and isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            out.append(src.cast(T.DateType()).cast(T.StringType()).alias(name))
         elif is_date:
             out.append(src.cast(T.StringType()).alias(name))
         else:
