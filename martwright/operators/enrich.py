@@ -5,39 +5,30 @@ on either side multiply rows, as SQL joins do. The join type is an argument
 because the reports differ: customer-side reports keep unmatched rows under
 null names, supplier-side reports drop them.
 
-Broadcasting is decided by a measured bound, not assumed: a dimension is
-broadcast only after a bounded count shows it holds at most ``max_rows``
-rows (only the projected key and name columns are shipped). A dimension over
-the bound is joined by shuffle, where adaptive execution can still split a
-skewed key and re-plan a join whose side turns out small at run time.
+No broadcast is forced. Spark broadcasts a join side only when its
+estimated size (from the stored file sizes, scaled to the columns read) is
+under ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution checks
+again with the measured size of each shuffled side. So nation and region,
+which never grow, are broadcast, while customers, parts, offers and
+suppliers, which grow with the data, fall back to shuffle joins once they
+are large, where adaptive execution splits a key that holds a large share of
+the rows. Each side is narrowed to the key and the columns a report needs
+before the join, so whatever is broadcast or shuffled is as small as it can be.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded even
-    when the table turns out large.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def nation_names(nation: DataFrame) -> DataFrame:
     """Nation key, name and region key: the only nation columns the joins ship."""
-    return broadcast_if_small(nation.select("N_NATIONKEY", "N_NAME", "N_REGIONKEY"))
+    return nation.select("N_NATIONKEY", "N_NAME", "N_REGIONKEY")
 
 
 def region_names(region: DataFrame) -> DataFrame:
     """Region key and name."""
-    return broadcast_if_small(region.select("R_REGIONKEY", "R_NAME"))
+    return region.select("R_REGIONKEY", "R_NAME")
 
 
 def attach_nation(df: DataFrame, key: str, nation: DataFrame, how: str) -> DataFrame:
@@ -55,14 +46,15 @@ def attach_region(df: DataFrame, region: DataFrame, how: str) -> DataFrame:
 def orders_enriched(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Orders with the buyer and the buyer's nation; orders without a match kept.
 
-    The customer table grows with the data, so it is joined by shuffle unless
-    it is provably small. A buyer holding a large share of all orders makes
-    one shuffle partition large; adaptive execution splits that partition of
-    the preserved (order) side across tasks.
+    The customer table grows with the data, so at scale it is joined by
+    shuffle. A buyer holding a large share of all orders makes one shuffle
+    partition large; adaptive execution splits that partition of the
+    preserved (order) side across tasks and repeats the few matching
+    customer rows for each piece.
     """
     o = orders.select("O_ORDERKEY", "O_CUSTKEY", "O_ORDERSTATUS", "O_TOTALPRICE", "O_ORDERDATE",
                       "O_ORDERPRIORITY")
-    c = broadcast_if_small(customer.select("C_CUSTKEY", "C_NATIONKEY", "C_ACCTBAL", "C_MKTSEGMENT"))
+    c = customer.select("C_CUSTKEY", "C_NATIONKEY", "C_ACCTBAL", "C_MKTSEGMENT")
     joined = o.join(c, o["O_CUSTKEY"] == c["C_CUSTKEY"], "left")
     return attach_nation(joined, "C_NATIONKEY", nation, "left")
 
@@ -95,7 +87,7 @@ def offers_enriched(part: DataFrame, partsupp: DataFrame, supplier: DataFrame,
     p = part.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE")
     ps = partsupp.select("PS_PARTKEY", "PS_SUPPKEY", "PS_SUPPLYCOST")
     s = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation, "inner")
-    s = broadcast_if_small(s.select("S_SUPPKEY", "S_NATIONKEY", "N_NAME"))
+    s = s.select("S_SUPPKEY", "S_NATIONKEY", "N_NAME")
     offers = p.join(ps, p["P_PARTKEY"] == ps["PS_PARTKEY"], "inner")
     offers = offers.join(s, offers["PS_SUPPKEY"] == s["S_SUPPKEY"], "inner")
     return offers.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE",

@@ -36,10 +36,6 @@ REFERENCES = (
     ("raw_partsupp", "PS_SUPPKEY", "raw_supplier", "S_SUPPKEY"),
 )
 
-# Largest set of distinct parent keys shipped whole to every task.
-PARENT_KEYS_BROADCAST_ROWS = 1_000_000
-
-
 def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -87,15 +83,12 @@ def orphan_counts(child: DataFrame, child_column: str, parent: DataFrame, parent
 
     The child is first reduced to one row per distinct reference with its row
     count, so even a reference held by a third of all rows moves as one row.
-    The distinct parent keys are then matched against those counts.
+    The distinct parent keys are then matched against those counts; Spark
+    broadcasts them only when their estimated size is under its threshold.
     """
     counts = child.groupBy(F.col(child_column).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
-    keys = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull())
-    # The parent's row count bounds its distinct keys, and is cheap to check.
-    small = keys.limit(PARENT_KEYS_BROADCAST_ROWS + 1).count() <= PARENT_KEYS_BROADCAST_ROWS
-    parents = keys.distinct().withColumn("_found", F.lit(True))
-    if small:
-        parents = F.broadcast(parents)
+    parents = (parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull())
+               .distinct().withColumn("_found", F.lit(True)))
     marked = counts.join(parents, counts["_ref"] == parents["_key"], "left")
     ref, n = F.col("_ref"), F.col("_n")
     return marked.agg(

@@ -44,26 +44,32 @@ def readable(stored: T.DataType, declared: T.DataType, *, date_text: bool = Fals
     return stored == declared
 
 
-def table_location(spark: SparkSession, root: str, name: str) -> str:
-    """The stored location of table ``name`` under ``root``.
-
-    A table may be stored as a single ``{name}.parquet`` file or as a folder
-    ``{name}``; the root may be any URI the cluster's file systems can reach.
-    """
+def _locate(spark: SparkSession, root: str, name: str) -> tuple[str, DataFrame]:
     root = root.rstrip("/")
     last_error: Exception | None = None
     for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
         try:
-            spark.read.parquet(candidate).schema
-            return candidate
+            return candidate, spark.read.parquet(candidate)
         except AnalysisException as err:
             last_error = err
     raise FileNotFoundError(f"no table {name!r} under {root!r}") from last_error
 
 
+def table_location(spark: SparkSession, root: str, name: str) -> str:
+    """The stored location of table ``name`` under ``root``.
+
+    A table may be stored as a single ``{name}.parquet`` file or as a folder
+    ``{name}``; the root may be any URI the cluster's file systems can reach.
+    """
+    return _locate(spark, root, name)[0]
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table as stored: its own names and types, nothing cast."""
-    return spark.read.parquet(table_location(spark, root, name))
+    """Table ``name`` under ``root`` as stored: its own names and types, nothing cast.
+
+    Only file listings and footers are read here.
+    """
+    return _locate(spark, root, name)[1]
 
 
 def _stored_fields(df: DataFrame) -> dict[str, T.StructField]:

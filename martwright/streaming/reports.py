@@ -36,7 +36,7 @@ from martwright.functions.measures import (
     money_from_total,
     money_total_part,
 )
-from martwright.operators.enrich import attach_nation, broadcast_if_small
+from martwright.operators.enrich import attach_nation
 from martwright.operators.reports import (
     LINEITEMS_ORDER,
     ORDER_STATUSES,
@@ -157,7 +157,7 @@ ORDERS_KEYS = ("O_MONTH", "N_NAME", "O_ORDERPRIORITY")
 def buyer_nations(customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Each customer row's key and nation name (null when the nation is unknown)."""
     buyers = attach_nation(customer.select("C_CUSTKEY", "C_NATIONKEY"), "C_NATIONKEY", nation, "left")
-    return broadcast_if_small(buyers.select("C_CUSTKEY", "N_NAME"))
+    return buyers.select("C_CUSTKEY", "N_NAME")
 
 
 def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFrame:
