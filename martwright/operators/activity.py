@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import days_between, month_label
-from martwright.functions.measures import count_equal, money_mean, money_sum
-from martwright.operators.enrich import attach_region, orders_enriched
+from martwright.functions.measures import (
+    count_equal,
+    money_from_total,
+    money_mean,
+    money_sum,
+    money_total_part,
+)
+from martwright.operators.enrich import attach_nation, attach_region, orders_enriched
 from martwright.operators.reports import RETURN_FLAGS
 
 
@@ -51,6 +57,48 @@ def return_flags_by_month(lineitem: DataFrame) -> DataFrame:
     )
 
 
+def late_lines_by_month(lineitem: DataFrame) -> DataFrame:
+    """Per ship month and ship mode: lines received after their commit date.
+
+    ``judged_lines`` have a valid commit and receipt date; ``late_lines`` of
+    them arrived after the committed day; ``late_share`` is their fraction.
+    """
+    judged = F.col("L_COMMITDATE").isNotNull() & F.col("L_RECEIPTDATE").isNotNull()
+    late = judged & (F.col("L_RECEIPTDATE") > F.col("L_COMMITDATE"))
+    counts = lineitem.groupBy(month_label("L_SHIPDATE").alias("ship_month"), "L_SHIPMODE").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(judged).alias("judged_lines"),
+        F.count_if(late).alias("late_lines"),
+    )
+    return counts.withColumn(
+        "late_share",
+        F.when(F.col("judged_lines") > 0, F.col("late_lines").cast("double") / F.col("judged_lines")),
+    )
+
+
+def lines_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame, nation: DataFrame, *,
+                             scale: int | None = None) -> DataFrame:
+    """Per supplier nation and ship month: lines and gross value of the lines supplied.
+
+    Lines are matched to every supplier row with their supplier key and to
+    that supplier's nation; lines without both are dropped. The lines are
+    first reduced to one row per supplier key and month (combined map-side),
+    so the join with suppliers moves a few rows per supplier instead of every
+    line, and a supplier carrying a large share of all lines is a single row.
+    """
+    per_supplier = lineitem.groupBy("L_SUPPKEY", month_label("L_SHIPDATE").alias("ship_month")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        money_total_part("L_EXTENDEDPRICE", scale).alias("_value"),
+    )
+    suppliers = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation,
+                              "inner").select("S_SUPPKEY", "N_NAME")
+    joined = per_supplier.join(suppliers, per_supplier["L_SUPPKEY"] == suppliers["S_SUPPKEY"], "inner")
+    return joined.groupBy("N_NAME", "ship_month").agg(
+        F.sum("_lines").alias("lines"),
+        money_from_total(F.sum("_value"), scale).alias("sum_extendprice"),
+    )
+
+
 def orders_by_region_month(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                            region: DataFrame, *, scale: int | None = None) -> DataFrame:
     """Per order month and buyer region: orders and order value; unmatched orders under null."""

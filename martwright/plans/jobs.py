@@ -359,6 +359,16 @@ def return_flags_by_month(spark: SparkSession, root: str) -> DataFrame:
     return activity.return_flags_by_month(S.scan_lineitem(spark, root))
 
 
+def late_lines_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return activity.late_lines_by_month(S.scan_lineitem(spark, root))
+
+
+def lines_by_supplier_nation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.lines_by_supplier_nation(t["raw_lineitem"], t["raw_supplier"], t["raw_nation"],
+                                             scale=MONEY_SCALE)
+
+
 def orders_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.orders_by_region_month(t["raw_orders"], t["raw_customer"], t["raw_nation"],
