@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,22 +143,31 @@ def store_and_publish(spark: SparkSession, spec: ReportSpec, target_root: str, d
 
 
 def refresh_reports(spark: SparkSession, specs: Mapping[str, ReportSpec], target_root: str,
-                    database: str, preview: bool = True) -> DataFrame:
+                    database: str, preview: bool = True, parallel: int = 5) -> DataFrame:
     """Rebuild, store and publish every report; one failure does not stop the others.
 
-    Each folder is replaced whole and each table re-created over it, so a rerun
-    after a stopped run leaves exactly what one clean run leaves. Raises
+    Reports are independent, so up to ``parallel`` of them run at once, each
+    from its own driver thread: Spark schedules their jobs side by side, and a
+    small report does not wait behind a large one. Within a report the order
+    is fixed: write the folder, then publish the table. Each folder is
+    replaced whole and each table re-created over it, so a rerun after a
+    stopped run leaves exactly what one clean run leaves. Raises
     :class:`RefreshFailed` at the end when any report failed. Returns one row
     per published table with the rows read back from it.
     """
+    def run(spec: ReportSpec) -> DataFrame:
+        return store_and_publish(spark, spec, target_root, database, preview)
+
     published: dict[str, DataFrame] = {}
     failures: dict[str, BaseException] = {}
-    for table, spec in specs.items():
-        try:
-            published[table] = store_and_publish(spark, spec, target_root, database, preview)
-        except Exception as err:
-            log.exception("report %s failed", table)
-            failures[table] = err
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {table: pool.submit(run, spec) for table, spec in specs.items()}
+        for table, future in futures.items():
+            try:
+                published[table] = future.result()
+            except Exception as err:
+                log.exception("report %s failed", table)
+                failures[table] = err
     if failures:
         raise RefreshFailed(f"reports failed: {sorted(failures)}") from next(iter(failures.values()))
     counts = [t.groupBy().count().select(F.lit(name).alias("table_name"),
