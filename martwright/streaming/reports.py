@@ -16,6 +16,13 @@ and late rows, for example orders dated in an already reported month, simply
 add to their group. Keeping partials in files instead of the streaming state
 store keeps executor memory flat however many orders are tracked.
 
+Partials accumulate one folder per batch. ``snapshot_*`` merges the latest
+snapshot and every later batch into ``{store}/snapshots/upto=N``; from then
+on the current report reads that snapshot plus only the batches after ``N``
+(partition pruning on ``batch_id``), so reading stays proportional to the
+report's grain rather than to the number of batches. Nothing is deleted:
+older folders are left for the operator's retention policy.
+
 Exact agreement with the batch reports needs ``scale`` (exact money
 arithmetic); with ``scale=None`` sums are plain doubles and may differ in the
 last digits.
@@ -23,6 +30,8 @@ last digits.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +91,51 @@ def _run(stream: DataFrame, store: str, partials, available_now: bool,
     return writer.start()
 
 
-def _read_partials(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
+def _ids(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The ``name=N`` sub-folder numbers holding committed Parquet files (file listing only)."""
     try:
-        return spark.read.parquet(_partials_path(store))
+        files = spark.read.parquet(folder).inputFiles()
     except AnalysisException:
-        # No batch has been processed yet.
-        return spark.createDataFrame([], schema)
+        return []
+    found = set()
+    for f in files:
+        m = re.search(rf"/{name}=(\d+)/", f)
+        if m:
+            found.add(int(m.group(1)))
+    return sorted(found)
+
+
+def _snapshots_path(store: str) -> str:
+    return f"{store.rstrip('/')}/snapshots"
+
+
+def _live_partials(spark: SparkSession, store: str, schema: T.StructType) -> tuple[DataFrame, int | None]:
+    """Latest snapshot plus every later batch; and the last batch id they cover."""
+    columns = [f.name for f in schema.fields]
+    snaps = _ids(spark, _snapshots_path(store), "upto")
+    batches = _ids(spark, _partials_path(store), "batch_id")
+    upto = snaps[-1] if snaps else -1
+    frames = []
+    if snaps:
+        frames.append(spark.read.parquet(f"{_snapshots_path(store)}/upto={upto}").select(*columns))
+    if batches and batches[-1] > upto:
+        later = spark.read.parquet(_partials_path(store)).where(F.col("batch_id") > upto)
+        frames.append(later.select(*columns))
+    if not frames:
+        return spark.createDataFrame([], schema), None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out, max([upto] + batches)
+
+
+def _snapshot(spark: SparkSession, store: str, schema: T.StructType, merge) -> int | None:
+    live, last = _live_partials(spark, store, schema)
+    snaps = _ids(spark, _snapshots_path(store), "upto")
+    if last is None or (snaps and snaps[-1] >= last):
+        return last
+    merge(live).write.mode("overwrite").parquet(f"{_snapshots_path(store)}/upto={last}")
+    return last
 
 
 # Per-order partial measures of a batch of lines.
@@ -115,16 +163,15 @@ LINEITEM_PARTIALS_SCHEMA = T.StructType(
 )
 
 
+def merge_lineitem_partials(partials: DataFrame) -> DataFrame:
+    """Partials of many batches merged to one row per order, same columns."""
+    names = [f.name for f in LINEITEM_PARTIALS_SCHEMA.fields][1:]
+    return partials.groupBy("L_ORDERKEY").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def lineitems_from_partials(partials: DataFrame, scale: int) -> DataFrame:
     """The per-order line report from the partials of any number of batches."""
-    s = F.sum
-    merged = partials.groupBy("L_ORDERKEY").agg(
-        s("lines").alias("lines"), s("price_total").alias("price_total"),
-        s("discount_total").alias("discount_total"), s("discount_n").alias("discount_n"),
-        s("tax_total").alias("tax_total"), s("tax_n").alias("tax_n"),
-        s("days_total").alias("days_total"), s("days_n").alias("days_n"),
-        *[s(f"{v}_lines").alias(f"{v}_lines") for v in RETURN_FLAGS],
-    )
+    merged = merge_lineitem_partials(partials)
     return merged.select(
         "L_ORDERKEY",
         F.col("lines").alias("count"),
@@ -147,10 +194,16 @@ def start_lineitems_stream(spark: SparkSession, input_folder: str, store: str, *
 def current_lineitems_report(spark: SparkSession, store: str, *, scale: int = 2,
                              order: bool = True) -> DataFrame:
     """The per-order line report over everything the stream has processed so far."""
-    report = lineitems_from_partials(_read_partials(spark, store, LINEITEM_PARTIALS_SCHEMA), scale)
+    partials, _ = _live_partials(spark, store, LINEITEM_PARTIALS_SCHEMA)
+    report = lineitems_from_partials(partials, scale)
     return sort_by(report, LINEITEMS_ORDER) if order else report
 
 
+def snapshot_lineitems_store(spark: SparkSession, store: str) -> int | None:
+    """Merge everything processed so far into one snapshot; returns the last batch it covers."""
+    return _snapshot(spark, store, LINEITEM_PARTIALS_SCHEMA, merge_lineitem_partials)
+
+
 ORDERS_KEYS = ("O_MONTH", "N_NAME", "O_ORDERPRIORITY")
 
 
@@ -182,14 +235,19 @@ ORDERS_PARTIALS_SCHEMA = T.StructType(
 )
 
 
-def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
-    """The monthly order report from the partials of any number of batches."""
+def merge_orders_partials(partials: DataFrame) -> DataFrame:
+    """Partials of many batches merged to one row per month, nation and priority."""
     statuses = [f"{v.lower()}_orders" for v in ORDER_STATUSES]
-    merged = partials.groupBy(*ORDERS_KEYS).agg(
+    return partials.groupBy(*ORDERS_KEYS).agg(
         F.sum("orders").alias("orders"), F.sum("price_total").alias("price_total"),
         F.sum("price_n").alias("price_n"), F.min("price_min").alias("price_min"),
         F.max("price_max").alias("price_max"), *[F.sum(c).alias(c) for c in statuses],
     )
+
+
+def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
+    """The monthly order report from the partials of any number of batches."""
+    merged = merge_orders_partials(partials)
     return merged.select(
         *ORDERS_KEYS,
         F.col("orders").alias("orders_count"),
@@ -215,5 +273,11 @@ def start_orders_stream(spark: SparkSession, input_folder: str, customer: DataFr
 def current_orders_report(spark: SparkSession, store: str, *, scale: int = 2,
                           order: bool = True) -> DataFrame:
     """The monthly order report over everything the stream has processed so far."""
-    report = orders_from_partials(_read_partials(spark, store, ORDERS_PARTIALS_SCHEMA), scale)
+    partials, _ = _live_partials(spark, store, ORDERS_PARTIALS_SCHEMA)
+    report = orders_from_partials(partials, scale)
     return sort_by(report, ORDERS_ORDER) if order else report
+
+
+def snapshot_orders_store(spark: SparkSession, store: str) -> int | None:
+    """Merge everything processed so far into one snapshot; returns the last batch it covers."""
+    return _snapshot(spark, store, ORDERS_PARTIALS_SCHEMA, merge_orders_partials)

@@ -32,6 +32,7 @@ def test_line_report_stream_survives_restart_and_failed_batch(spark, scratch):
     _deliver(files[:2], inbox)
     streams.start_lineitems_stream(spark, inbox, store, available_now=True,
                                    max_files_per_trigger=1).awaitTermination()
+    assert streams.snapshot_lineitems_store(spark, store) == 1
     _deliver(files[2:], inbox)
 
     calls = []
@@ -47,8 +48,12 @@ def test_line_report_stream_survives_restart_and_failed_batch(spark, scratch):
     assert calls
     streams.start_lineitems_stream(spark, inbox, store, available_now=True,
                                    max_files_per_trigger=2).awaitTermination()
-    got = streams.current_lineitems_report(spark, store)
-    assert _bag(got) == _bag(jobs.build_lineitems(jobs.Tables(spark, root)))
+    expected = _bag(jobs.build_lineitems(jobs.Tables(spark, root)))
+    assert _bag(streams.current_lineitems_report(spark, store)) == expected
+    last = streams.snapshot_lineitems_store(spark, store)
+    assert last > 1
+    assert streams.snapshot_lineitems_store(spark, store) == last
+    assert _bag(streams.current_lineitems_report(spark, store)) == expected
 
 
 def test_orders_report_stream_takes_late_orders(spark, scratch):
@@ -60,6 +65,7 @@ def test_orders_report_stream_takes_late_orders(spark, scratch):
     streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
                                 available_now=True).awaitTermination()
     partial = streams.current_orders_report(spark, store).count()
+    streams.snapshot_orders_store(spark, store)
     _deliver(files[:2], inbox)
     streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
                                 available_now=True, max_files_per_trigger=1).awaitTermination()
