@@ -59,6 +59,15 @@ def days_between(end: Column | str, start: Column | str) -> Column:
     return F.datediff(_col(end), _col(start))
 
 
+def month_start(d: Column | str) -> Column:
+    """The first day of a date's month; null for a null date.
+
+    Grouping on this date (stored as an integer) and turning it into a label
+    after aggregation formats text once per group instead of once per row.
+    """
+    return F.trunc(_col(d), "MM")
+
+
 def month_label(d: Column | str) -> Column:
     """The calendar month of a date as ``YYYY-MM`` text; null for a null date."""
     return F.date_format(_col(d), "yyyy-MM")

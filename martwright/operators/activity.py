@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import days_between, month_label
+from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import (
     count_equal,
     money_from_total,
@@ -37,24 +37,24 @@ def lineitem_delivery(lineitem: DataFrame) -> DataFrame:
 def delivery_days_by_month(lineitem: DataFrame) -> DataFrame:
     """Per ship month and ship mode: lines, dated lines, mean/min/max delivery days."""
     days = days_between("L_RECEIPTDATE", "L_SHIPDATE")
-    return lineitem.groupBy(month_label("L_SHIPDATE").alias("ship_month"), "L_SHIPMODE").agg(
+    return lineitem.groupBy(month_start("L_SHIPDATE").alias("ship_month"), "L_SHIPMODE").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(days).alias("dated_lines"),
         F.avg(days).alias("mean_delivery_days"),
         F.min(days).alias("min_delivery_days"),
         F.max(days).alias("max_delivery_days"),
-    )
+    ).withColumn("ship_month", month_label("ship_month"))
 
 
 def return_flags_by_month(lineitem: DataFrame) -> DataFrame:
     """Per receipt month: lines, lines per exact return flag, and lines with any other flag."""
     flag = F.col("L_RETURNFLAG")
     known = F.coalesce(flag.isin(*RETURN_FLAGS), F.lit(False))
-    return lineitem.groupBy(month_label("L_RECEIPTDATE").alias("receipt_month")).agg(
+    return lineitem.groupBy(month_start("L_RECEIPTDATE").alias("receipt_month")).agg(
         F.count(F.lit(1)).alias("lines"),
         *[count_equal(flag, v).alias(f"{v}_lines") for v in RETURN_FLAGS],
         F.count_if(~known).alias("other_lines"),
-    )
+    ).withColumn("receipt_month", month_label("receipt_month"))
 
 
 def late_lines_by_month(lineitem: DataFrame) -> DataFrame:
@@ -65,11 +65,11 @@ def late_lines_by_month(lineitem: DataFrame) -> DataFrame:
     """
     judged = F.col("L_COMMITDATE").isNotNull() & F.col("L_RECEIPTDATE").isNotNull()
     late = judged & (F.col("L_RECEIPTDATE") > F.col("L_COMMITDATE"))
-    counts = lineitem.groupBy(month_label("L_SHIPDATE").alias("ship_month"), "L_SHIPMODE").agg(
+    counts = lineitem.groupBy(month_start("L_SHIPDATE").alias("ship_month"), "L_SHIPMODE").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(judged).alias("judged_lines"),
         F.count_if(late).alias("late_lines"),
-    )
+    ).withColumn("ship_month", month_label("ship_month"))
     return counts.withColumn(
         "late_share",
         F.when(F.col("judged_lines") > 0, F.col("late_lines").cast("double") / F.col("judged_lines")),
@@ -86,7 +86,7 @@ def lines_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame, nation: D
     so the join with suppliers moves a few rows per supplier instead of every
     line, and a supplier carrying a large share of all lines is a single row.
     """
-    per_supplier = lineitem.groupBy("L_SUPPKEY", month_label("L_SHIPDATE").alias("ship_month")).agg(
+    per_supplier = lineitem.groupBy("L_SUPPKEY", month_start("L_SHIPDATE").alias("ship_month")).agg(
         F.count(F.lit(1)).alias("_lines"),
         money_total_part("L_EXTENDEDPRICE", scale).alias("_value"),
     )
@@ -96,17 +96,17 @@ def lines_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame, nation: D
     return joined.groupBy("N_NAME", "ship_month").agg(
         F.sum("_lines").alias("lines"),
         money_from_total(F.sum("_value"), scale).alias("sum_extendprice"),
-    )
+    ).withColumn("ship_month", month_label("ship_month"))
 
 
 def orders_by_region_month(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                            region: DataFrame, *, scale: int | None = None) -> DataFrame:
     """Per order month and buyer region: orders and order value; unmatched orders under null."""
     enriched = attach_region(orders_enriched(orders, customer, nation), region, "left")
-    return enriched.groupBy(month_label("O_ORDERDATE").alias("O_MONTH"), "R_NAME").agg(
+    return enriched.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "R_NAME").agg(
         F.count("O_ORDERKEY").alias("orders_count"),
         money_sum("O_TOTALPRICE", scale).alias("sum_order_price"),
-    )
+    ).withColumn("O_MONTH", month_label("O_MONTH"))
 
 
 def orders_per_customer(orders: DataFrame, *, scale: int | None = None) -> DataFrame:

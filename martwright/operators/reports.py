@@ -1,8 +1,7 @@
 """The five reports (data marts) built from the typed raw tables.
 
 Each report is a lazy function from DataFrames to a DataFrame: it runs no
-action beyond the bounded size checks of the dimension joins, creates no
-session and changes no setting. Each is one aggregation over (at most) a few
+action, creates no session and changes no setting. Each is one aggregation over (at most) a few
 joins, so Spark plans a map-side partial aggregate, one hash exchange on the
 group keys and a final aggregate; with ``order`` it adds a range exchange for
 the global sort. No Python runs per row.
@@ -12,7 +11,7 @@ Options shared by the reports:
 ``scale``
     ``None`` sums and averages plain doubles. ``2`` accumulates money and
     rates exactly in cents (see :mod:`martwright.functions.measures`).
-``center``
+``center_how``
     ``"mean"`` (default), ``"median"`` (exact) or ``"approx_median"`` for the
     ``mean_*`` columns.
 ``distinct``
@@ -30,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import days_between, month_label
+from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import category_counts, center, key_count, money_mean, money_sum
 from martwright.operators.enrich import (
     customers_enriched,
@@ -108,11 +107,12 @@ def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
 
     Orders keep their row when the buyer or the buyer's nation is unknown
     (null nation). The month is the order date as ``YYYY-MM``; invalid dates
-    group under a null month.
+    group under a null month. Rows are grouped on the month's first day and
+    labelled after aggregation, so text is formatted once per group.
     """
     enriched = orders_enriched(orders, customer, nation)
     report = (
-        enriched.groupBy(month_label("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY")
+        enriched.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY")
         .agg(
             F.count("O_ORDERKEY").alias("orders_count"),
             money_mean("O_TOTALPRICE", scale).alias("avg_order_price"),
@@ -122,6 +122,7 @@ def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
             *category_counts("O_ORDERSTATUS", ORDER_STATUSES,
                              [f"{v.lower()}_order_status" for v in ORDER_STATUSES]),
         )
+        .withColumn("O_MONTH", month_label("O_MONTH"))
     )
     return _ordered(report, order, ORDERS_ORDER)
 
