@@ -88,3 +88,25 @@ def test_absent_optional_column_reads_as_typed_null(spark):
     out = typed(df, ORDERS)
     assert out.schema["O_CLERK"].dataType == T.StringType()
     assert out.where("O_CLERK is not null").count() == 0
+
+
+def test_required_columns_report_flags_missing_columns(spark, scratch):
+    from fixture_tables import DDL, ROWS
+    from martwright.sources.scan import required_columns_report
+
+    for name, rows in ROWS.items():
+        df = spark.createDataFrame(rows, DDL[name])
+        if name == "raw_part":
+            df = df.drop("P_CONTAINER")
+        if name == "raw_orders":
+            df = df.withColumnRenamed("O_TOTALPRICE", "o_totalprice")
+        if name != "raw_region":
+            df.write.parquet(f"{scratch}/{name}")
+    rows = {(r[0], r[1]): (r[2], r[3]) for r in required_columns_report(spark, scratch).collect()}
+    assert len(rows) == 33
+    assert rows[("raw_part", "P_CONTAINER")] == (False, None)
+    assert rows[("raw_orders", "O_TOTALPRICE")] == (True, "double")
+    assert rows[("raw_region", "R_NAME")] == (False, None)
+    assert rows[("raw_lineitem", "L_SHIPDATE")] == (True, "string")
+    with pytest.raises(SchemaMismatch, match="P_CONTAINER is missing"):
+        scan(spark, scratch, "raw_part")
