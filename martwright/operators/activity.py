@@ -11,6 +11,8 @@ value as well as the group, which spreads a hot group across tasks too.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,9 +102,10 @@ def lines_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame, nation: D
 
 
 def orders_by_region_month(orders: DataFrame, customer: DataFrame, nation: DataFrame,
-                           region: DataFrame, *, scale: int | None = None) -> DataFrame:
+                           region: DataFrame, *, scale: int | None = None,
+                           hot_buyers: Sequence[int] = ()) -> DataFrame:
     """Per order month and buyer region: orders and order value; unmatched orders under null."""
-    enriched = attach_region(orders_enriched(orders, customer, nation), region, "left")
+    enriched = attach_region(orders_enriched(orders, customer, nation, hot_buyers), region, "left")
     return enriched.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "R_NAME").agg(
         F.count("O_ORDERKEY").alias("orders_count"),
         money_sum("O_TOTALPRICE", scale).alias("sum_order_price"),

@@ -11,15 +11,20 @@ under ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution checks
 again with the measured size of each shuffled side. So nation and region,
 which never grow, are broadcast, while customers, parts, offers and
 suppliers, which grow with the data, fall back to shuffle joins once they
-are large, where adaptive execution splits a key that holds a large share of
-the rows. Each side is narrowed to the key and the columns a report needs
+are large. Keys that hold a large share of the fact rows (one buyer, one
+supplier) are salted when the caller names them, and otherwise left to
+adaptive execution's skew splitting. Each side is narrowed to the key and the columns a report needs
 before the join, so whatever is broadcast or shuffled is as small as it can be.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from martwright.operators.skew import salted_join
+
 
 def nation_names(nation: DataFrame) -> DataFrame:
     """Nation key, name and region key: the only nation columns the joins ship."""
@@ -43,19 +48,20 @@ def attach_region(df: DataFrame, region: DataFrame, how: str) -> DataFrame:
     return df.join(r, df["N_REGIONKEY"] == r["R_REGIONKEY"], how).drop("R_REGIONKEY")
 
 
-def orders_enriched(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
+def orders_enriched(orders: DataFrame, customer: DataFrame, nation: DataFrame,
+                    hot_buyers: Sequence[int] = ()) -> DataFrame:
     """Orders with the buyer and the buyer's nation; orders without a match kept.
 
     The customer table grows with the data, so at scale it is joined by
-    shuffle. A buyer holding a large share of all orders makes one shuffle
-    partition large; adaptive execution splits that partition of the
-    preserved (order) side across tasks and repeats the few matching
-    customer rows for each piece.
+    shuffle. Orders of the buyers in ``hot_buyers`` (see
+    :func:`martwright.operators.skew.hot_keys`) are spread over many tasks
+    by salting, with those few buyers' customer rows copied to each; without
+    a list, adaptive execution can still split an oversized partition.
     """
     o = orders.select("O_ORDERKEY", "O_CUSTKEY", "O_ORDERSTATUS", "O_TOTALPRICE", "O_ORDERDATE",
                       "O_ORDERPRIORITY")
     c = customer.select("C_CUSTKEY", "C_NATIONKEY", "C_ACCTBAL", "C_MKTSEGMENT")
-    joined = o.join(c, o["O_CUSTKEY"] == c["C_CUSTKEY"], "left")
+    joined = salted_join(o, c, "O_CUSTKEY", "C_CUSTKEY", "left", hot_buyers)
     return attach_nation(joined, "C_NATIONKEY", nation, "left")
 
 
@@ -75,20 +81,20 @@ def suppliers_enriched(supplier: DataFrame, nation: DataFrame, region: DataFrame
 
 
 def offers_enriched(part: DataFrame, partsupp: DataFrame, supplier: DataFrame,
-                    nation: DataFrame) -> DataFrame:
+                    nation: DataFrame, hot_suppliers: Sequence[int] = ()) -> DataFrame:
     """One row per offer with its part, its supplier and the supplier's nation.
 
     Inner joins throughout: offers naming an unknown part or supplier, and
     suppliers without a nation, drop out. The supplier side is reduced to key
     and nation name before it meets the offers, so the offer-sized join ships
-    two narrow columns; a supplier holding a large share of offers is a skewed
-    key that adaptive execution splits.
+    narrow rows; offers of the suppliers in ``hot_suppliers`` are spread over
+    many tasks by salting.
     """
     p = part.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE")
     ps = partsupp.select("PS_PARTKEY", "PS_SUPPKEY", "PS_SUPPLYCOST")
     s = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation, "inner")
     s = s.select("S_SUPPKEY", "S_NATIONKEY", "N_NAME")
     offers = p.join(ps, p["P_PARTKEY"] == ps["PS_PARTKEY"], "inner")
-    offers = offers.join(s, offers["PS_SUPPKEY"] == s["S_SUPPKEY"], "inner")
+    offers = salted_join(offers, s, "PS_SUPPKEY", "S_SUPPKEY", "inner", hot_suppliers)
     return offers.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE",
                          "PS_SUPPKEY", "PS_SUPPLYCOST", "S_NATIONKEY", "N_NAME")

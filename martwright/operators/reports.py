@@ -17,6 +17,9 @@ Options shared by the reports:
 ``distinct``
     ``False`` counts every row with a key, ``True`` counts distinct keys,
     ``"approx"`` estimates distinct keys with a fixed-size sketch.
+``hot_buyers`` / ``hot_suppliers``
+    Keys holding a large share of orders or offers, salted in the big join
+    (see :mod:`martwright.operators.skew`).
 ``order``
     Sort the result by the report's keys (nulls first). ``False`` skips the
     global sort for callers that only store the rows.
@@ -102,7 +105,8 @@ def _price_stats(price: str, prefix: str, how: str, scale: int | None) -> list[C
 
 
 def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
-                  scale: int | None = None, order: bool = True) -> DataFrame:
+                  scale: int | None = None, order: bool = True,
+                  hot_buyers: Sequence[int] = ()) -> DataFrame:
     """Per order month, buyer nation and priority: order count, price statistics, statuses.
 
     Orders keep their row when the buyer or the buyer's nation is unknown
@@ -110,7 +114,7 @@ def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
     group under a null month. Rows are grouped on the month's first day and
     labelled after aggregation, so text is formatted once per group.
     """
-    enriched = orders_enriched(orders, customer, nation)
+    enriched = orders_enriched(orders, customer, nation, hot_buyers)
     report = (
         enriched.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY")
         .agg(
@@ -166,13 +170,13 @@ def suppliers_report(supplier: DataFrame, nation: DataFrame, region: DataFrame,
 
 def parts_report(part: DataFrame, partsupp: DataFrame, supplier: DataFrame, nation: DataFrame, *,
                  center_how: str = "mean", scale: int | None = None,
-                 order: bool = True) -> DataFrame:
+                 order: bool = True, hot_suppliers: Sequence[int] = ()) -> DataFrame:
     """Per supplier nation, part type and container: offers, size, price and cost statistics.
 
     Every measure runs over offers (part, offer, supplier, nation matched by
     inner joins), so a part counts once per offer.
     """
-    offers = offers_enriched(part, partsupp, supplier, nation)
+    offers = offers_enriched(part, partsupp, supplier, nation, hot_suppliers)
     report = offers.groupBy("N_NAME", "P_TYPE", "P_CONTAINER").agg(
         F.count("P_PARTKEY").alias("parts_count"),
         money_mean("P_RETAILPRICE", scale).alias("avg_retailprice"),

@@ -1,0 +1,73 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A shuffle join sends every row of a key to one task. When one buyer or one
+supplier holds, say, a third of all rows, that task does a third of the work.
+``salted_join`` spreads the rows of a few known hot keys over ``salts``
+sub-keys: each hot row gets a salt from a hash of its own columns (so a
+retried task gives the same salts), and the matching rows of the other side,
+which are few, are copied once per salt. Every row still meets exactly the
+rows it would meet in the plain join, so results are unchanged; only the work
+is spread. Other keys take salt 0 and are joined as usual.
+
+``hot_keys`` finds such keys from a Bernoulli sample of the key column, so
+the list it returns is small and bounded by ``max_keys``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Share of all rows from which a key counts as hot.
+HOT_SHARE = 0.01
+# Fraction of rows sampled to find hot keys.
+SAMPLE_FRACTION = 0.01
+# Sampled rows a key needs before it can count as hot (keeps small tables unsalted).
+MIN_SAMPLED_ROWS = 1_000
+# Most keys ever returned; at HOT_SHARE no more than 100 keys can qualify anyway.
+MAX_HOT_KEYS = 1_000
+# Sub-keys a hot key is spread over.
+SALTS = 64
+
+
+def hot_keys(df: DataFrame, key: str, *, share: float = HOT_SHARE,
+             fraction: float = SAMPLE_FRACTION, min_sampled: int = MIN_SAMPLED_ROWS,
+             max_keys: int = MAX_HOT_KEYS, seed: int = 17) -> list:
+    """Non-null keys holding at least ``share`` of the sampled rows.
+
+    Reads only the key column; two small actions (a sampled total, then at
+    most ``max_keys`` keys) return to the driver.
+    """
+    sample = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
+    sample = sample.sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy("_key").count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    floor = max(min_sampled, share * total)
+    hot = counts.where(F.col("count") >= floor).orderBy(F.desc("count")).limit(max_keys)
+    return [row["_key"] for row in hot.collect()]
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+                keys: Sequence, *, salt_columns: Sequence[str] | None = None,
+                salts: int = SALTS) -> DataFrame:
+    """``left`` joined to ``right`` on one key, with hot ``keys`` spread over ``salts`` tasks.
+
+    ``how`` is ``inner`` or ``left``: rows of ``left`` are spread, rows of
+    ``right`` are copied. ``salt_columns`` (default: all of ``left``) feed the
+    hash that picks a row's salt.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join spreads the left side; use an inner or left join")
+    if not keys:
+        return left.join(right, left[left_key] == right[right_key], how)
+    hot_left = F.col(left_key).isin(list(keys))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or left.columns)]), F.lit(salts))
+    salted_left = left.withColumn("_salt", F.when(hot_left, spread).otherwise(F.lit(0)).cast("int"))
+    hot_right = F.coalesce(F.col(right_key).isin(list(keys)), F.lit(False))
+    copies: Column = F.when(hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(copies)).withColumnRenamed("_salt", "_rsalt")
+    condition = (salted_left[left_key] == salted_right[right_key]) & (
+        salted_left["_salt"] == salted_right["_rsalt"])
+    return salted_left.join(salted_right, condition, how).drop("_salt", "_rsalt")

@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators import activity, enrich, quality
+from martwright.operators import activity, enrich, quality, skew
 from martwright.operators import reports as R
 from martwright.plans import publish
 from martwright.plans.workspace import run_database, run_folder
@@ -33,12 +33,19 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str, parse_dates: bool = True):
         self.spark, self.root, self.parse_dates = spark, root, parse_dates
         self._cache: dict[str, DataFrame] = {}
+        self._hot: dict[tuple[str, str], list] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = S.scan(self.spark, self.root, name, parse_dates=self.parse_dates)
         return self._cache[name]
 
+    def hot(self, name: str, key: str) -> list:
+        """Keys of ``name.key`` that hold a large share of its rows, found from a sample."""
+        if (name, key) not in self._hot:
+            self._hot[(name, key)] = skew.hot_keys(self[name], key)
+        return self._hot[(name, key)]
+
 
 # Report builders over the raw tables -------------------------------------------------
 
@@ -48,7 +55,7 @@ def build_lineitems(t: Tables, **opts) -> DataFrame:
 
 def build_orders(t: Tables, **opts) -> DataFrame:
     return R.orders_report(t["raw_orders"], t["raw_customer"], t["raw_nation"], scale=MONEY_SCALE,
-                           **opts)
+                           hot_buyers=t.hot("raw_orders", "O_CUSTKEY"), **opts)
 
 
 def build_customers(t: Tables, **opts) -> DataFrame:
@@ -63,7 +70,7 @@ def build_suppliers(t: Tables, **opts) -> DataFrame:
 
 def build_parts(t: Tables, **opts) -> DataFrame:
     return R.parts_report(t["raw_part"], t["raw_partsupp"], t["raw_supplier"], t["raw_nation"],
-                          scale=MONEY_SCALE, **opts)
+                          scale=MONEY_SCALE, hot_suppliers=t.hot("raw_partsupp", "PS_SUPPKEY"), **opts)
 
 
 def report_specs(t: Tables, suppliers_order: tuple[str, ...] = R.SUPPLIERS_ORDER
@@ -303,7 +310,8 @@ def input_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return enrich.orders_enriched(t["raw_orders"], t["raw_customer"], t["raw_nation"])
+    return enrich.orders_enriched(t["raw_orders"], t["raw_customer"], t["raw_nation"],
+                                  t.hot("raw_orders", "O_CUSTKEY"))
 
 
 def customers_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +327,7 @@ def suppliers_enriched(spark: SparkSession, root: str) -> DataFrame:
 def offers_enriched(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return enrich.offers_enriched(t["raw_part"], t["raw_partsupp"], t["raw_supplier"],
-                                  t["raw_nation"])
+                                  t["raw_nation"], t.hot("raw_partsupp", "PS_SUPPKEY"))
 
 
 # Data quality ---------------------------------------------------------------------------
@@ -372,7 +380,8 @@ def lines_by_supplier_nation(spark: SparkSession, root: str) -> DataFrame:
 def orders_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.orders_by_region_month(t["raw_orders"], t["raw_customer"], t["raw_nation"],
-                                           t["raw_region"], scale=MONEY_SCALE)
+                                           t["raw_region"], scale=MONEY_SCALE,
+                                           hot_buyers=t.hot("raw_orders", "O_CUSTKEY"))
 
 
 def orders_per_customer(spark: SparkSession, root: str) -> DataFrame:

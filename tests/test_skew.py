@@ -1,0 +1,70 @@
+"""Salted joins give exactly the rows of plain joins; hot keys are found from a sample."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from martwright.operators import reports as R
+from martwright.operators.skew import hot_keys, salted_join
+from martwright.plans.jobs import MONEY_SCALE, Tables
+from martwright.sqlfiles import sql_text
+from oracle import compare, data_dir
+
+
+def _bag(df):
+    return sorted(repr(tuple(r)) for r in df.collect())
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join_equals_plain_join(spark, how):
+    t = Tables(spark, data_dir("odd"))
+    orders = t["raw_orders"].select("O_ORDERKEY", "O_CUSTKEY", "O_TOTALPRICE")
+    customer = t["raw_customer"].select("C_CUSTKEY", "C_NATIONKEY", "C_ACCTBAL")
+    plain = orders.join(customer, orders["O_CUSTKEY"] == customer["C_CUSTKEY"], how)
+    hot = [42, 7, 123456789]  # includes a key no customer has
+    salted = salted_join(orders, customer, "O_CUSTKEY", "C_CUSTKEY", how, hot, salts=8)
+    assert salted.columns == plain.columns
+    assert _bag(salted) == _bag(plain)
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    # Made-up rows: key 1 holds almost every row; the dimension repeats key 1 twice.
+    left = spark.range(4000).select((F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(1)).alias("k"),
+                                    F.col("id").alias("v"))
+    right = spark.createDataFrame([(1, "a"), (1, "b"), (100, "c"), (None, "d")], "k2 long, name string")
+    salted = salted_join(left, right, "k", "k2", "left", [1], salts=16)
+    assert salted.count() == 2 * 3960 + 1 + 39
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = salted.where("k = 1").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
+
+
+def test_salted_join_rejects_right_joins(spark):
+    df = spark.range(3)
+    with pytest.raises(ValueError):
+        salted_join(df, df.withColumnRenamed("id", "j"), "id", "j", "right", [1])
+
+
+def test_hot_keys_from_sample(spark):
+    # Made-up keys: 0 holds a third of the rows, the rest are spread thinly.
+    df = spark.range(30000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"))
+    assert hot_keys(df, "k", fraction=0.5, min_sampled=100) == [0]
+    assert hot_keys(spark.range(30000).withColumnRenamed("id", "k"), "k", fraction=0.5,
+                    min_sampled=100) == []
+
+
+def test_reports_with_salted_keys_match_sql(spark):
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    orders = R.orders_report(t["raw_orders"], t["raw_customer"], t["raw_nation"], scale=MONEY_SCALE,
+                             hot_buyers=[42])
+    compare(orders, folder, sql_text("martwright.operators", "orders_report"), ordered=True)
+    parts = R.parts_report(t["raw_part"], t["raw_partsupp"], t["raw_supplier"], t["raw_nation"],
+                           scale=MONEY_SCALE, hot_suppliers=[7])
+    compare(parts, folder, sql_text("martwright.operators", "parts_report"), ordered=True)
