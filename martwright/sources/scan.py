@@ -30,7 +30,13 @@ _DATE_LIKE = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def readable(stored: T.DataType, declared: T.DataType, *, date_text: bool = False) -> bool:
-    """Whether a stored type converts to the declared type without loss."""
+    """Whether a stored type converts to the declared type without loss.
+
+    A column stored with the null type (all values null, no physical type)
+    reads as nulls of any declared type.
+    """
+    if isinstance(stored, T.NullType):
+        return True
     if date_text:
         return isinstance(stored, _DATE_LIKE)
     if isinstance(declared, T.LongType):

@@ -110,3 +110,13 @@ def test_required_columns_report_flags_missing_columns(spark, scratch):
     assert rows[("raw_lineitem", "L_SHIPDATE")] == (True, "string")
     with pytest.raises(SchemaMismatch, match="P_CONTAINER is missing"):
         scan(spark, scratch, "raw_part")
+
+
+def test_required_column_full_of_nulls_is_not_a_failure(spark, scratch):
+    from fixture_tables import DDL, ROWS
+
+    df = spark.createDataFrame(ROWS["raw_part"], DDL["raw_part"]).withColumn("P_CONTAINER", F.lit(None))
+    df.write.parquet(f"{scratch}/raw_part")
+    out = scan(spark, scratch, "raw_part")
+    assert out.schema["P_CONTAINER"].dataType == T.StringType()
+    assert out.where("P_CONTAINER is not null").count() == 0 and out.count() == 2
