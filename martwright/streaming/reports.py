@@ -31,14 +31,16 @@ last digits.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
-from martwright.functions.dates import days_between, month_label
+from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import (
     count_equal,
     mean_from_parts,
@@ -57,6 +59,33 @@ from martwright.schemas import LINEITEM, ORDERS, RawTable
 from martwright.sources.scan import typed
 
 
+@dataclass
+class ReportStream:
+    """A running report stream and the lookups it keeps cached while it runs."""
+
+    query: StreamingQuery
+    cached: tuple[DataFrame, ...] = ()
+
+    def await_termination(self, timeout: int | None = None) -> None:
+        if timeout is None:
+            self.query.awaitTermination()
+        else:
+            self.query.awaitTermination(timeout)
+
+    def stop(self) -> None:
+        """Stop the query and release the cached lookups."""
+        self.query.stop()
+        for df in self.cached:
+            df.unpersist()
+
+    def run_to_end(self) -> None:
+        """Wait until a run over the files available at start finishes, then stop."""
+        try:
+            self.query.awaitTermination()
+        finally:
+            self.stop()
+
+
 def declared_schema(table: RawTable) -> T.StructType:
     """The stored layout of a raw table as declared (dates as text)."""
     return T.StructType([T.StructField(n, t, True) for n, t in table.columns])
@@ -185,10 +214,11 @@ def lineitems_from_partials(partials: DataFrame, scale: int) -> DataFrame:
 
 def start_lineitems_stream(spark: SparkSession, input_folder: str, store: str, *, scale: int = 2,
                            available_now: bool = False, processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> ReportStream:
     """Start maintaining the per-order line report from files arriving in ``input_folder``."""
     stream = read_arriving(spark, input_folder, LINEITEM, max_files_per_trigger)
-    return _run(stream, store, lambda b: lineitem_partials(b, scale), available_now, processing_time)
+    return ReportStream(_run(stream, store, lambda b: lineitem_partials(b, scale), available_now,
+                             processing_time))
 
 
 def current_lineitems_report(spark: SparkSession, store: str, *, scale: int = 2,
@@ -213,10 +243,21 @@ def buyer_nations(customer: DataFrame, nation: DataFrame) -> DataFrame:
     return buyers.select("C_CUSTKEY", "N_NAME")
 
 
+def cached_buyer_nations(customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """The buyer lookup, hash-partitioned on the customer key and cached.
+
+    Built once per stream: each micro-batch then shuffles only its own orders
+    to meet the cached partitions, instead of reading and shuffling the whole
+    customer table again. Lost cache blocks are rebuilt from the tables.
+    """
+    buyers = buyer_nations(customer, nation)
+    return buyers.repartition("C_CUSTKEY").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFrame:
     """Per month, buyer nation and priority, the decomposable order measures of one batch."""
     joined = orders.join(buyers, orders["O_CUSTKEY"] == buyers["C_CUSTKEY"], "left")
-    return joined.groupBy(month_label("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY").agg(
+    return joined.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY").agg(
         F.count("O_ORDERKEY").alias("orders"),
         money_total_part("O_TOTALPRICE", scale).alias("price_total"),
         F.count("O_TOTALPRICE").alias("price_n"),
@@ -227,7 +268,8 @@ def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFra
 
 
 ORDERS_PARTIALS_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in ORDERS_KEYS]
+    [T.StructField("O_MONTH", T.DateType()), T.StructField("N_NAME", T.StringType()),
+     T.StructField("O_ORDERPRIORITY", T.StringType())]
     + [T.StructField("orders", T.LongType()), T.StructField("price_total", T.LongType()),
        T.StructField("price_n", T.LongType()), T.StructField("price_min", T.DoubleType()),
        T.StructField("price_max", T.DoubleType())]
@@ -249,7 +291,7 @@ def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
     """The monthly order report from the partials of any number of batches."""
     merged = merge_orders_partials(partials)
     return merged.select(
-        *ORDERS_KEYS,
+        month_label("O_MONTH").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY",
         F.col("orders").alias("orders_count"),
         mean_from_parts("price_total", "price_n", scale).alias("avg_order_price"),
         money_from_total("price_total", scale).alias("sum_order_price"),
@@ -262,12 +304,13 @@ def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
 def start_orders_stream(spark: SparkSession, input_folder: str, customer: DataFrame,
                         nation: DataFrame, store: str, *, scale: int = 2,
                         available_now: bool = False, processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None) -> ReportStream:
     """Start maintaining the monthly order report; customers and nations are fixed tables."""
-    buyers = buyer_nations(customer, nation)
+    buyers = cached_buyer_nations(customer, nation)
     stream = read_arriving(spark, input_folder, ORDERS, max_files_per_trigger)
-    return _run(stream, store, lambda b: orders_partials(b, buyers, scale), available_now,
-                processing_time)
+    query = _run(stream, store, lambda b: orders_partials(b, buyers, scale), available_now,
+                 processing_time)
+    return ReportStream(query, (buyers,))
 
 
 def current_orders_report(spark: SparkSession, store: str, *, scale: int = 2,

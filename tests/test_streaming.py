@@ -31,7 +31,7 @@ def test_line_report_stream_survives_restart_and_failed_batch(spark, scratch):
     inbox, store = f"{scratch}/inbox", f"{scratch}/store"
     _deliver(files[:2], inbox)
     streams.start_lineitems_stream(spark, inbox, store, available_now=True,
-                                   max_files_per_trigger=1).awaitTermination()
+                                   max_files_per_trigger=1).run_to_end()
     assert streams.snapshot_lineitems_store(spark, store) == 1
     _deliver(files[2:], inbox)
 
@@ -47,7 +47,7 @@ def test_line_report_stream_survives_restart_and_failed_batch(spark, scratch):
         query.awaitTermination()
     assert calls
     streams.start_lineitems_stream(spark, inbox, store, available_now=True,
-                                   max_files_per_trigger=2).awaitTermination()
+                                   max_files_per_trigger=2).run_to_end()
     expected = _bag(jobs.build_lineitems(jobs.Tables(spark, root)))
     assert _bag(streams.current_lineitems_report(spark, store)) == expected
     last = streams.snapshot_lineitems_store(spark, store)
@@ -63,12 +63,12 @@ def test_orders_report_stream_takes_late_orders(spark, scratch):
     t = jobs.Tables(spark, root)
     _deliver(files[2:], inbox)
     streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
-                                available_now=True).awaitTermination()
+                                available_now=True).run_to_end()
     partial = streams.current_orders_report(spark, store).count()
     streams.snapshot_orders_store(spark, store)
     _deliver(files[:2], inbox)
     streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
-                                available_now=True, max_files_per_trigger=1).awaitTermination()
+                                available_now=True, max_files_per_trigger=1).run_to_end()
     got = streams.current_orders_report(spark, store)
     assert partial <= got.count()
     assert _bag(got) == _bag(jobs.build_orders(t))
