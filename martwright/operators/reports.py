@@ -96,6 +96,28 @@ def lineitems_report(lineitem: DataFrame, *, center_how: str = "mean", scale: in
     return _ordered(report, order, LINEITEMS_ORDER)
 
 
+def rows_with_first_keys(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """Rows whose ``key`` is among the ``n`` smallest distinct non-null keys.
+
+    The keys are found first (a shuffle of bare keys, combined map-side) and
+    shipped to every task as a list of at most ``n`` values, so wide rows are
+    filtered before anything else is computed or shuffled.
+    """
+    present = df.where(F.col(key).isNotNull())
+    first_keys = present.select(key).distinct().orderBy(key).limit(n)
+    return present.join(F.broadcast(first_keys), key, "left_semi")
+
+
+def lineitems_preview(lineitem: DataFrame, n: int = PREVIEW_ROWS, **options) -> DataFrame:
+    """The first ``n`` rows of the per-order line report, in order-key order.
+
+    Only the lines of the ``n`` smallest order keys are aggregated, so the
+    report's wide rows are never shuffled.
+    """
+    wanted = rows_with_first_keys(lineitem, "L_ORDERKEY", n)
+    return sort_by(lineitems_report(wanted, order=False, **options), LINEITEMS_ORDER)
+
+
 def _price_stats(price: str, prefix: str, how: str, scale: int | None) -> list[Column]:
     return [
         center(price, how, scale).alias(f"mean_{prefix}"),

@@ -20,7 +20,7 @@ from martwright.operators import activity, enrich, quality, skew
 from martwright.operators import reports as R
 from martwright.plans import publish
 from martwright.plans.workspace import run_database, run_folder
-from martwright.schemas import RAW_TABLES
+from martwright.schemas import LINEITEM, RAW_TABLES
 from martwright.sources import scan as S
 
 # Decimal places of raw money and rate columns.
@@ -248,8 +248,14 @@ def suppliers_report_as_specified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_lineitems_report(spark: SparkSession, root: str) -> DataFrame:
-    """The first 100 rows of the per-order line report, by order key."""
-    return R.preview(build_lineitems(Tables(spark, root), order=False), R.LINEITEMS_ORDER)
+    """The first 100 rows of the per-order line report, by order key.
+
+    The lines of the first order keys are picked before date texts are
+    parsed, so parsing runs only on the lines that are kept.
+    """
+    text_dates = S.scan(spark, root, "raw_lineitem", parse_dates=False)
+    lines = S.typed(R.rows_with_first_keys(text_dates, "L_ORDERKEY"), LINEITEM)
+    return R.lineitems_report(lines, scale=MONEY_SCALE)
 
 
 def preview_orders_report(spark: SparkSession, root: str) -> DataFrame:
