@@ -77,11 +77,17 @@ def report_specs(t: Tables, suppliers_order: tuple[str, ...] = R.SUPPLIERS_ORDER
                  ) -> dict[str, publish.ReportSpec]:
     """The five reports with their published names and sort keys.
 
-    Stored reports are written sorted, so their files are ordered by the
-    report keys and readers can skip row groups by key range.
+    Stored reports are written sorted by their keys, so readers can skip row
+    groups by key range. The four small reports are sorted globally. The line
+    report has one row per order and grows with the data, so each task sorts
+    only its own output: every file is ordered, and the whole report is never
+    range-shuffled just to be stored.
     """
     return {
-        "lineitems": publish.ReportSpec("lineitems", lambda: build_lineitems(t), R.LINEITEMS_ORDER),
+        "lineitems": publish.ReportSpec(
+            "lineitems",
+            lambda: build_lineitems(t, order=False).sortWithinPartitions(*R.LINEITEMS_ORDER),
+            R.LINEITEMS_ORDER),
         "orders": publish.ReportSpec("orders", lambda: build_orders(t), R.ORDERS_ORDER),
         "customers": publish.ReportSpec("customers", lambda: build_customers(t), R.CUSTOMERS_ORDER),
         "suppliers": publish.ReportSpec(
