@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import (
     count_equal,
+    mean_from_parts,
     money_from_total,
     money_mean,
     money_sum,
@@ -101,6 +102,43 @@ def lines_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame, nation: D
     ).withColumn("ship_month", month_label("ship_month"))
 
 
+def delivery_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame,
+                                nation: DataFrame) -> DataFrame:
+    """Per supplier nation and ship month: delivery times and lines late against their commit.
+
+    ``dated_lines`` have valid ship and receipt dates and feed
+    ``mean_delivery_days``; ``judged_lines`` have valid commit and receipt
+    dates, and ``late_lines`` of them arrived after the committed day. Lines
+    are matched to every supplier row with their key and to its nation, and
+    are first reduced per supplier key and month, so the supplier join moves
+    a few rows per supplier however many lines one supplier carries.
+    """
+    days = days_between("L_RECEIPTDATE", "L_SHIPDATE")
+    judged = F.col("L_COMMITDATE").isNotNull() & F.col("L_RECEIPTDATE").isNotNull()
+    late = judged & (F.col("L_RECEIPTDATE") > F.col("L_COMMITDATE"))
+    per_supplier = lineitem.groupBy("L_SUPPKEY", month_start("L_SHIPDATE").alias("ship_month")).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count(days).alias("_dated"),
+        F.sum(days.cast("bigint")).alias("_days"),
+        F.count_if(judged).alias("_judged"),
+        F.count_if(late).alias("_late"),
+    )
+    suppliers = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation,
+                              "inner").select("S_SUPPKEY", "N_NAME")
+    joined = per_supplier.join(suppliers, per_supplier["L_SUPPKEY"] == suppliers["S_SUPPKEY"], "inner")
+    merged = joined.groupBy("N_NAME", "ship_month").agg(
+        *[F.sum(c).alias(c) for c in ("_lines", "_dated", "_days", "_judged", "_late")])
+    return merged.select(
+        "N_NAME",
+        month_label("ship_month").alias("ship_month"),
+        F.col("_lines").alias("lines"),
+        F.col("_dated").alias("dated_lines"),
+        mean_from_parts("_days", "_dated", None).alias("mean_delivery_days"),
+        F.col("_judged").alias("judged_lines"),
+        F.col("_late").alias("late_lines"),
+    )
+
+
 def orders_by_region_month(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                            region: DataFrame, *, scale: int | None = None,
                            hot_buyers: Sequence[int] = ()) -> DataFrame:

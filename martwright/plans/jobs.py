@@ -389,6 +389,11 @@ def lines_by_supplier_nation(spark: SparkSession, root: str) -> DataFrame:
                                              scale=MONEY_SCALE)
 
 
+def delivery_by_supplier_nation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return activity.delivery_by_supplier_nation(t["raw_lineitem"], t["raw_supplier"], t["raw_nation"])
+
+
 def orders_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.orders_by_region_month(t["raw_orders"], t["raw_customer"], t["raw_nation"],

@@ -46,6 +46,8 @@ CASES = {
     "orders_by_region_month": (jobs.orders_by_region_month, OPS, "orders_by_region_month", False),
     "late_lines_by_month": (jobs.late_lines_by_month, OPS, "late_lines_by_month", False),
     "lines_by_supplier_nation": (jobs.lines_by_supplier_nation, OPS, "lines_by_supplier_nation", False),
+    "delivery_by_supplier_nation": (jobs.delivery_by_supplier_nation, OPS, "delivery_by_supplier_nation",
+                                    False),
     "orders_per_customer": (jobs.orders_per_customer, OPS, "orders_per_customer", False),
     "lines_per_supplier": (jobs.lines_per_supplier, OPS, "lines_per_supplier", False),
     "offers_per_supplier": (jobs.offers_per_supplier, OPS, "offers_per_supplier", False),
