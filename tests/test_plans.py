@@ -55,3 +55,25 @@ def test_aggregations_combine_before_the_shuffle(spark):
     text = plan(jobs.lines_per_supplier(spark, data_dir("sf0.01")))
     assert "partial_count" in text
     assert "Expand" in text
+
+
+def test_salted_join_plan_spreads_hot_keys_without_cross_products(spark):
+    from martwright.operators.skew import salted_join
+
+    t = jobs.Tables(spark, data_dir("sf0.01"))
+    orders = t["raw_orders"].select("O_ORDERKEY", "O_CUSTKEY")
+    customers = t["raw_customer"].select("C_CUSTKEY", "C_NATIONKEY")
+    text = plan(salted_join(orders, customers, "O_CUSTKEY", "C_CUSTKEY", "left", [42], salts=8))
+    assert "Generate" in text and "explode(" in text
+    assert "xxhash64" in text
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in text
+
+
+def test_lines_are_reduced_per_supplier_before_the_supplier_join(spark):
+    for job in (jobs.lines_by_supplier_nation, jobs.delivery_by_supplier_nation):
+        text = plan(job(spark, data_dir("sf0.01")), "simple")
+        join_at = min(i for i in (text.find("BroadcastHashJoin"), text.find("SortMergeJoin")) if i >= 0)
+        first_scan = text.find("FileScan parquet [L_")
+        partial = text.rfind("HashAggregate", 0, first_scan)
+        assert join_at < partial, "the line aggregation should sit below the join"
