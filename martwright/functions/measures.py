@@ -3,15 +3,24 @@
 Money and rates arrive as doubles. A plain double sum depends on the order in
 which rows are added, so the same report can differ in its last digits from
 one run (or partitioning) to the next. With ``scale=k`` a value is first
-rounded to an integer count of 10^-k units, the units are summed as 64-bit
-integers (exact, and an overflow raises under ANSI mode rather than wrapping),
-and the total is converted back to a double once. Sums and means are then the
+rounded to an integer count of 10^-k units and the units are summed exactly;
+the total is converted back to a double once. Sums and means are then the
 correctly rounded results of exact arithmetic, independent of partitioning.
 Use it only when the data carries at most ``k`` decimals.
 
-Two-phase helpers (``*_parts`` / ``*_from_parts``) split a measure into
-partial aggregates that can be re-aggregated after a join, so a fact table
-can be pre-aggregated before it is shuffled against a dimension.
+Exact sums stay in 64-bit integer arithmetic per row, which Spark compiles
+to tight loops, yet cannot overflow: each unit count is split into three
+21-bit parts (``u = hi * 2^42 + mid * 2^21 + lo``) that are summed
+separately. A part sum grows by less than 2^21 per row, so it cannot leave
+the 64-bit range before about 4 * 10^12 rows in one group, whatever the
+values; the three sums are combined once per group as a 36-digit decimal.
+A single 64-bit sum would overflow at about 9 * 10^16 cents, which one buyer
+holding a third of all orders reaches on a large data set; a decimal sum
+per row would be several times slower.
+
+Two-phase helpers (``money_total_parts`` / ``merge_total_parts`` /
+``money_from_parts``) split a sum into partial aggregates that can be
+re-aggregated later, after a join or across stream batches.
 """
 
 from __future__ import annotations
@@ -30,6 +39,14 @@ APPROX_QUANTILE_ACCURACY = 10_000
 CENTERS = ("mean", "median", "approx_median")
 DISTINCT_MODES = (False, True, "approx")
 
+# Width of each part of an exact sum, and the parts' names, most significant first.
+PART_BITS = 21
+PARTS = ("hi", "mid", "lo")
+_PART_MASK = (1 << PART_BITS) - 1
+# A part sum fits 20 digits; the weights 2^42 and 2^21 fit 13 digits.
+_PART_SUM = T.DecimalType(20, 0)
+_WEIGHT = T.DecimalType(13, 0)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,19 +57,71 @@ def units(c: Column | str, scale: int) -> Column:
     return F.rint(_col(c) * F.lit(10.0**scale)).cast(T.LongType())
 
 
-def money_total_part(c: Column | str, scale: int | None) -> Column:
-    """Partial aggregate of a sum: exact units when ``scale`` is set."""
-    return F.sum(_col(c) if scale is None else units(c, scale))
+def _split(u: Column) -> list[Column]:
+    """The three parts of a 64-bit count: ``u = hi * 2^42 + mid * 2^21 + lo``."""
+    return [
+        F.shiftright(u, 2 * PART_BITS),
+        F.shiftright(u, PART_BITS).bitwiseAND(F.lit(_PART_MASK)),
+        u.bitwiseAND(F.lit(_PART_MASK)),
+    ]
+
+
+def _join_parts(hi: Column, mid: Column, lo: Column) -> Column:
+    """The exact total, as a decimal, from the three part sums (null when they are null)."""
+    return (hi.cast(_PART_SUM) * F.lit(1 << (2 * PART_BITS)).cast(_WEIGHT)
+            + mid.cast(_PART_SUM) * F.lit(1 << PART_BITS).cast(_WEIGHT)
+            + lo.cast(_PART_SUM))
+
+
+def _to_money(total: Column, scale: int) -> Column:
+    return total.cast(T.DoubleType()) / F.lit(10**scale)
+
 
+def exact_total(c: Column | str, scale: int) -> Column:
+    """Aggregate: the exact total of ``c`` in 10^-scale units, as a decimal."""
+    return _join_parts(*[F.sum(p) for p in _split(units(c, scale))])
+
+
+def money_total_parts(c: Column | str, scale: int | None, name: str) -> list[Column]:
+    """Partial aggregates of a sum, named ``name_hi``/``name_mid``/``name_lo``.
+
+    With ``scale=None`` there is one plain double sum named ``name``.
+    """
+    if scale is None:
+        return [F.sum(_col(c)).alias(name)]
+    return [F.sum(p).alias(f"{name}_{part}") for p, part in zip(_split(units(c, scale)), PARTS)]
 
-def money_from_total(total: Column | str, scale: int | None) -> Column:
-    """Turn an aggregated total of :func:`money_total_part` back into a double."""
-    t = _col(total)
-    return t.cast(T.DoubleType()) if scale is None else t.cast(T.DoubleType()) / F.lit(10**scale)
+
+def merge_total_parts(name: str, scale: int | None) -> list[Column]:
+    """Aggregates that merge partial sums from :func:`money_total_parts` further."""
+    if scale is None:
+        return [F.sum(name).alias(name)]
+    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in PARTS]
+
+
+def part_columns(name: str, scale: int | None) -> list[str]:
+    """The column names :func:`money_total_parts` produces."""
+    return [name] if scale is None else [f"{name}_{part}" for part in PARTS]
+
+
+def money_from_parts(name: str, scale: int | None) -> Column:
+    """A sum as a double, from aggregated partial columns; null when there was no value."""
+    if scale is None:
+        return F.col(name).cast(T.DoubleType())
+    return _to_money(_join_parts(*[F.col(f"{name}_{part}") for part in PARTS]), scale)
+
+
+def mean_from_money_parts(name: str, n: Column | str, scale: int | None) -> Column:
+    """A mean from aggregated partial sum columns and the count of values behind them."""
+    n = _col(n)
+    if scale is None:
+        return F.when(n > 0, F.col(name) / n)
+    total = _join_parts(*[F.col(f"{name}_{part}") for part in PARTS])
+    return F.when(n > 0, total.cast(T.DoubleType()) / (n * F.lit(10**scale)))
 
 
 def mean_from_parts(total: Column | str, n: Column | str, scale: int | None) -> Column:
-    """A mean from an aggregated total and the count of the values behind it."""
+    """A mean from an aggregated integer total and the count of the values behind it."""
     t, n = _col(total), _col(n)
     divisor = n if scale is None else n * F.lit(10**scale)
     return F.when(n > 0, t.cast(T.DoubleType()) / divisor)
@@ -62,14 +131,15 @@ def money_sum(c: Column | str, scale: int | None = None) -> Column:
     """Sum of a money column, skipping nulls; null when there is no value."""
     if scale is None:
         return F.sum(_col(c))
-    return money_from_total(money_total_part(c, scale), scale)
+    return _to_money(exact_total(c, scale), scale)
 
 
 def money_mean(c: Column | str, scale: int | None = None) -> Column:
     """Arithmetic mean of a money or rate column, skipping nulls."""
     if scale is None:
         return F.avg(_col(c))
-    return mean_from_parts(money_total_part(c, scale), F.count(_col(c)), scale)
+    n = F.count(_col(c))
+    return F.when(n > 0, exact_total(c, scale).cast(T.DoubleType()) / (n * F.lit(10**scale)))
 
 
 def median(c: Column | str) -> Column:

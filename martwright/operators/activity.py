@@ -20,10 +20,11 @@ from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import (
     count_equal,
     mean_from_parts,
-    money_from_total,
+    merge_total_parts,
+    money_from_parts,
     money_mean,
     money_sum,
-    money_total_part,
+    money_total_parts,
 )
 from martwright.operators.enrich import attach_nation, attach_region, orders_enriched
 from martwright.operators.reports import RETURN_FLAGS
@@ -91,15 +92,19 @@ def lines_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame, nation: D
     """
     per_supplier = lineitem.groupBy("L_SUPPKEY", month_start("L_SHIPDATE").alias("ship_month")).agg(
         F.count(F.lit(1)).alias("_lines"),
-        money_total_part("L_EXTENDEDPRICE", scale).alias("_value"),
+        *money_total_parts("L_EXTENDEDPRICE", scale, "_value"),
     )
     suppliers = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation,
                               "inner").select("S_SUPPKEY", "N_NAME")
     joined = per_supplier.join(suppliers, per_supplier["L_SUPPKEY"] == suppliers["S_SUPPKEY"], "inner")
-    return joined.groupBy("N_NAME", "ship_month").agg(
-        F.sum("_lines").alias("lines"),
-        money_from_total(F.sum("_value"), scale).alias("sum_extendprice"),
-    ).withColumn("ship_month", month_label("ship_month"))
+    merged = joined.groupBy("N_NAME", "ship_month").agg(
+        F.sum("_lines").alias("_lines"), *merge_total_parts("_value", scale))
+    return merged.select(
+        "N_NAME",
+        month_label("ship_month").alias("ship_month"),
+        F.col("_lines").alias("lines"),
+        money_from_parts("_value", scale).alias("sum_extendprice"),
+    )
 
 
 def delivery_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame,

@@ -43,9 +43,11 @@ from pyspark.storagelevel import StorageLevel
 from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import (
     count_equal,
+    mean_from_money_parts,
     mean_from_parts,
-    money_from_total,
-    money_total_part,
+    money_from_parts,
+    money_total_parts,
+    part_columns,
 )
 from martwright.operators.enrich import attach_nation
 from martwright.operators.reports import (
@@ -167,16 +169,19 @@ def _snapshot(spark: SparkSession, store: str, schema: T.StructType, merge) -> i
     return last
 
 
-# Per-order partial measures of a batch of lines.
+def _sum_fields(name: str, scale: int) -> list[T.StructField]:
+    return [T.StructField(c, T.LongType()) for c in part_columns(name, scale)]
+
+
 def lineitem_partials(lines: DataFrame, scale: int) -> DataFrame:
     """Per order, the decomposable pieces of the line report for one batch of lines."""
     days = days_between("L_RECEIPTDATE", "L_SHIPDATE")
     return lines.where(F.col("L_ORDERKEY").isNotNull()).groupBy("L_ORDERKEY").agg(
         F.count(F.lit(1)).alias("lines"),
-        money_total_part("L_EXTENDEDPRICE", scale).alias("price_total"),
-        money_total_part("L_DISCOUNT", scale).alias("discount_total"),
+        *money_total_parts("L_EXTENDEDPRICE", scale, "price_total"),
+        *money_total_parts("L_DISCOUNT", scale, "discount_total"),
         F.count("L_DISCOUNT").alias("discount_n"),
-        money_total_part("L_TAX", scale).alias("tax_total"),
+        *money_total_parts("L_TAX", scale, "tax_total"),
         F.count("L_TAX").alias("tax_n"),
         F.sum(days.cast(T.LongType())).alias("days_total"),
         F.count(days).alias("days_n"),
@@ -184,17 +189,27 @@ def lineitem_partials(lines: DataFrame, scale: int) -> DataFrame:
     )
 
 
-LINEITEM_PARTIALS_SCHEMA = T.StructType(
-    [T.StructField("L_ORDERKEY", T.LongType())]
-    + [T.StructField(n, T.LongType()) for n in (
-        "lines", "price_total", "discount_total", "discount_n", "tax_total", "tax_n",
-        "days_total", "days_n", "A_lines", "R_lines", "N_lines")]
-)
+def _longs(*names: str) -> list[T.StructField]:
+    return [T.StructField(n, T.LongType()) for n in names]
+
+
+def lineitem_partials_schema(scale: int) -> T.StructType:
+    """Columns of :func:`lineitem_partials`: the order key, then sums and counts."""
+    longs = _longs
+    return T.StructType(
+        longs("L_ORDERKEY", "lines") + _sum_fields("price_total", scale)
+        + _sum_fields("discount_total", scale) + longs("discount_n")
+        + _sum_fields("tax_total", scale)
+        + longs("tax_n", "days_total", "days_n", *[f"{v}_lines" for v in RETURN_FLAGS])
+    )
 
 
 def merge_lineitem_partials(partials: DataFrame) -> DataFrame:
-    """Partials of many batches merged to one row per order, same columns."""
-    names = [f.name for f in LINEITEM_PARTIALS_SCHEMA.fields][1:]
+    """Partials of many batches merged to one row per order, same columns.
+
+    Every partial column is a count or a part sum, so merging is summing.
+    """
+    names = [c for c in partials.columns if c not in ("L_ORDERKEY", "batch_id")]
     return partials.groupBy("L_ORDERKEY").agg(*[F.sum(n).alias(n) for n in names])
 
 
@@ -204,9 +219,9 @@ def lineitems_from_partials(partials: DataFrame, scale: int) -> DataFrame:
     return merged.select(
         "L_ORDERKEY",
         F.col("lines").alias("count"),
-        money_from_total("price_total", scale).alias("sum_extendprice"),
-        mean_from_parts("discount_total", "discount_n", scale).alias("mean_discount"),
-        mean_from_parts("tax_total", "tax_n", scale).alias("mean_tax"),
+        money_from_parts("price_total", scale).alias("sum_extendprice"),
+        mean_from_money_parts("discount_total", "discount_n", scale).alias("mean_discount"),
+        mean_from_money_parts("tax_total", "tax_n", scale).alias("mean_tax"),
         mean_from_parts("days_total", "days_n", None).alias("delivery_days"),
         *[F.col(f"{v}_lines").alias(f"{v}_return_flags") for v in RETURN_FLAGS],
     )
@@ -224,14 +239,14 @@ def start_lineitems_stream(spark: SparkSession, input_folder: str, store: str, *
 def current_lineitems_report(spark: SparkSession, store: str, *, scale: int = 2,
                              order: bool = True) -> DataFrame:
     """The per-order line report over everything the stream has processed so far."""
-    partials, _ = _live_partials(spark, store, LINEITEM_PARTIALS_SCHEMA)
+    partials, _ = _live_partials(spark, store, lineitem_partials_schema(scale))
     report = lineitems_from_partials(partials, scale)
     return sort_by(report, LINEITEMS_ORDER) if order else report
 
 
-def snapshot_lineitems_store(spark: SparkSession, store: str) -> int | None:
+def snapshot_lineitems_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
     """Merge everything processed so far into one snapshot; returns the last batch it covers."""
-    return _snapshot(spark, store, LINEITEM_PARTIALS_SCHEMA, merge_lineitem_partials)
+    return _snapshot(spark, store, lineitem_partials_schema(scale), merge_lineitem_partials)
 
 
 ORDERS_KEYS = ("O_MONTH", "N_NAME", "O_ORDERPRIORITY")
@@ -259,7 +274,7 @@ def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFra
     joined = orders.join(buyers, orders["O_CUSTKEY"] == buyers["C_CUSTKEY"], "left")
     return joined.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY").agg(
         F.count("O_ORDERKEY").alias("orders"),
-        money_total_part("O_TOTALPRICE", scale).alias("price_total"),
+        *money_total_parts("O_TOTALPRICE", scale, "price_total"),
         F.count("O_TOTALPRICE").alias("price_n"),
         F.min("O_TOTALPRICE").alias("price_min"),
         F.max("O_TOTALPRICE").alias("price_max"),
@@ -267,24 +282,24 @@ def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFra
     )
 
 
-ORDERS_PARTIALS_SCHEMA = T.StructType(
-    [T.StructField("O_MONTH", T.DateType()), T.StructField("N_NAME", T.StringType()),
-     T.StructField("O_ORDERPRIORITY", T.StringType())]
-    + [T.StructField("orders", T.LongType()), T.StructField("price_total", T.LongType()),
-       T.StructField("price_n", T.LongType()), T.StructField("price_min", T.DoubleType()),
-       T.StructField("price_max", T.DoubleType())]
-    + [T.StructField(f"{v.lower()}_orders", T.LongType()) for v in ORDER_STATUSES]
-)
+def orders_partials_schema(scale: int) -> T.StructType:
+    """Columns of :func:`orders_partials`: the group keys, then sums, counts and extremes."""
+    return T.StructType(
+        [T.StructField("O_MONTH", T.DateType()), T.StructField("N_NAME", T.StringType()),
+         T.StructField("O_ORDERPRIORITY", T.StringType()), T.StructField("orders", T.LongType())]
+        + _sum_fields("price_total", scale)
+        + [T.StructField("price_n", T.LongType()), T.StructField("price_min", T.DoubleType()),
+           T.StructField("price_max", T.DoubleType())]
+        + [T.StructField(f"{v.lower()}_orders", T.LongType()) for v in ORDER_STATUSES]
+    )
 
 
 def merge_orders_partials(partials: DataFrame) -> DataFrame:
     """Partials of many batches merged to one row per month, nation and priority."""
-    statuses = [f"{v.lower()}_orders" for v in ORDER_STATUSES]
+    extremes = {"price_min": F.min, "price_max": F.max}
+    names = [c for c in partials.columns if c not in ORDERS_KEYS + ("batch_id",)]
     return partials.groupBy(*ORDERS_KEYS).agg(
-        F.sum("orders").alias("orders"), F.sum("price_total").alias("price_total"),
-        F.sum("price_n").alias("price_n"), F.min("price_min").alias("price_min"),
-        F.max("price_max").alias("price_max"), *[F.sum(c).alias(c) for c in statuses],
-    )
+        *[extremes.get(n, F.sum)(n).alias(n) for n in names])
 
 
 def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
@@ -293,8 +308,8 @@ def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
     return merged.select(
         month_label("O_MONTH").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY",
         F.col("orders").alias("orders_count"),
-        mean_from_parts("price_total", "price_n", scale).alias("avg_order_price"),
-        money_from_total("price_total", scale).alias("sum_order_price"),
+        mean_from_money_parts("price_total", "price_n", scale).alias("avg_order_price"),
+        money_from_parts("price_total", scale).alias("sum_order_price"),
         F.col("price_min").alias("min_order_price"),
         F.col("price_max").alias("max_order_price"),
         *[F.col(f"{v.lower()}_orders").alias(f"{v.lower()}_order_status") for v in ORDER_STATUSES],
@@ -316,11 +331,11 @@ def start_orders_stream(spark: SparkSession, input_folder: str, customer: DataFr
 def current_orders_report(spark: SparkSession, store: str, *, scale: int = 2,
                           order: bool = True) -> DataFrame:
     """The monthly order report over everything the stream has processed so far."""
-    partials, _ = _live_partials(spark, store, ORDERS_PARTIALS_SCHEMA)
+    partials, _ = _live_partials(spark, store, orders_partials_schema(scale))
     report = orders_from_partials(partials, scale)
     return sort_by(report, ORDERS_ORDER) if order else report
 
 
-def snapshot_orders_store(spark: SparkSession, store: str) -> int | None:
+def snapshot_orders_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
     """Merge everything processed so far into one snapshot; returns the last batch it covers."""
-    return _snapshot(spark, store, ORDERS_PARTIALS_SCHEMA, merge_orders_partials)
+    return _snapshot(spark, store, orders_partials_schema(scale), merge_orders_partials)

@@ -75,3 +75,29 @@ def test_empty_input_gives_null_measures(spark):
     row = df.agg(money_sum("x", 2).alias("s"), money_mean("x", 2).alias("m"),
                  F.count("x").alias("n")).first()
     assert (row["s"], row["m"], row["n"]) == (None, None, 0)
+
+
+def test_exact_sums_do_not_overflow_past_64_bits(spark):
+    # Made-up amounts: 2000 whole amounts near 9 * 10^13, each exact in cents as a double,
+    # add up to more than 2^63 cents in one group.
+    values = [float(9 * 10**13 + i) for i in range(2000)] + [-1e13, None]
+    df = spark.createDataFrame([(1, v) for v in values], "g int, x double").repartition(7)
+    row = df.groupBy("g").agg(money_sum("x", 2).alias("s"), money_mean("x", 2).alias("m")).first()
+    exact = [Fraction(v) for v in values if v is not None]
+    assert sum(exact) * 100 > 2**63
+    # Beyond 2^53 cents the exact total is rounded to a double before the division by 100.
+    assert abs(row["s"] - float(sum(exact))) <= 1e-15 * float(sum(exact))
+    assert abs(row["m"] - float(sum(exact) / len(exact))) <= 1e-15 * float(sum(exact) / len(exact))
+
+
+def test_part_sums_merge_like_one_sum(spark):
+    from martwright.functions.measures import merge_total_parts, money_from_parts, money_total_parts
+
+    rows = _groups()
+    df = spark.createDataFrame(rows, "g int, x double")
+    partial = df.repartition(5).groupBy("g", (F.spark_partition_id()).alias("p")).agg(
+        *money_total_parts("x", 2, "t"))
+    merged = partial.groupBy("g").agg(*merge_total_parts("t", 2)).select(
+        "g", money_from_parts("t", 2).alias("s"))
+    direct = df.groupBy("g").agg(money_sum("x", 2).alias("s"))
+    assert sorted(merged.collect()) == sorted(direct.collect())
