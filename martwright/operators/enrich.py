@@ -85,16 +85,17 @@ def offers_enriched(part: DataFrame, partsupp: DataFrame, supplier: DataFrame,
     """One row per offer with its part, its supplier and the supplier's nation.
 
     Inner joins throughout: offers naming an unknown part or supplier, and
-    suppliers without a nation, drop out. The supplier side is reduced to key
-    and nation name before it meets the offers, so the offer-sized join ships
-    narrow rows; offers of the suppliers in ``hot_suppliers`` are spread over
-    many tasks by salting.
+    suppliers without a nation, drop out. The narrow offers (part key,
+    supplier key, cost) meet the suppliers first, with the offers of the
+    suppliers in ``hot_suppliers`` spread over many tasks by salting; only
+    then are the part attributes attached, so the wide part columns are
+    shuffled once with the part table instead of once per offer.
     """
     p = part.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE")
     ps = partsupp.select("PS_PARTKEY", "PS_SUPPKEY", "PS_SUPPLYCOST")
     s = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation, "inner")
     s = s.select("S_SUPPKEY", "S_NATIONKEY", "N_NAME")
-    offers = p.join(ps, p["P_PARTKEY"] == ps["PS_PARTKEY"], "inner")
-    offers = salted_join(offers, s, "PS_SUPPKEY", "S_SUPPKEY", "inner", hot_suppliers)
+    offers = salted_join(ps, s, "PS_SUPPKEY", "S_SUPPKEY", "inner", hot_suppliers)
+    offers = offers.join(p, offers["PS_PARTKEY"] == p["P_PARTKEY"], "inner")
     return offers.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE",
                          "PS_SUPPKEY", "PS_SUPPLYCOST", "S_NATIONKEY", "N_NAME")
