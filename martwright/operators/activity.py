@@ -26,6 +26,7 @@ from martwright.functions.measures import (
     money_sum,
     money_total_parts,
 )
+from martwright.operators.skew import HotKeys
 from martwright.operators.enrich import attach_nation, attach_region, orders_enriched
 from martwright.operators.reports import RETURN_FLAGS
 
@@ -146,7 +147,7 @@ def delivery_by_supplier_nation(lineitem: DataFrame, supplier: DataFrame,
 
 def orders_by_region_month(orders: DataFrame, customer: DataFrame, nation: DataFrame,
                            region: DataFrame, *, scale: int | None = None,
-                           hot_buyers: Sequence[int] = ()) -> DataFrame:
+                           hot_buyers: Sequence[int] | HotKeys = ()) -> DataFrame:
     """Per order month and buyer region: orders and order value; unmatched orders under null."""
     enriched = attach_region(orders_enriched(orders, customer, nation, hot_buyers), region, "left")
     return enriched.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "R_NAME").agg(

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from martwright.operators.skew import salted_join
+from martwright.operators.skew import HotKeys, salted_join
 
 
 def nation_names(nation: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def attach_region(df: DataFrame, region: DataFrame, how: str) -> DataFrame:
 
 
 def orders_enriched(orders: DataFrame, customer: DataFrame, nation: DataFrame,
-                    hot_buyers: Sequence[int] = ()) -> DataFrame:
+                    hot_buyers: Sequence[int] | HotKeys = ()) -> DataFrame:
     """Orders with the buyer and the buyer's nation; orders without a match kept.
 
     The customer table grows with the data, so at scale it is joined by
@@ -81,7 +81,7 @@ def suppliers_enriched(supplier: DataFrame, nation: DataFrame, region: DataFrame
 
 
 def offers_enriched(part: DataFrame, partsupp: DataFrame, supplier: DataFrame,
-                    nation: DataFrame, hot_suppliers: Sequence[int] = ()) -> DataFrame:
+                    nation: DataFrame, hot_suppliers: Sequence[int] | HotKeys = ()) -> DataFrame:
     """One row per offer with its part, its supplier and the supplier's nation.
 
     Inner joins throughout: offers naming an unknown part or supplier, and

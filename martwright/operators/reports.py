@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import category_counts, center, key_count, money_mean, money_sum
+from martwright.operators.skew import HotKeys
 from martwright.operators.enrich import (
     customers_enriched,
     offers_enriched,
@@ -128,7 +129,7 @@ def _price_stats(price: str, prefix: str, how: str, scale: int | None) -> list[C
 
 def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
                   scale: int | None = None, order: bool = True,
-                  hot_buyers: Sequence[int] = ()) -> DataFrame:
+                  hot_buyers: Sequence[int] | HotKeys = ()) -> DataFrame:
     """Per order month, buyer nation and priority: order count, price statistics, statuses.
 
     Orders keep their row when the buyer or the buyer's nation is unknown
@@ -192,7 +193,7 @@ def suppliers_report(supplier: DataFrame, nation: DataFrame, region: DataFrame,
 
 def parts_report(part: DataFrame, partsupp: DataFrame, supplier: DataFrame, nation: DataFrame, *,
                  center_how: str = "mean", scale: int | None = None,
-                 order: bool = True, hot_suppliers: Sequence[int] = ()) -> DataFrame:
+                 order: bool = True, hot_suppliers: Sequence[int] | HotKeys = ()) -> DataFrame:
     """Per supplier nation, part type and container: offers, size, price and cost statistics.
 
     Every measure runs over offers (part, offer, supplier, nation matched by

@@ -10,12 +10,18 @@ rows it would meet in the plain join, so results are unchanged; only the work
 is spread. Other keys take salt 0 and are joined as usual.
 
 ``hot_keys`` finds such keys from a Bernoulli sample of the key column, so
-the list it returns is small and bounded by ``max_keys``.
+the list it returns is small and bounded by ``max_keys``. It also sizes the
+number of salts from the estimated rows of the hottest key, so that each
+salt carries about ``ROWS_PER_SALT`` rows: a key holding a third of a very
+large table is spread over thousands of tasks, while copying only that key's
+few dimension rows the same number of times.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,36 +34,60 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 1_000
 # Most keys ever returned; at HOT_SHARE no more than 100 keys can qualify anyway.
 MAX_HOT_KEYS = 1_000
-# Sub-keys a hot key is spread over.
+# Sub-keys a hot key is spread over when nothing is known about its size.
 SALTS = 64
+# Rows of a hot key that one salt should carry, and the most salts ever used.
+ROWS_PER_SALT = 2_000_000
+MAX_SALTS = 16_384
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """Keys that hold a large share of rows, and how many sub-keys to spread them over."""
+
+    keys: tuple = ()
+    salts: int = SALTS
+
+    def __iter__(self):
+        return iter(self.keys)
+
+    def __len__(self) -> int:
+        return len(self.keys)
 
 
 def hot_keys(df: DataFrame, key: str, *, share: float = HOT_SHARE,
              fraction: float = SAMPLE_FRACTION, min_sampled: int = MIN_SAMPLED_ROWS,
-             max_keys: int = MAX_HOT_KEYS, seed: int = 17) -> list:
-    """Non-null keys holding at least ``share`` of the sampled rows.
+             max_keys: int = MAX_HOT_KEYS, seed: int = 17) -> HotKeys:
+    """Non-null keys holding at least ``share`` of the sampled rows, and a salt count for them.
 
     Reads only the key column; two small actions (a sampled total, then at
-    most ``max_keys`` keys) return to the driver.
+    most ``max_keys`` keys with their sampled counts) return to the driver.
     """
     sample = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
     sample = sample.sample(fraction=fraction, seed=seed)
     counts = sample.groupBy("_key").count()
     total = counts.agg(F.sum("count")).first()[0] or 0
     floor = max(min_sampled, share * total)
-    hot = counts.where(F.col("count") >= floor).orderBy(F.desc("count")).limit(max_keys)
-    return [row["_key"] for row in hot.collect()]
+    hot = counts.where(F.col("count") >= floor).orderBy(F.desc("count")).limit(max_keys).collect()
+    if not hot:
+        return HotKeys()
+    largest = hot[0]["count"] / fraction
+    salts = min(MAX_SALTS, max(2, math.ceil(largest / ROWS_PER_SALT)))
+    return HotKeys(tuple(row["_key"] for row in hot), salts)
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
-                keys: Sequence, *, salt_columns: Sequence[str] | None = None,
-                salts: int = SALTS) -> DataFrame:
+                keys: Sequence | HotKeys, *, salt_columns: Sequence[str] | None = None,
+                salts: int | None = None) -> DataFrame:
     """``left`` joined to ``right`` on one key, with hot ``keys`` spread over ``salts`` tasks.
 
     ``how`` is ``inner`` or ``left``: rows of ``left`` are spread, rows of
-    ``right`` are copied. ``salt_columns`` (default: all of ``left``) feed the
-    hash that picks a row's salt.
+    ``right`` are copied. ``salts`` defaults to the count carried by a
+    :class:`HotKeys`, else ``SALTS``. ``salt_columns`` (default: all of
+    ``left``) feed the hash that picks a row's salt.
     """
+    if salts is None:
+        salts = keys.salts if isinstance(keys, HotKeys) else SALTS
     if how not in ("inner", "left"):
         raise ValueError("salted_join spreads the left side; use an inner or left join")
     if not keys:

@@ -33,14 +33,14 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str, parse_dates: bool = True):
         self.spark, self.root, self.parse_dates = spark, root, parse_dates
         self._cache: dict[str, DataFrame] = {}
-        self._hot: dict[tuple[str, str], list] = {}
+        self._hot: dict[tuple[str, str], skew.HotKeys] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = S.scan(self.spark, self.root, name, parse_dates=self.parse_dates)
         return self._cache[name]
 
-    def hot(self, name: str, key: str) -> list:
+    def hot(self, name: str, key: str) -> skew.HotKeys:
         """Keys of ``name.key`` that hold a large share of its rows, found from a sample."""
         if (name, key) not in self._hot:
             self._hot[(name, key)] = skew.hot_keys(self[name], key)

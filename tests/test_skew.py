@@ -54,9 +54,26 @@ def test_salted_join_rejects_right_joins(spark):
 def test_hot_keys_from_sample(spark):
     # Made-up keys: 0 holds a third of the rows, the rest are spread thinly.
     df = spark.range(30000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"))
-    assert hot_keys(df, "k", fraction=0.5, min_sampled=100) == [0]
-    assert hot_keys(spark.range(30000).withColumnRenamed("id", "k"), "k", fraction=0.5,
-                    min_sampled=100) == []
+    hot = hot_keys(df, "k", fraction=0.5, min_sampled=100)
+    assert list(hot) == [0]
+    # About 10,000 rows of key 0 at 2,000,000 rows per salt: the smallest spread.
+    assert hot.salts == 2
+    cold = hot_keys(spark.range(30000).withColumnRenamed("id", "k"), "k", fraction=0.5, min_sampled=100)
+    assert list(cold) == [] and not cold
+
+
+def test_salt_count_grows_with_the_hot_key(spark, monkeypatch):
+    from martwright.operators import skew
+
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1000)
+    df = spark.range(60000).select(F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id")).alias("k"))
+    hot = hot_keys(df, "k", fraction=1.0, min_sampled=100)
+    # Key 5 holds the 30,000 even ids plus id 5 itself: 30,001 rows at 1,000 rows per salt.
+    assert list(hot) == [5] and hot.salts == 31
+    left = df.withColumn("v", F.col("k") + 1)
+    right = spark.createDataFrame([(5, "five")], "k2 long, name string")
+    joined = salted_join(left, right, "k", "k2", "left", hot)
+    assert joined.where("name = 'five'").count() == 30001 and joined.count() == 60000
 
 
 def test_reports_with_salted_keys_match_sql(spark):
