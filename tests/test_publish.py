@@ -79,3 +79,23 @@ def test_refresh_twice_gives_the_same_tables(spark, scratch, raw_root):
     second = {r[0]: r[1] for r in jobs.refresh_reports(spark, raw_root, scratch, database,
                                                        preview=False).collect()}
     assert first == second == {"lineitems": 2, "orders": 4, "customers": 4, "suppliers": 1, "parts": 3}
+
+
+def test_refresh_after_a_stopped_run_leaves_a_clean_state(spark, scratch, raw_root):
+    database = "restart_db"
+    publish.ensure_database(spark, database, f"{scratch}/db")
+    t = jobs.Tables(spark, raw_root)
+    # The remains of a stopped run: another report's rows where the line report belongs,
+    # unfinished task output in the parts folder, and a stale customers table definition.
+    publish.write_report(jobs.build_orders(t, order=False), f"{scratch}/lineitems_report")
+    publish.write_report(jobs.build_suppliers(t, order=False), f"{scratch}/parts_report")
+    spark.createDataFrame([("unfinished",)], "v string").write.text(f"{scratch}/parts_report/_temporary/0")
+    publish.write_report(jobs.build_suppliers(t, order=False), f"{scratch}/old")
+    spark.sql(f"CREATE TABLE {database}.customers (R_NAME string) USING parquet LOCATION '{scratch}/old'")
+    counts = {r[0]: r[1] for r in jobs.refresh_reports(spark, raw_root, scratch, database,
+                                                       preview=False).collect()}
+    assert counts == {"lineitems": 2, "orders": 4, "customers": 4, "suppliers": 1, "parts": 3}
+    for table in ("lineitems", "orders", "customers", "suppliers", "parts"):
+        assert spark.table(f"{database}.{table}").schema == REPORT_SCHEMAS[table]
+    expected = sorted(map(repr, jobs.build_parts(t).collect()))
+    assert sorted(map(repr, spark.table(f"{database}.parts").collect())) == expected
