@@ -99,3 +99,16 @@ def test_refresh_after_a_stopped_run_leaves_a_clean_state(spark, scratch, raw_ro
         assert spark.table(f"{database}.{table}").schema == REPORT_SCHEMAS[table]
     expected = sorted(map(repr, jobs.build_parts(t).collect()))
     assert sorted(map(repr, spark.table(f"{database}.parts").collect())) == expected
+
+
+def test_refresh_over_empty_tables_publishes_empty_reports(spark, scratch):
+    from fixture_tables import DDL
+
+    root = f"{scratch}/raw"
+    for name, ddl in DDL.items():
+        spark.createDataFrame([], ddl).write.parquet(f"{root}/{name}.parquet")
+    counts = {r[0]: r[1] for r in jobs.refresh_reports(spark, root, f"{scratch}/marts", "empty_db",
+                                                       preview=False).collect()}
+    assert counts == {"lineitems": 0, "orders": 0, "customers": 0, "suppliers": 0, "parts": 0}
+    assert spark.table("empty_db.orders").schema == REPORT_SCHEMAS["orders"]
+    assert [r["rows"] for r in jobs.bad_dates(spark, root).collect()] == [0, 0, 0, 0]
