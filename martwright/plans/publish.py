@@ -133,13 +133,25 @@ def store_and_publish(spark: SparkSession, spec: ReportSpec, target_root: str, d
     """Build one report, write its folder, print its preview and publish it.
 
     The report is computed once, by the write; the preview reads the stored
-    copy, so the raw tables are not scanned twice.
+    copy, so the raw tables are not scanned twice. The report's Spark jobs
+    carry a description naming it, so event logs show which report each job
+    belongs to even when several reports run at once.
     """
     path = f"{target_root.rstrip('/')}/{spec.folder}"
-    write_report(spec.build(), path)
-    if preview:
-        show_preview(spark.read.parquet(path), spec.sort_keys)
-    return publish_named(spark, database, spec.table, path)
+    context = spark.sparkContext
+    context.setJobDescription(f"report {spec.table}: write {path}")
+    try:
+        write_report(spec.build(), path)
+        log.info("stored report %s in %s", spec.table, path)
+        if preview:
+            context.setJobDescription(f"report {spec.table}: preview")
+            show_preview(spark.read.parquet(path), spec.sort_keys)
+        context.setJobDescription(f"report {spec.table}: publish {database}.{spec.table}")
+        table = publish_named(spark, database, spec.table, path)
+        log.info("published %s.%s over %s", database, spec.table, path)
+        return table
+    finally:
+        context.setJobDescription(None)
 
 
 def refresh_reports(spark: SparkSession, specs: Mapping[str, ReportSpec], target_root: str,
