@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--root", required=True, help="folder or URI holding the raw tables")
-    parser.add_argument("--target", help="folder or URI for stored reports (writing jobs)")
+    parser.add_argument("--target", help="folder or URI the job stores into (writing jobs)")
     parser.add_argument("--database", help="catalog database for published tables (writing jobs)")
     parser.add_argument("--out", help="store the result here as Parquet instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
@@ -47,8 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     fn = available[args.job]
     params = inspect.signature(fn).parameters
     kwargs = {}
-    if "target_root" in params and args.target:
-        kwargs["target_root"] = args.target
+    if args.target:
+        for name in ("target_root", "quarantine", "path"):
+            if name in params:
+                kwargs[name] = args.target
     if "database" in params and args.database:
         kwargs["database"] = args.database
     result = fn(spark, args.root, **kwargs)
