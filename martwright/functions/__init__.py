@@ -1,0 +1 @@
+"""Column builders: strict dates, exact money measures, medians and counts."""

@@ -1,0 +1 @@
+"""DataFrame operators: joins, salted joins, reports, quality profiles and breakdowns."""

@@ -1,0 +1 @@
+"""Typed scans of the raw tables and the check of their stored schemas."""

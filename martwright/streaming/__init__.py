@@ -1,0 +1 @@
+"""Report upkeep over raw files that keep arriving."""
