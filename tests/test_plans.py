@@ -77,3 +77,13 @@ def test_lines_are_reduced_per_supplier_before_the_supplier_join(spark):
         first_scan = text.find("FileScan parquet [L_")
         partial = text.rfind("HashAggregate", 0, first_scan)
         assert join_at < partial, "the line aggregation should sit below the join"
+
+
+def test_stored_line_report_is_sorted_per_file_without_a_range_shuffle(spark):
+    t = jobs.Tables(spark, data_dir("sf0.01"))
+    stored = jobs.report_specs(t)["lineitems"].build()
+    text = plan(stored, "simple")
+    assert "rangepartitioning" not in text
+    assert "Sort [L_ORDERKEY" in text
+    small = plan(jobs.report_specs(t)["orders"].build(), "simple")
+    assert "rangepartitioning" in small
