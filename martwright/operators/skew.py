@@ -60,15 +60,23 @@ def hot_keys(df: DataFrame, key: str, *, share: float = HOT_SHARE,
              max_keys: int = MAX_HOT_KEYS, seed: int = 17) -> HotKeys:
     """Non-null keys holding at least ``share`` of the sampled rows, and a salt count for them.
 
-    Reads only the key column; two small actions (a sampled total, then at
-    most ``max_keys`` keys with their sampled counts) return to the driver.
+    Reads only the key column, in one Spark job: the sampled total and at
+    most ``max_keys`` candidate keys with their sampled counts come back
+    together (the sampled counts are computed once and reused by both).
     """
     sample = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
-    sample = sample.sample(fraction=fraction, seed=seed)
-    counts = sample.groupBy("_key").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    floor = max(min_sampled, share * total)
-    hot = counts.where(F.col("count") >= floor).orderBy(F.desc("count")).limit(max_keys).collect()
+    counts = sample.sample(fraction=fraction, seed=seed).groupBy("_key").count()
+    candidates = (counts.where(F.col("count") >= min_sampled).orderBy(F.desc("count")).limit(max_keys)
+                  .withColumn("_is_total", F.lit(False)))
+    total = counts.agg(F.sum("count").alias("count")).select(
+        F.lit(None).cast(counts.schema["_key"].dataType).alias("_key"),
+        F.coalesce(F.col("count"), F.lit(0)).alias("count"),
+        F.lit(True).alias("_is_total"))
+    rows = candidates.unionByName(total).collect()
+    sampled = next(r["count"] for r in rows if r["_is_total"])
+    floor = max(min_sampled, share * sampled)
+    hot = sorted((r for r in rows if not r["_is_total"] and r["count"] >= floor),
+                 key=lambda r: -r["count"])
     if not hot:
         return HotKeys()
     largest = hot[0]["count"] / fraction
