@@ -3,9 +3,11 @@
 A shuffle join sends every row of a key to one task. When one buyer or one
 supplier holds, say, a third of all rows, that task does a third of the work.
 ``salted_join`` spreads the rows of a few known hot keys over ``salts``
-sub-keys: each hot row gets a salt from a hash of its own columns (so a
-retried task gives the same salts), and the matching rows of the other side,
-which are few, are copied once per salt. Every row still meets exactly the
+sub-keys: each hot row gets a salt from a hash of its position in its input
+partition, so even identical copies of one row are spread, and a retried
+task, which rereads its split in the same order, gives every row the same
+salt again. The matching rows of the other side, which are few, are copied
+once per salt. Every row still meets exactly the
 rows it would meet in the plain join, so results are unchanged; only the work
 is spread. Other keys take salt 0 and are joined as usual.
 
@@ -85,14 +87,12 @@ def hot_keys(df: DataFrame, key: str, *, share: float = HOT_SHARE,
 
 
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
-                keys: Sequence | HotKeys, *, salt_columns: Sequence[str] | None = None,
-                salts: int | None = None) -> DataFrame:
+                keys: Sequence | HotKeys, *, salts: int | None = None) -> DataFrame:
     """``left`` joined to ``right`` on one key, with hot ``keys`` spread over ``salts`` tasks.
 
     ``how`` is ``inner`` or ``left``: rows of ``left`` are spread, rows of
     ``right`` are copied. ``salts`` defaults to the count carried by a
-    :class:`HotKeys`, else ``SALTS``. ``salt_columns`` (default: all of
-    ``left``) feed the hash that picks a row's salt.
+    :class:`HotKeys`, else ``SALTS``.
     """
     if salts is None:
         salts = keys.salts if isinstance(keys, HotKeys) else SALTS
@@ -101,7 +101,7 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     if not keys:
         return left.join(right, left[left_key] == right[right_key], how)
     hot_left = F.col(left_key).isin(list(keys))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_columns or left.columns)]), F.lit(salts))
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salts))
     salted_left = left.withColumn("_salt", F.when(hot_left, spread).otherwise(F.lit(0)).cast("int"))
     hot_right = F.coalesce(F.col(right_key).isin(list(keys)), F.lit(False))
     copies: Column = F.when(hot_right, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))

@@ -27,9 +27,10 @@ def test_salted_join_equals_plain_join(spark, how):
 
 
 def test_salted_join_spreads_a_hot_key(spark):
-    # Made-up rows: key 1 holds almost every row; the dimension repeats key 1 twice.
+    # Made-up rows: key 1 holds almost every row, all of them identical copies;
+    # the dimension repeats key 1 twice.
     left = spark.range(4000).select((F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(1)).alias("k"),
-                                    F.col("id").alias("v"))
+                                    F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(7).alias("v"))
     right = spark.createDataFrame([(1, "a"), (1, "b"), (100, "c"), (None, "d")], "k2 long, name string")
     salted = salted_join(left, right, "k", "k2", "left", [1], salts=16)
     assert salted.count() == 2 * 3960 + 1 + 39
