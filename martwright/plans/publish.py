@@ -110,9 +110,26 @@ def publish_named(spark: SparkSession, database: str, table: str, path: str) ->
     return publish_report(spark, database, table, path, REPORT_SCHEMAS[table])
 
 
+def preview_rows(report: DataFrame, keys: tuple[str, ...], n: int = 100) -> DataFrame:
+    """The first ``n`` rows of a stored report under its sort keys (nulls first).
+
+    With a single sort key, the ``n`` smallest keys are found first from the
+    key column alone; the rows are then read with a plain bound on the key,
+    which reaches the Parquet reader, so row groups beyond the bound are
+    skipped instead of every column of the whole report being read.
+    """
+    ordered = [F.col(k).asc_nulls_first() for k in keys]
+    if len(keys) != 1:
+        return report.orderBy(*ordered).limit(n)
+    key = F.col(keys[0])
+    smallest = report.select(key).where(key.isNotNull()).orderBy(key).limit(n).collect()
+    wanted = key.isNull() if not smallest else key.isNull() | (key <= F.lit(smallest[-1][0]))
+    return report.where(wanted).orderBy(*ordered).limit(n)
+
+
 def show_preview(report: DataFrame, keys: tuple[str, ...], n: int = 100) -> None:
     """Print the first ``n`` sorted rows, untruncated, for the job log."""
-    report.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).show(n, truncate=False)
+    preview_rows(report, keys, n).show(n, truncate=False)
 
 
 @dataclass(frozen=True)

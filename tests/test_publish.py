@@ -112,3 +112,22 @@ def test_refresh_over_empty_tables_publishes_empty_reports(spark, scratch):
     assert counts == {"lineitems": 0, "orders": 0, "customers": 0, "suppliers": 0, "parts": 0}
     assert spark.table("empty_db.orders").schema == REPORT_SCHEMAS["orders"]
     assert [r["rows"] for r in jobs.bad_dates(spark, root).collect()] == [0, 0, 0, 0]
+
+
+def test_preview_rows_equal_a_full_sort(spark, scratch):
+    from oracle import data_dir
+
+    t = jobs.Tables(spark, data_dir("odd"))
+    folder = f"{scratch}/lineitems_report"
+    publish.write_report(jobs.report_specs(t)["lineitems"].build(), folder)
+    stored = spark.read.parquet(folder)
+    fast = publish.preview_rows(stored, ("L_ORDERKEY",), 100).collect()
+    full = stored.orderBy("L_ORDERKEY").limit(100).collect()
+    assert fast == full
+    orders = jobs.build_orders(t, order=False)
+    keys = ("N_NAME", "O_ORDERPRIORITY", "O_MONTH")
+    assert publish.preview_rows(orders, keys, 7).collect() == orders.orderBy(
+        *[F.col(k).asc_nulls_first() for k in keys]).limit(7).collect()
+    # Made-up rows with a null key, which sorts first.
+    few = spark.createDataFrame([(None, 1), (5, 2), (3, 3)], "k long, v int")
+    assert [r["k"] for r in publish.preview_rows(few, ("k",), 2).collect()] == [None, 3]
