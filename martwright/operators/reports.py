@@ -97,16 +97,46 @@ def lineitems_report(lineitem: DataFrame, *, center_how: str = "mean", scale: in
     return _ordered(report, order, LINEITEMS_ORDER)
 
 
+# Most key values read back while looking for the first keys of a preview.
+FIRST_KEYS_MAX_VALUES = 1_000_000
+
+
+def first_keys_bound(df: DataFrame, key: str, n: int = PREVIEW_ROWS):
+    """The ``n``-th smallest distinct non-null key, or the largest key if there are fewer.
+
+    The smallest key values are read from the key column alone (each task
+    keeps only its own smallest ones, so nothing is shuffled) and widened
+    geometrically while repeated values hide distinct keys. Past
+    ``FIRST_KEYS_MAX_VALUES`` values (one key repeated that often), the
+    distinct keys are computed exactly by aggregation instead. Returns None
+    when there is no key.
+    """
+    present = df.select(key).where(F.col(key).isNotNull())
+    m = 8 * n
+    while m <= FIRST_KEYS_MAX_VALUES:
+        values = [r[0] for r in present.orderBy(key).limit(m).collect()]
+        distinct = sorted(set(values))
+        if len(distinct) >= n:
+            return distinct[n - 1]
+        if len(values) < m:
+            return distinct[-1] if distinct else None
+        m *= 8
+    first = present.distinct().orderBy(key).limit(n).collect()
+    return first[-1][0] if first else None
+
+
 def rows_with_first_keys(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:
     """Rows whose ``key`` is among the ``n`` smallest distinct non-null keys.
 
-    The keys are found first (a shuffle of bare keys, combined map-side) and
-    shipped to every task as a list of at most ``n`` values, so wide rows are
-    filtered before anything else is computed or shuffled.
+    The keys are bounded first (see :func:`first_keys_bound`); the rows are
+    then selected with a plain comparison on the key, which reaches the
+    Parquet reader, so wide rows outside the bound are skipped or filtered
+    before anything else is computed or shuffled.
     """
-    present = df.where(F.col(key).isNotNull())
-    first_keys = present.select(key).distinct().orderBy(key).limit(n)
-    return present.join(F.broadcast(first_keys), key, "left_semi")
+    bound = first_keys_bound(df, key, n)
+    if bound is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(key).isNotNull() & (F.col(key) <= F.lit(bound)))
 
 
 def lineitems_preview(lineitem: DataFrame, n: int = PREVIEW_ROWS, **options) -> DataFrame:

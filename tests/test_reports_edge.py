@@ -79,3 +79,19 @@ def test_parts_report_counts_offers(tables):
 def test_preview_is_a_top_k(tables):
     df = R.preview(R.lineitems_report(tables["raw_lineitem"], scale=2, order=False), R.LINEITEMS_ORDER, 1)
     assert [r[0] for r in df.collect()] == [10]
+
+
+def test_first_keys_bound_widens_and_falls_back(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # Made-up keys: key 1 repeated 5,000 times, then keys 2..300 once each, and nulls.
+    df = spark.range(5300).select(
+        F.when(F.col("id") < 5000, F.lit(1)).when(F.col("id") < 5299, F.col("id") - 4998)
+        .otherwise(F.lit(None)).alias("k"))
+    keys = sorted({r[0] for r in df.collect() if r[0] is not None})
+    assert R.first_keys_bound(df, "k", 100) == keys[99]
+    assert R.first_keys_bound(df, "k", 1000) == keys[-1]
+    monkeypatch.setattr(R, "FIRST_KEYS_MAX_VALUES", 1000)
+    assert R.first_keys_bound(df, "k", 100) == keys[99]
+    assert R.first_keys_bound(df.where("k is null"), "k", 100) is None
+    assert R.rows_with_first_keys(df, "k", 3).groupBy("k").count().count() == 3
