@@ -7,8 +7,8 @@ sub-keys: each hot row gets a salt from a hash of its position in its input
 partition, so even identical copies of one row are spread, and a retried
 task, which rereads its split in the same order, gives every row the same
 salt again. The matching rows of the other side, which are few, are copied
-once per salt. Every row still meets exactly the
-rows it would meet in the plain join, so results are unchanged; only the work
+once per salt. Every row still meets exactly the rows it would meet in the
+plain join, so results are unchanged; only the work
 is spread. Other keys take salt 0 and are joined as usual.
 
 ``hot_keys`` finds such keys from a Bernoulli sample of the key column, so
@@ -93,6 +93,12 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     ``how`` is ``inner`` or ``left``: rows of ``left`` are spread, rows of
     ``right`` are copied. ``salts`` defaults to the count carried by a
     :class:`HotKeys`, else ``SALTS``.
+
+    Salts follow each row's position in its partition, so ``left`` should
+    come straight from a file scan (with projections and filters only), as
+    in the jobs: a retried scan task rereads its split in the same order and
+    gives every row the same salt. Rows read from a shuffle can arrive in a
+    different order on a retry.
     """
     if salts is None:
         salts = keys.salts if isinstance(keys, HotKeys) else SALTS
