@@ -11,6 +11,7 @@ exactly in cents (``MONEY_SCALE``); see :mod:`martwright.functions.measures`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,15 @@ class Tables:
             self._cache[name] = S.scan(self.spark, self.root, name, parse_dates=self.parse_dates)
         return self._cache[name]
 
+    def load(self, *names: str) -> Tables:
+        """Scan several tables at once; each scan reads its footers in a Spark job of its own."""
+        missing = [n for n in names if n not in self._cache]
+        with ThreadPoolExecutor(max_workers=max(1, min(8, len(missing)))) as pool:
+            scans = list(pool.map(
+                lambda n: S.scan(self.spark, self.root, n, parse_dates=self.parse_dates), missing))
+        self._cache.update(zip(missing, scans))
+        return self
+
     def hot(self, name: str, key: str) -> skew.HotKeys:
         """Keys of ``name.key`` that hold a large share of its rows, found from a sample."""
         if (name, key) not in self._hot:
@@ -356,17 +366,21 @@ def lineitem_rejects(spark: SparkSession, root: str, quarantine: str | None = No
     return spark.read.parquet(quarantine)
 
 
+def _all_tables(spark: SparkSession, root: str, *names: str) -> Tables:
+    return Tables(spark, root, parse_dates=False).load(*(names or [t.name for t in RAW_TABLES]))
+
+
 def bad_dates(spark: SparkSession, root: str) -> DataFrame:
-    return quality.bad_dates(Tables(spark, root, parse_dates=False))
+    return quality.bad_dates(_all_tables(spark, root, "raw_lineitem", "raw_orders"))
 
 
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
-    return quality.orphan_references(Tables(spark, root, parse_dates=False))
+    return quality.orphan_references(_all_tables(spark, root))
 
 
 def repeated_keys(spark: SparkSession, root: str) -> DataFrame:
     keys = {t.name: t.key for t in RAW_TABLES}
-    return quality.repeated_keys(Tables(spark, root, parse_dates=False), keys)
+    return quality.repeated_keys(_all_tables(spark, root), keys)
 
 
 # Activity -------------------------------------------------------------------------------

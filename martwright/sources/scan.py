@@ -12,6 +12,8 @@ so Spark prunes unused columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,15 +190,21 @@ def scan_lake_uri(spark: SparkSession, root_uri: str, name: str) -> DataFrame:
 def required_columns_report(spark: SparkSession, root: str) -> DataFrame:
     """For every column a report needs: whether the raw table stores it, and as what.
 
-    Reads only the stored schemas (file footers), so it is safe to run before
-    any write. Types use lower-case SQL spelling; null when the column is absent.
+    Reads only the stored schemas (file footers, all tables at once), so it is
+    safe to run before any write. Types use lower-case SQL spelling; null when
+    the column is absent.
     """
-    rows = []
-    for table in RAW_BY_NAME.values():
+    def stored_fields(table: RawTable) -> dict[str, T.StructField]:
         try:
-            stored = _stored_fields(read_stored(spark, root, table.name))
+            return _stored_fields(read_stored(spark, root, table.name))
         except FileNotFoundError:
-            stored = {}
+            return {}
+
+    tables = list(RAW_BY_NAME.values())
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        stored_by_table = list(pool.map(stored_fields, tables))
+    rows = []
+    for table, stored in zip(tables, stored_by_table):
         for column in table.required:
             field = stored.get(column.lower())
             rows.append((table.name, column, field is not None,
