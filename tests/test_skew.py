@@ -86,3 +86,51 @@ def test_reports_with_salted_keys_match_sql(spark):
     parts = R.parts_report(t["raw_part"], t["raw_partsupp"], t["raw_supplier"], t["raw_nation"],
                            scale=MONEY_SCALE, hot_suppliers=[7])
     compare(parts, folder, sql_text("martwright.operators", "parts_report"), ordered=True)
+
+
+RETRY_SCRIPT = r"""
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark import TaskContext
+from pyspark.sql import SparkSession, functions as F
+from martwright.operators.skew import HotKeys, salted_join
+from martwright.plans.jobs import Tables
+
+spark = (SparkSession.builder.master("local[4, 2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "8").config("spark.sql.autoBroadcastJoinThreshold", "-1")
+         .getOrCreate())
+spark.sparkContext.setLogLevel("OFF")
+
+
+@F.udf("long")
+def flaky(v):
+    # A made-up failure: the first attempt of the first map task dies part-way.
+    ctx = TaskContext.get()
+    if ctx.partitionId() == 0 and ctx.attemptNumber() == 0 and v is not None and v % 97 == 0:
+        raise RuntimeError("made-up failure of a first task attempt")
+    return v
+
+
+t = Tables(spark, sys.argv[2])
+orders = t["raw_orders"].select(flaky("O_ORDERKEY").alias("O_ORDERKEY"), "O_CUSTKEY")
+customers = t["raw_customer"].select("C_CUSTKEY", "C_NATIONKEY")
+salted = salted_join(orders, customers, "O_CUSTKEY", "C_CUSTKEY", "left", HotKeys((42,), 16))
+plain = t["raw_orders"].select("O_ORDERKEY", "O_CUSTKEY").join(
+    customers, F.col("O_CUSTKEY") == F.col("C_CUSTKEY"), "left")
+same = salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+print("SAME" if same and salted.count() == plain.count() else "DIFFERENT")
+"""
+
+
+def test_salted_join_survives_a_retried_task(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    script = tmp_path / "retry.py"
+    script.write_text(RETRY_SCRIPT)
+    repo = str(Path(__file__).resolve().parents[1])
+    out = subprocess.run([sys.executable, str(script), repo, data_dir("odd")], capture_output=True,
+                         text=True, timeout=600, env=dict(os.environ))
+    assert "SAME" in out.stdout, out.stdout[-2000:] + out.stderr[-2000:]
