@@ -39,6 +39,11 @@ def qualified(database: str, table: str) -> str:
     return f"{_q(database)}.{_q(table)}"
 
 
+def _text(value: str) -> str:
+    """A SQL string literal for a folder path."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Replace the folder's whole contents with the report as unpartitioned Parquet.
 
@@ -52,7 +57,7 @@ def write_report(report: DataFrame, path: str) -> None:
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it does not exist, optionally at a given location."""
-    where = "" if location is None else f" LOCATION '{location}'"
+    where = "" if location is None else f" LOCATION {_text(location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{where}")
 
 
@@ -101,7 +106,7 @@ def publish_report(spark: SparkSession, database: str, table: str, path: str,
         raise PublishRefused(f"{database}.{table}: " + "; ".join(problems))
     unpublish_report(spark, database, table)
     columns = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {qualified(database, table)} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {qualified(database, table)} ({columns}) USING parquet LOCATION {_text(path)}")
     return spark.table(qualified(database, table))
 
 

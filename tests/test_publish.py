@@ -131,3 +131,10 @@ def test_preview_rows_equal_a_full_sort(spark, scratch):
     # Made-up rows with a null key, which sorts first.
     few = spark.createDataFrame([(None, 1), (5, 2), (3, 3)], "k long, v int")
     assert [r["k"] for r in publish.preview_rows(few, ("k",), 2).collect()] == [None, 3]
+
+
+def test_publish_into_folders_with_quotes_in_their_names(spark, scratch, raw_root):
+    target = f"{scratch}/it's a folder"
+    table = jobs.orders_report(spark, raw_root, target, "quoted_db", preview=False)
+    assert table.count() == 4
+    assert spark.read.parquet(f"{target}/orders_report").count() == 4
