@@ -81,3 +81,15 @@ def in_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> It
 
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def most_counted(counts: DataFrame, column: str, rows: int) -> DataFrame:
+    """The rows whose count reaches a threshold, chosen so that there are at most ``rows`` of them."""
+    level = F.floor(8 * F.log2(column))
+    taken, least = 0, None
+    for found in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):  # 8 rows a doubling
+        taken += found["count"]
+        if taken > rows:
+            break
+        least = found["level"]
+    return counts.filter(level >= least if least is not None else F.lit(False))

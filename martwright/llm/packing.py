@@ -27,7 +27,7 @@ SEQUENCE = 4096
 #: Lengths are planned in steps of so many ids; half a step a piece is lost to padding on average.
 STEP = 8
 #: The plan is good enough once no pattern could save more than this share of all sequences.
-TOLERANCE = 0.001
+TOLERANCE = 0.003
 
 
 @dataclass
