@@ -103,9 +103,10 @@ def find(table: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
 def trie(length: np.ndarray, gram: np.ndarray, count: np.ndarray) -> list[dict]:
     """The scoring model, from the counts of n-grams of 1 to ORDER + 1 bytes: a level for each length of context.
 
-    Of a level's arrays, ``whole`` and ``escape`` price a text's longest known
-    context; ``rest`` and ``onward`` price the context one byte shorter, without
-    what the longer one has seen. All are log10.
+    Of a level's arrays, ``direct`` and ``escape`` hold for a text's longest known
+    context: a seen byte's probability and the escape's. ``rest`` and ``onward``
+    are the total and the escape of the context one byte shorter, without what
+    the longer one has seen. All are log10.
     """
     levels: list[dict] = []
     below = None
@@ -125,7 +126,7 @@ def trie(length: np.ndarray, gram: np.ndarray, count: np.ndarray) -> list[dict]:
             rest = np.log10(np.maximum(below["total"][suffix] - seen + kinds_left, 1))
             onward = np.where(kinds_left > 0, np.log10(np.maximum(kinds_left, 1)) - rest, 0)
         levels.append({"entries": entries, "counts": np.log10(counts), "contexts": found,
-                       "whole": np.log10(total + kinds), "escape": np.log10(kinds) - np.log10(total + kinds),
+                       "direct": np.log10(counts) - np.log10(total + kinds)[place], "escape": np.log10(kinds) - np.log10(total + kinds),
                        "rest": rest, "onward": onward})
         below = {"entries": entries, "counts": counts, "contexts": found, "total": total, "kinds": kinds}
     return levels
@@ -144,13 +145,15 @@ def log_probabilities(levels: list[dict], grams: np.ndarray) -> np.ndarray:
     for order in range(len(levels) - 1, -1, -1):
         level, above = levels[order], levels[min(order + 1, len(levels) - 1)]
         keys, came = grams[left] & _low(order + 1), longer[left]
-        context, entry = find(level["contexts"], keys >> np.uint64(8)), find(level["entries"], keys)
-        price = np.where(came < 0, level["whole"][context], above["rest"][came])
-        escape = np.where(came < 0, level["escape"][context], above["onward"][came])
+        entry = find(level["entries"], keys)
         hit = entry >= 0
-        out[left] += np.where(hit, level["counts"][entry] - price, np.where(context >= 0, escape, 0))
+        found, came_from = entry[hit], came[hit]
+        out[left[hit]] += np.where(came_from < 0, level["direct"][found], level["counts"][found] - above["rest"][came_from])
+        left, came = left[~hit], came[~hit]
+        context = find(level["contexts"], keys[~hit] >> np.uint64(8))
+        escape = np.where(came < 0, level["escape"][context], above["onward"][came])
+        out[left] += np.where(context >= 0, escape, 0)
         longer[left] = context
-        left = left[~hit]
     out[left] -= np.log10(max(1, 256 - (len(levels[0]["counts"]) if levels else 0)))
     return out
 
