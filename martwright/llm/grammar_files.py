@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.common import in_batches, read_file, rows_of, stored, utf8, write_file
-from martwright.llm.tokens import WordEncoder, default_tokenizer
+from martwright.llm.tokens import WordEncoder
 from martwright.plans.workspace import run_folder
 
 MARK = b"RPG1"
@@ -176,11 +176,11 @@ def write(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: in
     documents give no files.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(WordEncoder.definition(tokenizer or default_tokenizer()))
+    definition = WordEncoder.share(spark, tokenizer)
     closing = struct.pack("<I", end_id)
 
     def shards(batches):
-        encoder, held, size = WordEncoder(definition.value), [], 0
+        encoder, held, size = WordEncoder.of(definition), [], 0
 
         def flush():
             shard = compress(held)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.common import in_batches, rows_of, stored, utf8
-from martwright.llm.tokens import WordEncoder, default_tokenizer
+from martwright.llm.tokens import WordEncoder
 
 SEQUENCE = 4096
 #: Lengths are planned in steps of so many ids; half a step a piece is lost to padding on average.
@@ -111,13 +111,12 @@ def _first_fit(left: np.ndarray, capacity: int) -> list[Pattern]:
 
 def encode(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
     """Each document's ids (null text: none) with ``end_id``: (doc_id, ids, n_ids)."""
-    definition = docs.sparkSession.sparkContext.broadcast(
-        WordEncoder.definition(tokenizer or default_tokenizer()))
+    definition = WordEncoder.share(docs.sparkSession, tokenizer)
     closing = struct.pack("<I", end_id)
     schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())])
 
     def encoded(batches):
-        encoder = WordEncoder(definition.value)
+        encoder = WordEncoder.of(definition)
         for doc, text in rows_of(batches):
             yield doc, encoder.encode(text) + closing
 

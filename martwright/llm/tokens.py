@@ -2,19 +2,23 @@
 
 The tokenizer splits texts at white space before it merges anything, so the
 ids of a text are the ids of its words in order. Most words of a corpus are
-repeats; each task encodes a word once and looks it up afterwards.
+repeats; a worker encodes a word once and looks it up afterwards, also in later
+tasks.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Words a task remembers before it starts anew, which bounds its memory to about 100 MB.
-CACHED_WORDS = 400_000
+#: Words a worker remembers, which bounds its memory to about 150 MB.
+CACHED_WORDS = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -31,9 +35,17 @@ class WordEncoder:
         self._ids: dict[bytes, bytes] = {}
 
     @staticmethod
-    def definition(path: str) -> str:
-        """A tokenizer file's content, to be sent to the tasks."""
-        return Path(path).read_text(encoding="utf-8")
+    def share(spark: SparkSession, path: str | None = None) -> Broadcast:
+        """A tokenizer file's content, to be sent to the workers."""
+        return spark.sparkContext.broadcast({"definition": Path(path or default_tokenizer()).read_text(encoding="utf-8")})
+
+    @classmethod
+    def of(cls, shared: Broadcast) -> WordEncoder:
+        """The worker's encoder, which it keeps beside the definition from task to task."""
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = cls(held["definition"])
+        return held["encoder"]
 
     def encode(self, text: bytes) -> bytes:
         found, parts = self._ids, text.split()
@@ -41,8 +53,8 @@ class WordEncoder:
             return b"".join(map(found.__getitem__, parts))
         except KeyError:
             pass
-        if len(found) > CACHED_WORDS:
-            found.clear()
+        if len(found) > CACHED_WORDS:  # the words met first are the most frequent ones
+            self._ids = found = dict(islice(found.items(), CACHED_WORDS // 2))
         new = [w for w in dict.fromkeys(parts) if w not in found]
         encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
