@@ -35,7 +35,7 @@ PERCENT = 80
 #: N-grams known to be frequent are ranked after all others. Which ones are known changes the amount of
 #: work, never the result, so the list sent to the tasks holds the most frequent ones up to this number.
 LISTED = 1 << 20
-SEEN_IN_BATCH, SEEN = 3, 12
+SEEN_IN_BATCH, SEEN = 2, 8
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FLAGS = 1 << 24
@@ -104,8 +104,12 @@ def profiles(docs: DataFrame) -> DataFrame:
         lambda b: in_batches(profiled(b), schema, 1024), "doc_id long, n int, set_key binary, rare array<long>")
 
 
-def _sizes_fit(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _may_link(at_a: Column, at_b: Column) -> Column:
+    """Whether sets of n_a and n_b members can be linked if the first they share is at these places of their order.
+
+    Linked sets pass where they first meet, so those that fail in one column may be dropped there.
+    """
+    return _enough(F.least(F.col("n_a") - at_a, F.col("n_b") - at_b))
 
 
 def _enough(shared: Column) -> Column:
@@ -146,21 +150,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     table = stored(profiles(docs), "profiles")
     full = table.filter("n > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
-    columns = full.select("doc_id", "n", F.explode("rare").alias("shingle"))
+    columns = full.select("doc_id", "n", F.posexplode("rare").alias("at", "shingle"))
     shared = columns.groupBy("shingle").agg(
-        F.count("*").alias("held"), F.min(F.struct("doc_id", "n")).alias("leader")).filter("held > 1")
+        F.count("*").alias("held"), F.min(F.struct("doc_id", "n", "at")).alias("leader")).filter("held > 1")
     # Copies have the columns of the document they stand behind, so a column's smallest document is never one.
     cells = stored(columns.join(shared.select("shingle", "leader"), "shingle")
                    .join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "columns")
     singles = classes.select("first").distinct().join(table, F.col("first") == F.col("doc_id")).select(
         "doc_id", "n", "rare").dropDuplicates(["doc_id"])
 
-    led = cells.filter((F.col("doc_id") != F.col("leader.doc_id")) & _sizes_fit("n", "leader.n")).select(
-        F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    led = cells.select("at", F.col("leader.at").alias("leader_at"), F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n_a"),
+                       F.col("doc_id").alias("b"), F.col("n").alias("n_b")).filter(
+        (F.col("a") != F.col("b")) & _may_link(F.col("leader_at"), F.col("at"))).select("a", "b").distinct()
     links = stored(_linked(led, singles, docs), "linked")
 
     grouped = cells.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
-        "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
+        "shingle", "at", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
         F.col("leader.doc_id").alias("leader")).filter("doc_id != leader")
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("shingle")
@@ -169,9 +174,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = groups.withColumnRenamed("component", "one").join(
         groups.withColumnRenamed("component", "other"), "shingle").filter("one < other")
     of = lambda group, k: grouped.select("shingle", F.col("component").alias(group), F.col("doc_id").alias(k),
-                                         F.col("n").alias(f"n_{k}"))
+                                         F.col("n").alias(f"n_{k}"), F.col("at").alias(f"at_{k}"))
     rest = across.join(of("one", "a"), ["shingle", "one"]).join(of("other", "b"), ["shingle", "other"]).filter(
-        _sizes_fit("n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        _may_link(F.col("at_a"), F.col("at_b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = links.union(_linked(rest, singles, docs))
 
     reached = components(links.union(

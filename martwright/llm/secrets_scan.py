@@ -38,24 +38,25 @@ def _share(text: str, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)) / F.length(text)
 
 
-#: What the forest sees of a candidate.
-FEATURES = {
-    "size": F.length("candidate").cast("double"),
-    "digits": _share("candidate", "[0-9]"),
-    "capitals": _share("candidate", "[A-Z]"),
-    "hex": F.col("candidate").rlike("(?i)^[0-9a-f]+$").cast("double"),
-    "digit_to_letter": _share("candidate", "[0-9](?=[A-Za-z])"),
-    "letter_to_digit": _share("candidate", "[A-Za-z](?=[0-9])"),
-    "case_changes": _share("candidate", "[a-z](?=[A-Z])"),
-    "vowel_follows": _share("candidate", "(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
-    "kinds": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
-    "dictionary": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(COMMON_WORDS), "")) / F.length("candidate"),
-    "slashes": _share("candidate", "/"),
-    "test_place": F.coalesce(F.col("path").rlike(TEST_PLACE), F.lit(False)).cast("double"),
-    "named": F.col("before").rlike(CREDENTIAL).cast("double"),
-    "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
-    "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double"),
-}
+def features() -> dict[str, Column]:
+    """What the forest sees of a candidate, by name."""
+    return {
+        "size": F.length("candidate").cast("double"),
+        "digits": _share("candidate", "[0-9]"),
+        "capitals": _share("candidate", "[A-Z]"),
+        "hex": F.col("candidate").rlike("(?i)^[0-9a-f]+$").cast("double"),
+        "digit_to_letter": _share("candidate", "[0-9](?=[A-Za-z])"),
+        "letter_to_digit": _share("candidate", "[A-Za-z](?=[0-9])"),
+        "case_changes": _share("candidate", "[a-z](?=[A-Z])"),
+        "vowel_follows": _share("candidate", "(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
+        "kinds": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(COMMON_WORDS), "")) / F.length("candidate"),
+        "slashes": _share("candidate", "/"),
+        "test_place": F.coalesce(F.col("path").rlike(TEST_PLACE), F.lit(False)).cast("double"),
+        "named": F.col("before").rlike(CREDENTIAL).cast("double"),
+        "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
+        "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double"),
+    }
 
 
 def _key() -> Column:
@@ -97,17 +98,18 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
     """
     found = stored(candidates(docs, path).distinct(), "candidates")
     labelled = rule_labels(found) if labelled is None else labelled
-    labelled = labelled.select(*(c.cast("double").alias(n) for n, c in FEATURES.items()), F.col("secret").cast("double"))
+    seen = features()
+    labelled = labelled.select(*(c.cast("double").alias(n) for n, c in seen.items()), F.col("secret").cast("double"))
     sizes = {r["secret"]: r["count"] for r in labelled.groupBy("secret").count().collect()}
     if len(sizes) < 2:
         return found.withColumn("score", F.lit(next(iter(sizes), 1.0))).filter("score > 0").select(
             "key", "doc_id", "number", "candidate", "score")
-    some = [labelled.filter(F.col("secret") == kind).orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(LABELLED // 2)
+    some = [labelled.filter(F.col("secret") == kind).orderBy(F.xxhash64(*seen), *seen).limit(LABELLED // 2)
             for kind in (0.0, 1.0)]
-    vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
+    vector = VectorAssembler(inputCols=list(seen), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(
         vector.transform(stored(some[0].union(some[1]).coalesce(1), "labelled")))
-    judged = forest.transform(vector.transform(found.withColumns(FEATURES)))
+    judged = forest.transform(vector.transform(found.withColumns(seen)))
     return judged.withColumn("score", vector_to_array("probability")[1]).filter(F.col("score") >= LEAST_SCORE).select(
         "key", "doc_id", "number", "candidate", "score")
 
