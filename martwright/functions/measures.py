@@ -4,9 +4,11 @@ Money and rates arrive as doubles. A plain double sum depends on the order in
 which rows are added, so the same report can differ in its last digits from
 one run (or partitioning) to the next. With ``scale=k`` a value is first
 rounded to an integer count of 10^-k units and the units are summed exactly;
-the total is converted back to a double once. Sums and means are then the
-correctly rounded results of exact arithmetic, independent of partitioning.
-Use it only when the data carries at most ``k`` decimals.
+the total is converted back to a double once. Sums and means of values with at
+most ``k`` decimals are then the correctly rounded results of exact arithmetic,
+independent of partitioning. What rounding takes from other values (further
+decimals, values beyond 64 bits, NaN) is summed as doubles and added, so it is
+never lost; it is exactly 0 where there is none.
 
 Exact sums stay in 64-bit integer arithmetic per row, which Spark compiles
 to tight loops, yet cannot overflow: each unit count is split into three
@@ -42,6 +44,8 @@ DISTINCT_MODES = (False, True, "approx")
 # Width of each part of an exact sum, and the parts' names, most significant first.
 PART_BITS = 21
 PARTS = ("hi", "mid", "lo")
+# The name of the sum of what the units leave out.
+REST = "rest"
 _PART_MASK = (1 << PART_BITS) - 1
 # A part sum fits 20 digits; the weights 2^42 and 2^21 fit 13 digits.
 _PART_SUM = T.DecimalType(20, 0)
@@ -53,8 +57,14 @@ def _col(c: Column | str) -> Column:
 
 
 def units(c: Column | str, scale: int) -> Column:
-    """A decimal value as a whole number of 10^-scale units."""
-    return F.rint(_col(c) * F.lit(10.0**scale)).cast(T.LongType())
+    """A value as the nearest whole number of 10^-scale units; 0 for one that has none in 64 bits."""
+    whole = F.rint(_col(c) * F.lit(10.0**scale)).try_cast(T.LongType())
+    return F.when(_col(c).isNotNull(), F.coalesce(whole, F.lit(0)))
+
+
+def rest(c: Column | str, scale: int) -> Column:
+    """What :func:`units` leaves out of a value."""
+    return _col(c) - units(c, scale) / F.lit(10**scale)
 
 
 def _split(u: Column) -> list[Column]:
@@ -89,26 +99,27 @@ def money_total_parts(c: Column | str, scale: int | None, name: str) -> list[Col
     """
     if scale is None:
         return [F.sum(_col(c)).alias(name)]
-    return [F.sum(p).alias(f"{name}_{part}") for p, part in zip(_split(units(c, scale)), PARTS)]
+    sums = [F.sum(p).alias(f"{name}_{part}") for p, part in zip(_split(units(c, scale)), PARTS)]
+    return [*sums, F.sum(rest(c, scale)).alias(f"{name}_{REST}")]
 
 
 def merge_total_parts(name: str, scale: int | None) -> list[Column]:
     """Aggregates that merge partial sums from :func:`money_total_parts` further."""
     if scale is None:
         return [F.sum(name).alias(name)]
-    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in PARTS]
+    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in (*PARTS, REST)]
 
 
 def part_columns(name: str, scale: int | None) -> list[str]:
     """The column names :func:`money_total_parts` produces."""
-    return [name] if scale is None else [f"{name}_{part}" for part in PARTS]
+    return [name] if scale is None else [f"{name}_{part}" for part in (*PARTS, REST)]
 
 
 def money_from_parts(name: str, scale: int | None) -> Column:
     """A sum as a double, from aggregated partial columns; null when there was no value."""
     if scale is None:
         return F.col(name).cast(T.DoubleType())
-    return _to_money(_join_parts(*[F.col(f"{name}_{part}") for part in PARTS]), scale)
+    return _to_money(_join_parts(*[F.col(f"{name}_{part}") for part in PARTS]), scale) + F.col(f"{name}_{REST}")
 
 
 def mean_from_money_parts(name: str, n: Column | str, scale: int | None) -> Column:
@@ -117,7 +128,7 @@ def mean_from_money_parts(name: str, n: Column | str, scale: int | None) -> Colu
     if scale is None:
         return F.when(n > 0, F.col(name) / n)
     total = _join_parts(*[F.col(f"{name}_{part}") for part in PARTS])
-    return F.when(n > 0, total.cast(T.DoubleType()) / (n * F.lit(10**scale)))
+    return F.when(n > 0, total.cast(T.DoubleType()) / (n * F.lit(10**scale)) + F.col(f"{name}_{REST}") / n)
 
 
 def mean_from_parts(total: Column | str, n: Column | str, scale: int | None) -> Column:
@@ -131,7 +142,7 @@ def money_sum(c: Column | str, scale: int | None = None) -> Column:
     """Sum of a money column, skipping nulls; null when there is no value."""
     if scale is None:
         return F.sum(_col(c))
-    return _to_money(exact_total(c, scale), scale)
+    return _to_money(exact_total(c, scale), scale) + F.sum(rest(c, scale))
 
 
 def money_mean(c: Column | str, scale: int | None = None) -> Column:
@@ -139,7 +150,7 @@ def money_mean(c: Column | str, scale: int | None = None) -> Column:
     if scale is None:
         return F.avg(_col(c))
     n = F.count(_col(c))
-    return F.when(n > 0, exact_total(c, scale).cast(T.DoubleType()) / (n * F.lit(10**scale)))
+    return F.when(n > 0, exact_total(c, scale).cast(T.DoubleType()) / (n * F.lit(10**scale)) + F.sum(rest(c, scale)) / n)
 
 
 def median(c: Column | str) -> Column:

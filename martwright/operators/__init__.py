@@ -1 +1 @@
-"""DataFrame operators: joins, salted joins, reports, quality profiles and breakdowns."""
+"""DataFrame operators: joins, reports, quality profiles and breakdowns."""

@@ -11,19 +11,16 @@ under ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution checks
 again with the measured size of each shuffled side. So nation and region,
 which never grow, are broadcast, while customers, parts, offers and
 suppliers, which grow with the data, fall back to shuffle joins once they
-are large. Keys that hold a large share of the fact rows (one buyer, one
-supplier) are salted when the caller names them, and otherwise left to
-adaptive execution's skew splitting. Each side is narrowed to the key and the columns a report needs
+are large. Both sides of such a join are shuffled for it alone, so adaptive
+execution splits a key that holds a large share of the fact rows (one buyer,
+one supplier). Each side is narrowed to the key and the columns a report needs
 before the join, so whatever is broadcast or shuffled is as small as it can be.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from martwright.operators.skew import HotKeys, salted_join
 
 
 def nation_names(nation: DataFrame) -> DataFrame:
@@ -48,20 +45,17 @@ def attach_region(df: DataFrame, region: DataFrame, how: str) -> DataFrame:
     return df.join(r, df["N_REGIONKEY"] == r["R_REGIONKEY"], how).drop("R_REGIONKEY")
 
 
-def orders_enriched(orders: DataFrame, customer: DataFrame, nation: DataFrame,
-                    hot_buyers: Sequence[int] | HotKeys = ()) -> DataFrame:
+def orders_enriched(orders: DataFrame, customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Orders with the buyer and the buyer's nation; orders without a match kept.
 
     The customer table grows with the data, so at scale it is joined by
-    shuffle. Orders of the buyers in ``hot_buyers`` (see
-    :func:`martwright.operators.skew.hot_keys`) are spread over many tasks
-    by salting, with those few buyers' customer rows copied to each; without
-    a list, adaptive execution can still split an oversized partition.
+    shuffle on both sides, where adaptive execution splits the orders of a
+    buyer that has very many.
     """
     o = orders.select("O_ORDERKEY", "O_CUSTKEY", "O_ORDERSTATUS", "O_TOTALPRICE", "O_ORDERDATE",
                       "O_ORDERPRIORITY")
     c = customer.select("C_CUSTKEY", "C_NATIONKEY", "C_ACCTBAL", "C_MKTSEGMENT")
-    joined = salted_join(o, c, "O_CUSTKEY", "C_CUSTKEY", "left", hot_buyers)
+    joined = o.join(c, o["O_CUSTKEY"] == c["C_CUSTKEY"], "left")
     return attach_nation(joined, "C_NATIONKEY", nation, "left")
 
 
@@ -81,21 +75,20 @@ def suppliers_enriched(supplier: DataFrame, nation: DataFrame, region: DataFrame
 
 
 def offers_enriched(part: DataFrame, partsupp: DataFrame, supplier: DataFrame,
-                    nation: DataFrame, hot_suppliers: Sequence[int] | HotKeys = ()) -> DataFrame:
+                    nation: DataFrame) -> DataFrame:
     """One row per offer with its part, its supplier and the supplier's nation.
 
     Inner joins throughout: offers naming an unknown part or supplier, and
     suppliers without a nation, drop out. The narrow offers (part key,
-    supplier key, cost) meet the suppliers first, with the offers of the
-    suppliers in ``hot_suppliers`` spread over many tasks by salting; only
-    then are the part attributes attached, so the wide part columns are
+    supplier key, cost) meet the suppliers first, where adaptive execution
+    splits a supplier's very many offers; only then are the part attributes attached, so the wide part columns are
     shuffled once with the part table instead of once per offer.
     """
     p = part.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE")
     ps = partsupp.select("PS_PARTKEY", "PS_SUPPKEY", "PS_SUPPLYCOST")
     s = attach_nation(supplier.select("S_SUPPKEY", "S_NATIONKEY"), "S_NATIONKEY", nation, "inner")
     s = s.select("S_SUPPKEY", "S_NATIONKEY", "N_NAME")
-    offers = salted_join(ps, s, "PS_SUPPKEY", "S_SUPPKEY", "inner", hot_suppliers)
+    offers = ps.join(s, ps["PS_SUPPKEY"] == s["S_SUPPKEY"], "inner")
     offers = offers.join(p, offers["PS_PARTKEY"] == p["P_PARTKEY"], "inner")
     return offers.select("P_PARTKEY", "P_TYPE", "P_SIZE", "P_CONTAINER", "P_RETAILPRICE",
                          "PS_SUPPKEY", "PS_SUPPLYCOST", "S_NATIONKEY", "N_NAME")

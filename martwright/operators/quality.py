@@ -113,12 +113,14 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
 def key_profile(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Nulls, distinct and repeated keys, and exact repeated rows, of one table.
 
-    Exact repeats need every column compared, so the first step groups whole
-    rows (nulls equal to nulls), keeping a copy count; map-side combining
-    removes repeats within a partition before the shuffle. Those distinct
-    rows are then counted per key, again combined map-side, and summed.
+    Rows are compared by two 64-bit hashes of all their columns and of which of
+    them are null, so a few bytes per row are shuffled, however wide the table.
+    Copies are combined before the shuffle, then counted per key and summed.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    nulls = [F.col(c).isNull() for c in df.columns]
+    hashes = [F.xxhash64(F.lit(1), *nulls, *df.columns).alias("_one"),
+              F.xxhash64(F.lit(2), *reversed(df.columns), *nulls).alias("_two")]
+    copies = df.select(key, *hashes).groupBy(key, "_one", "_two").agg(F.count(F.lit(1)).alias("_copies"))
     per_key = copies.groupBy(key).agg(
         F.sum("_copies").alias("_rows"),
         F.sum(F.col("_copies") - 1).alias("_repeats"),

@@ -17,9 +17,6 @@ Options shared by the reports:
 ``distinct``
     ``False`` counts every row with a key, ``True`` counts distinct keys,
     ``"approx"`` estimates distinct keys with a fixed-size sketch.
-``hot_buyers`` / ``hot_suppliers``
-    Keys holding a large share of orders or offers, salted in the big join
-    (see :mod:`martwright.operators.skew`).
 ``order``
     Sort the result by the report's keys (nulls first). ``False`` skips the
     global sort for callers that only store the rows.
@@ -34,7 +31,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import category_counts, center, key_count, money_mean, money_sum
-from martwright.operators.skew import HotKeys
 from martwright.operators.enrich import (
     customers_enriched,
     offers_enriched,
@@ -97,31 +93,12 @@ def lineitems_report(lineitem: DataFrame, *, center_how: str = "mean", scale: in
     return _ordered(report, order, LINEITEMS_ORDER)
 
 
-# Most key values read back while looking for the first keys of a preview.
-FIRST_KEYS_MAX_VALUES = 1_000_000
-
-
 def first_keys_bound(df: DataFrame, key: str, n: int = PREVIEW_ROWS):
-    """The ``n``-th smallest distinct non-null key, or the largest key if there are fewer.
-
-    The smallest key values are read from the key column alone (each task
-    keeps only its own smallest ones, so nothing is shuffled) and widened
-    geometrically while repeated values hide distinct keys. Past
-    ``FIRST_KEYS_MAX_VALUES`` values (one key repeated that often), the
-    distinct keys are computed exactly by aggregation instead. Returns None
-    when there is no key.
+    """The ``n``-th smallest distinct non-null key, or the largest key if there are fewer; None without keys.
+
+    Only the key column is read, and repeats are removed before the shuffle.
     """
-    present = df.select(key).where(F.col(key).isNotNull())
-    m = 8 * n
-    while m <= FIRST_KEYS_MAX_VALUES:
-        values = [r[0] for r in present.orderBy(key).limit(m).collect()]
-        distinct = sorted(set(values))
-        if len(distinct) >= n:
-            return distinct[n - 1]
-        if len(values) < m:
-            return distinct[-1] if distinct else None
-        m *= 8
-    first = present.distinct().orderBy(key).limit(n).collect()
+    first = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n).collect()
     return first[-1][0] if first else None
 
 
@@ -158,8 +135,7 @@ def _price_stats(price: str, prefix: str, how: str, scale: int | None) -> list[C
 
 
 def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
-                  scale: int | None = None, order: bool = True,
-                  hot_buyers: Sequence[int] | HotKeys = ()) -> DataFrame:
+                  scale: int | None = None, order: bool = True) -> DataFrame:
     """Per order month, buyer nation and priority: order count, price statistics, statuses.
 
     Orders keep their row when the buyer or the buyer's nation is unknown
@@ -167,7 +143,7 @@ def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
     group under a null month. Rows are grouped on the month's first day and
     labelled after aggregation, so text is formatted once per group.
     """
-    enriched = orders_enriched(orders, customer, nation, hot_buyers)
+    enriched = orders_enriched(orders, customer, nation)
     report = (
         enriched.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY")
         .agg(
@@ -223,13 +199,13 @@ def suppliers_report(supplier: DataFrame, nation: DataFrame, region: DataFrame,
 
 def parts_report(part: DataFrame, partsupp: DataFrame, supplier: DataFrame, nation: DataFrame, *,
                  center_how: str = "mean", scale: int | None = None,
-                 order: bool = True, hot_suppliers: Sequence[int] | HotKeys = ()) -> DataFrame:
+                 order: bool = True) -> DataFrame:
     """Per supplier nation, part type and container: offers, size, price and cost statistics.
 
     Every measure runs over offers (part, offer, supplier, nation matched by
     inner joins), so a part counts once per offer.
     """
-    offers = offers_enriched(part, partsupp, supplier, nation, hot_suppliers)
+    offers = offers_enriched(part, partsupp, supplier, nation)
     report = offers.groupBy("N_NAME", "P_TYPE", "P_CONTAINER").agg(
         F.count("P_PARTKEY").alias("parts_count"),
         money_mean("P_RETAILPRICE", scale).alias("avg_retailprice"),

@@ -5,8 +5,8 @@ Every job returns a DataFrame. Jobs that store or publish reports write under
 given, a fresh folder under the session's shared checkpoint folder and a
 fresh database are used, so repeated runs never collide.
 
-Raw money and rates carry at most two decimals, so the jobs accumulate them
-exactly in cents (``MONEY_SCALE``); see :mod:`martwright.functions.measures`.
+The jobs sum money and rates exactly in cents (``MONEY_SCALE``), and what
+further decimals a value has beside them; see :mod:`martwright.functions.measures`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators import activity, enrich, quality, skew
+from martwright.operators import activity, enrich, quality
 from martwright.operators import reports as R
 from martwright.plans import publish
 from martwright.plans.workspace import run_database, run_folder
@@ -29,16 +29,19 @@ MONEY_SCALE = 2
 
 
 class Tables:
-    """Lazily scanned raw tables under one root; each table is scanned once per job."""
+    """Lazily scanned raw tables under one root; each table is scanned once per job.
 
-    def __init__(self, spark: SparkSession, root: str, parse_dates: bool = True):
-        self.spark, self.root, self.parse_dates = spark, root, parse_dates
+    Unless ``strict``, optional columns of an unreadable type are left out, and
+    only jobs that use them fail.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, parse_dates: bool = True, strict: bool = False):
+        self.spark, self.root, self.options = spark, root, {"parse_dates": parse_dates, "strict": strict}
         self._cache: dict[str, DataFrame] = {}
-        self._hot: dict[tuple[str, str], skew.HotKeys] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = S.scan(self.spark, self.root, name, parse_dates=self.parse_dates)
+            self._cache[name] = S.scan(self.spark, self.root, name, **self.options)
         return self._cache[name]
 
     def load(self, *names: str) -> Tables:
@@ -46,16 +49,10 @@ class Tables:
         missing = [n for n in names if n not in self._cache]
         with ThreadPoolExecutor(max_workers=max(1, min(8, len(missing)))) as pool:
             scans = list(pool.map(
-                lambda n: S.scan(self.spark, self.root, n, parse_dates=self.parse_dates), missing))
+                lambda n: S.scan(self.spark, self.root, n, **self.options), missing))
         self._cache.update(zip(missing, scans))
         return self
 
-    def hot(self, name: str, key: str) -> skew.HotKeys:
-        """Keys of ``name.key`` that hold a large share of its rows, found from a sample."""
-        if (name, key) not in self._hot:
-            self._hot[(name, key)] = skew.hot_keys(self[name], key)
-        return self._hot[(name, key)]
-
 
 # Report builders over the raw tables -------------------------------------------------
 
@@ -64,8 +61,7 @@ def build_lineitems(t: Tables, **opts) -> DataFrame:
 
 
 def build_orders(t: Tables, **opts) -> DataFrame:
-    return R.orders_report(t["raw_orders"], t["raw_customer"], t["raw_nation"], scale=MONEY_SCALE,
-                           hot_buyers=t.hot("raw_orders", "O_CUSTKEY"), **opts)
+    return R.orders_report(t["raw_orders"], t["raw_customer"], t["raw_nation"], scale=MONEY_SCALE, **opts)
 
 
 def build_customers(t: Tables, **opts) -> DataFrame:
@@ -80,7 +76,7 @@ def build_suppliers(t: Tables, **opts) -> DataFrame:
 
 def build_parts(t: Tables, **opts) -> DataFrame:
     return R.parts_report(t["raw_part"], t["raw_partsupp"], t["raw_supplier"], t["raw_nation"],
-                          scale=MONEY_SCALE, hot_suppliers=t.hot("raw_partsupp", "PS_SUPPKEY"), **opts)
+                          scale=MONEY_SCALE, **opts)
 
 
 def report_specs(t: Tables, suppliers_order: tuple[str, ...] = R.SUPPLIERS_ORDER
@@ -161,13 +157,36 @@ def suppliers_report_nation_first(spark: SparkSession, root: str, target_root: s
                       suppliers_order=R.SUPPLIERS_NATION_FIRST)
 
 
-# Publishing the stored reports --------------------------------------------------------
+# Publishing reports that are already stored: no report file is written, changed or deleted.
+
+def publish_lineitems(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Expose a stored line report as table ``lineitems``; returns the table."""
+    return publish.publish_named(spark, database, "lineitems", folder)
+
+
+def publish_orders(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Expose a stored monthly order report as table ``orders``; returns the table."""
+    return publish.publish_named(spark, database, "orders", folder)
+
+
+def publish_customers(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Expose a stored customer report as table ``customers``; returns the table."""
+    return publish.publish_named(spark, database, "customers", folder)
+
+
+def publish_suppliers(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Expose a stored supplier report as table ``suppliers``; returns the table."""
+    return publish.publish_named(spark, database, "suppliers", folder)
+
+
+def publish_parts(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Expose a stored parts report as table ``parts``; returns the table."""
+    return publish.publish_named(spark, database, "parts", folder)
+
 
-publish_lineitems = lineitems_report
-publish_orders = orders_report
-publish_customers = customers_report
-publish_suppliers = suppliers_report
-publish_parts = parts_report
+def publish_reports(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Expose all five reports stored under ``folder``; returns each table's row count."""
+    return publish.publish_stored(spark, folder, database)
 
 
 def write_orders_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -332,8 +351,7 @@ def input_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_enriched(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return enrich.orders_enriched(t["raw_orders"], t["raw_customer"], t["raw_nation"],
-                                  t.hot("raw_orders", "O_CUSTKEY"))
+    return enrich.orders_enriched(t["raw_orders"], t["raw_customer"], t["raw_nation"])
 
 
 def customers_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +367,7 @@ def suppliers_enriched(spark: SparkSession, root: str) -> DataFrame:
 def offers_enriched(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return enrich.offers_enriched(t["raw_part"], t["raw_partsupp"], t["raw_supplier"],
-                                  t["raw_nation"], t.hot("raw_partsupp", "PS_SUPPKEY"))
+                                  t["raw_nation"])
 
 
 # Data quality ---------------------------------------------------------------------------
@@ -367,7 +385,7 @@ def lineitem_rejects(spark: SparkSession, root: str, quarantine: str | None = No
 
 
 def _all_tables(spark: SparkSession, root: str, *names: str) -> Tables:
-    return Tables(spark, root, parse_dates=False).load(*(names or [t.name for t in RAW_TABLES]))
+    return Tables(spark, root, parse_dates=False, strict=True).load(*(names or [t.name for t in RAW_TABLES]))
 
 
 def bad_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -411,8 +429,7 @@ def delivery_by_supplier_nation(spark: SparkSession, root: str) -> DataFrame:
 def orders_by_region_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return activity.orders_by_region_month(t["raw_orders"], t["raw_customer"], t["raw_nation"],
-                                           t["raw_region"], scale=MONEY_SCALE,
-                                           hot_buyers=t.hot("raw_orders", "O_CUSTKEY"))
+                                           t["raw_region"], scale=MONEY_SCALE)
 
 
 def orders_per_customer(spark: SparkSession, root: str) -> DataFrame:

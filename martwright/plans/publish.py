@@ -204,6 +204,10 @@ def refresh_reports(spark: SparkSession, specs: Mapping[str, ReportSpec], target
                 failures[table] = err
     if failures:
         raise RefreshFailed(f"reports failed: {sorted(failures)}") from next(iter(failures.values()))
+    return _row_counts(published)
+
+
+def _row_counts(published: Mapping[str, DataFrame]) -> DataFrame:
     counts = [t.groupBy().count().select(F.lit(name).alias("table_name"),
                                          F.col("count").alias("row_count"))
               for name, t in published.items()]
@@ -211,3 +215,22 @@ def refresh_reports(spark: SparkSession, specs: Mapping[str, ReportSpec], target
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def publish_stored(spark: SparkSession, root: str, database: str) -> DataFrame:
+    """Publish the five reports stored under ``root``, without writing any of their files.
+
+    Every table is attempted; raises :class:`RefreshFailed` at the end when one
+    was refused or its folder is missing. Returns one row per published table.
+    """
+    published: dict[str, DataFrame] = {}
+    failures: dict[str, BaseException] = {}
+    for table, folder in REPORT_FOLDERS.items():
+        try:
+            published[table] = publish_named(spark, database, table, f"{root.rstrip('/')}/{folder}")
+        except Exception as err:
+            log.exception("report %s was not published", table)
+            failures[table] = err
+    if failures:
+        raise RefreshFailed(f"reports not published: {sorted(failures)}") from next(iter(failures.values()))
+    return _row_counts(published)

@@ -98,12 +98,13 @@ def check_required(df: DataFrame, table: RawTable, required: tuple[str, ...] | N
         raise SchemaMismatch(f"{table.name}: " + "; ".join(problems))
 
 
-def typed(df: DataFrame, table: RawTable, *, parse_dates: bool = True) -> DataFrame:
+def typed(df: DataFrame, table: RawTable, *, parse_dates: bool = True, strict: bool = True) -> DataFrame:
     """Project a stored table onto its declared schema.
 
     Required columns must be present and readable. Optional columns that are
     absent come out as typed nulls; optional columns stored with an unreadable
-    type are an error too, since silently nulling data would hide it. Date
+    type are an error too, since silently nulling data would hide it; unless
+    ``strict``, they are left out instead, so only a job that uses one fails. Date
     columns become dates (invalid texts give null) unless ``parse_dates`` is
     false, in which case they stay as stored text.
     """
@@ -118,6 +119,8 @@ def typed(df: DataFrame, table: RawTable, *, parse_dates: bool = True) -> DataFr
             out.append(F.lit(None).cast(target).alias(name))
             continue
         if not readable(field.dataType, declared, date_text=is_date):
+            if not strict:
+                continue
             raise SchemaMismatch(f"{table.name}: {name} is stored as {field.dataType.simpleString()}")
         src = F.col(f"`{field.name}`")
         if is_date and parse_dates:
@@ -131,7 +134,7 @@ def typed(df: DataFrame, table: RawTable, *, parse_dates: bool = True) -> DataFr
     return df.select(*out)
 
 
-def scan(spark: SparkSession, root: str, name: str, *, parse_dates: bool = True) -> DataFrame:
+def scan(spark: SparkSession, root: str, name: str, *, parse_dates: bool = True, strict: bool = True) -> DataFrame:
     """Typed scan of raw table ``name`` (for example ``raw_orders``) under ``root``.
 
     Fails before any data is read when a required column is missing or
@@ -139,7 +142,7 @@ def scan(spark: SparkSession, root: str, name: str, *, parse_dates: bool = True)
     ``s3a://``, ``abfss://``...); access settings come from the session.
     """
     table = RAW_BY_NAME[name]
-    return typed(read_stored(spark, root, name), table, parse_dates=parse_dates)
+    return typed(read_stored(spark, root, name), table, parse_dates=parse_dates, strict=strict)
 
 
 def scan_lineitem(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keep reports current while raw files keep arriving.
 
-Each stream reads new Parquet files of a raw table with its declared schema
-and, per micro-batch, reduces the new rows to partial aggregates at the
+Each stream watches for new Parquet files of a raw table. Per micro-batch, the
+files are read through the same checked scan as the batch jobs, so a file that
+lacks a required column stops the stream, and their rows are reduced to partial aggregates at the
 report's grain (one row per order, or per month, nation and priority). The
 partials of batch ``N`` are written to ``{store}/partials/batch_id=N``,
 replacing that folder, so a batch that is replayed after a failure or a
@@ -13,7 +14,8 @@ The current report is one aggregation over all partials. Every measure is
 decomposable (counts, exact-unit sums, minima, maxima; means are a sum over a
 count), so the result does not depend on how rows were split into batches,
 and late rows, for example orders dated in an already reported month, simply
-add to their group. Keeping partials in files instead of the streaming state
+add to their group. A batch counts once the checkpoint lists it as committed:
+what a running or failed batch has written so far is left out. Keeping partials in files instead of the streaming state
 store keeps executor memory flat however many orders are tracked.
 
 Partials accumulate one folder per batch. ``snapshot_*`` merges the latest
@@ -31,7 +33,10 @@ last digits.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +47,7 @@ from pyspark.storagelevel import StorageLevel
 
 from martwright.functions.dates import days_between, month_label, month_start
 from martwright.functions.measures import (
+    REST,
     count_equal,
     mean_from_money_parts,
     mean_from_parts,
@@ -88,18 +94,28 @@ class ReportStream:
             self.stop()
 
 
-def declared_schema(table: RawTable) -> T.StructType:
-    """The stored layout of a raw table as declared (dates as text)."""
-    return T.StructType([T.StructField(n, t, True) for n, t in table.columns])
-
-
 def read_arriving(spark: SparkSession, folder: str, table: RawTable,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``, typed as the raw table."""
-    reader = spark.readStream.schema(declared_schema(table))
+    """A stream of the paths of Parquet files arriving in ``folder``, one for each of their rows."""
+    reader = spark.readStream.schema(T.StructType([T.StructField(n, t, True) for n, t in table.columns]))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return typed(reader.parquet(folder), table)
+    return reader.parquet(folder).select("_metadata.file_path")
+
+
+def arrived(batch: DataFrame, table: RawTable) -> DataFrame:
+    """The rows of the files that a micro-batch names, each file checked by its own stored schema."""
+    spark = batch.sparkSession
+    paths = sorted(unquote(r[0]) for r in batch.distinct().collect())  # the files of one trigger
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
+    alike: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path, schema in zip(paths, schemas):
+        alike.setdefault(schema.json(), (schema, []))[1].append(path)
+    frames = [typed(spark.read.schema(schema).parquet(*group), table, strict=False) for schema, group in alike.values()]
+    frames = frames or [typed(spark.createDataFrame([], T.StructType(
+        [T.StructField(n, t, True) for n, t in table.columns])), table)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def _partials_path(store: str) -> str:
@@ -140,17 +156,32 @@ def _snapshots_path(store: str) -> str:
     return f"{store.rstrip('/')}/snapshots"
 
 
+def _committed(spark: SparkSession, store: str) -> int:
+    """The last batch whose output is complete, as the stream's checkpoint has it; -1 if there is none."""
+    try:
+        files = spark.read.text(f"{store.rstrip('/')}/checkpoint/commits").inputFiles()
+    except AnalysisException:
+        return -1
+    return max((int(f.rsplit("/", 1)[1]) for f in files if f.rsplit("/", 1)[1].isdigit()), default=-1)
+
+
+def _finished(spark: SparkSession, store: str) -> list[int]:
+    """The snapshots that were written to their end."""
+    return _ids(spark, f"{store.rstrip('/')}/finished", "upto")
+
+
 def _live_partials(spark: SparkSession, store: str, schema: T.StructType) -> tuple[DataFrame, int | None]:
-    """Latest snapshot plus every later batch; and the last batch id they cover."""
+    """Latest snapshot plus every later committed batch; and the last batch id they cover."""
     columns = [f.name for f in schema.fields]
-    snaps = _ids(spark, _snapshots_path(store), "upto")
-    batches = _ids(spark, _partials_path(store), "batch_id")
+    snaps, committed = _finished(spark, store), _committed(spark, store)
+    batches = [b for b in _ids(spark, _partials_path(store), "batch_id") if b <= committed]
     upto = snaps[-1] if snaps else -1
     frames = []
     if snaps:
         frames.append(spark.read.parquet(f"{_snapshots_path(store)}/upto={upto}").select(*columns))
     if batches and batches[-1] > upto:
-        later = spark.read.parquet(_partials_path(store)).where(F.col("batch_id") > upto)
+        later = spark.read.parquet(_partials_path(store)).where(
+            F.col("batch_id").between(upto + 1, committed))
         frames.append(later.select(*columns))
     if not frames:
         return spark.createDataFrame([], schema), None
@@ -162,15 +193,16 @@ def _live_partials(spark: SparkSession, store: str, schema: T.StructType) -> tup
 
 def _snapshot(spark: SparkSession, store: str, schema: T.StructType, merge) -> int | None:
     live, last = _live_partials(spark, store, schema)
-    snaps = _ids(spark, _snapshots_path(store), "upto")
+    snaps = _finished(spark, store)
     if last is None or (snaps and snaps[-1] >= last):
         return last
     merge(live).write.mode("overwrite").parquet(f"{_snapshots_path(store)}/upto={last}")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{store.rstrip('/')}/finished/upto={last}")
     return last
 
 
 def _sum_fields(name: str, scale: int) -> list[T.StructField]:
-    return [T.StructField(c, T.LongType()) for c in part_columns(name, scale)]
+    return [T.StructField(c, T.DoubleType() if c.endswith(REST) else T.LongType()) for c in part_columns(name, scale)]
 
 
 def lineitem_partials(lines: DataFrame, scale: int) -> DataFrame:
@@ -232,7 +264,7 @@ def start_lineitems_stream(spark: SparkSession, input_folder: str, store: str, *
                            max_files_per_trigger: int | None = None) -> ReportStream:
     """Start maintaining the per-order line report from files arriving in ``input_folder``."""
     stream = read_arriving(spark, input_folder, LINEITEM, max_files_per_trigger)
-    return ReportStream(_run(stream, store, lambda b: lineitem_partials(b, scale), available_now,
+    return ReportStream(_run(stream, store, lambda b: lineitem_partials(arrived(b, LINEITEM), scale), available_now,
                              processing_time))
 
 
@@ -270,9 +302,12 @@ def cached_buyer_nations(customer: DataFrame, nation: DataFrame) -> DataFrame:
 
 
 def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFrame:
-    """Per month, buyer nation and priority, the decomposable order measures of one batch."""
-    joined = orders.join(buyers, orders["O_CUSTKEY"] == buyers["C_CUSTKEY"], "left")
-    return joined.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY").agg(
+    """Per month, buyer nation and priority, the decomposable order measures of one batch.
+
+    Orders are reduced per buyer first, so a buyer with very many orders meets
+    the lookup as a few rows.
+    """
+    reduced = orders.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "O_CUSTKEY", "O_ORDERPRIORITY").agg(
         F.count("O_ORDERKEY").alias("orders"),
         *money_total_parts("O_TOTALPRICE", scale, "price_total"),
         F.count("O_TOTALPRICE").alias("price_n"),
@@ -280,6 +315,8 @@ def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFra
         F.max("O_TOTALPRICE").alias("price_max"),
         *[count_equal("O_ORDERSTATUS", v).alias(f"{v.lower()}_orders") for v in ORDER_STATUSES],
     )
+    joined = reduced.join(buyers, reduced["O_CUSTKEY"] == buyers["C_CUSTKEY"], "left")
+    return merge_orders_partials(joined.drop("O_CUSTKEY", "C_CUSTKEY"))
 
 
 def orders_partials_schema(scale: int) -> T.StructType:
@@ -323,7 +360,7 @@ def start_orders_stream(spark: SparkSession, input_folder: str, customer: DataFr
     """Start maintaining the monthly order report; customers and nations are fixed tables."""
     buyers = cached_buyer_nations(customer, nation)
     stream = read_arriving(spark, input_folder, ORDERS, max_files_per_trigger)
-    query = _run(stream, store, lambda b: orders_partials(b, buyers, scale), available_now,
+    query = _run(stream, store, lambda b: orders_partials(arrived(b, ORDERS), buyers, scale), available_now,
                  processing_time)
     return ReportStream(query, (buyers,))
 

@@ -5,8 +5,10 @@ from decimal import Decimal
 from fractions import Fraction
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
+from martwright.functions import measures as M
 from martwright.functions.measures import category_counts, key_count, median as median_of
 from martwright.functions.measures import money_mean, money_sum
 
@@ -101,3 +103,16 @@ def test_part_sums_merge_like_one_sum(spark):
         "g", money_from_parts("t", 2).alias("s"))
     direct = df.groupBy("g").agg(money_sum("x", 2).alias("s"))
     assert sorted(merged.collect()) == sorted(direct.collect())
+
+
+def test_further_decimals_and_odd_values_are_not_lost(spark):
+    cases = {"rate": [0.045] * 3, "price": [1.005] * 3, "nan": [1.0, float("nan")], "huge": [1e19, 1e19], "mixed": [0.25, 0.125, None]}
+    df = spark.createDataFrame([(k, v) for k, values in cases.items() for v in values], "k string, v double")
+    parts = df.groupBy("k").agg(*M.money_total_parts("v", 2, "t"), F.count("v").alias("n"))
+    direct = df.groupBy("k").agg(M.money_sum("v", 2).alias("total"), M.money_mean("v", 2).alias("mean"))
+    merged = parts.select("k", M.money_from_parts("t", 2).alias("total"), M.mean_from_money_parts("t", "n", 2).alias("mean"))
+    for result in (direct, merged):
+        got = {r["k"]: (r["total"], r["mean"]) for r in result.collect()}
+        for k, values in cases.items():
+            known = [v for v in values if v is not None]
+            assert got[k] == pytest.approx((sum(known), sum(known) / len(known)), rel=1e-12, nan_ok=True)

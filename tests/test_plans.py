@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from martwright.operators import enrich
 from martwright.plans import jobs
 from oracle import data_dir
 
@@ -57,17 +58,22 @@ def test_aggregations_combine_before_the_shuffle(spark):
     assert "Expand" in text
 
 
-def test_salted_join_plan_spreads_hot_keys_without_cross_products(spark):
-    from martwright.operators.skew import salted_join
-
-    t = jobs.Tables(spark, data_dir("sf0.01"))
-    orders = t["raw_orders"].select("O_ORDERKEY", "O_CUSTKEY")
-    customers = t["raw_customer"].select("C_CUSTKEY", "C_NATIONKEY")
-    text = plan(salted_join(orders, customers, "O_CUSTKEY", "C_CUSTKEY", "left", [42], salts=8))
-    assert "Generate" in text and "explode(" in text
-    assert "xxhash64" in text
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert bad not in text
+def test_a_buyer_with_very_many_orders_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        t = jobs.Tables(spark, data_dir("sf0.1"))
+        orders = enrich.orders_enriched(t["raw_orders"].repartition(8), t["raw_customer"], t["raw_nation"])
+        orders.collect()
+        assert "SortMergeJoin(skew=true)" in plan(orders, "simple")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_lines_are_reduced_per_supplier_before_the_supplier_join(spark):

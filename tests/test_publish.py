@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fixture_tables import write_tables
 from martwright.plans import jobs, publish
 from martwright.schemas import REPORT_SCHEMAS
+from oracle import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +140,22 @@ def test_publish_into_folders_with_quotes_in_their_names(spark, scratch, raw_roo
     table = jobs.orders_report(spark, raw_root, target, "quoted_db", preview=False)
     assert table.count() == 4
     assert spark.read.parquet(f"{target}/orders_report").count() == 4
+
+
+def test_publishing_stored_reports_leaves_their_files_alone(spark, scratch):
+    database = jobs.run_database("stored")
+    publish.ensure_database(spark, database, f"{scratch}/db")
+    specs = jobs.report_specs(jobs.Tables(spark, data_dir("odd")))
+    for spec in specs.values():
+        publish.write_report(spec.build(), f"{scratch}/{spec.folder}")
+    files = lambda: {p: p.stat().st_mtime_ns for p in Path(scratch).glob("*_report/*")}
+    before = files()
+    for _ in range(2):
+        rows = {r.table_name: r.row_count for r in jobs.publish_reports(spark, scratch, database).collect()}
+        assert rows == {t: spark.read.parquet(f"{scratch}/{s.folder}").count() for t, s in specs.items()}
+    assert jobs.publish_orders(spark, f"{scratch}/orders_report", database).count() == rows["orders"]
+    assert files() == before
+    publish.write_report(spark.range(3), f"{scratch}/parts_report")
+    with pytest.raises(publish.RefreshFailed, match="parts"):
+        jobs.publish_reports(spark, scratch, database)
+    assert spark.table(f"{database}.suppliers").count() == rows["suppliers"]

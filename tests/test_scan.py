@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.dates import parse_date
+from martwright.operators import quality
+from martwright.plans import jobs
 from martwright.schemas import LINEITEM, ORDERS
+from martwright.sources import scan as S
 from martwright.sources.scan import SchemaMismatch, scan, table_location, typed
+from oracle import data_dir
 
 
 def _orders_rows():
@@ -120,3 +124,20 @@ def test_required_column_full_of_nulls_is_not_a_failure(spark, scratch):
     out = scan(spark, scratch, "raw_part")
     assert out.schema["P_CONTAINER"].dataType == T.StringType()
     assert out.where("P_CONTAINER is not null").count() == 0 and out.count() == 2
+
+
+def test_a_report_ignores_the_type_of_columns_it_does_not_use(spark, scratch):
+    lines = S.read_stored(spark, data_dir("odd"), "raw_lineitem")
+    lines.withColumn("L_QUANTITY", F.col("L_QUANTITY").cast("decimal(15,2)")).write.parquet(f"{scratch}/a/raw_lineitem")
+    same = lambda df: sorted(repr(r) for r in df.collect())
+    assert same(jobs.build_lineitems(jobs.Tables(spark, f"{scratch}/a"))) == same(
+        jobs.build_lineitems(jobs.Tables(spark, data_dir("odd"))))
+    lines.withColumn("L_TAX", F.lit("much")).write.parquet(f"{scratch}/b/raw_lineitem")
+    with pytest.raises(S.SchemaMismatch, match="L_TAX"):
+        jobs.build_lineitems(jobs.Tables(spark, f"{scratch}/b"))
+
+
+def test_rows_that_differ_in_where_a_null_stands_are_no_repeats(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, None, None), (None, "a", "a")]
+    got = quality.key_profile(spark.createDataFrame(rows, "k long, x string, y string"), "t", "k").first()
+    assert (got.rows, got.null_keys, got.distinct_keys, got.repeated_keys, got.repeated_rows) == (5, 1, 2, 1, 1)

@@ -77,3 +77,47 @@ def test_orders_report_stream_takes_late_orders(spark, scratch):
 def test_empty_store_gives_empty_report(spark, scratch):
     assert streams.current_lineitems_report(spark, f"{scratch}/nothing").count() == 0
     assert streams.current_orders_report(spark, f"{scratch}/nothing").count() == 0
+
+
+@pytest.mark.parametrize("table", ["raw_lineitem", "raw_orders"])
+def test_half_written_batch_is_neither_reported_nor_kept_in_a_snapshot(spark, scratch, table):
+    root = data_dir("odd")
+    t = jobs.Tables(spark, root)
+    files = _split(spark, root, table, f"{scratch}/staging", 4)
+    inbox, store = f"{scratch}/inbox", f"{scratch}/store"
+
+    def run():
+        if table == "raw_lineitem":
+            streams.start_lineitems_stream(spark, inbox, store, available_now=True).run_to_end()
+        else:
+            streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
+                                        available_now=True).run_to_end()
+
+    current, snapshot, expected = {
+        "raw_lineitem": (streams.current_lineitems_report, streams.snapshot_lineitems_store, jobs.build_lineitems),
+        "raw_orders": (streams.current_orders_report, streams.snapshot_orders_store, jobs.build_orders)}[table]
+    _deliver(files[:2], inbox)
+    run()
+    before = _bag(current(spark, store))
+    # What a crash leaves behind while batch 1 is written: some of its files, no commit.
+    shutil.copytree(f"{store}/partials/batch_id=0", f"{store}/partials/batch_id=1")
+    assert _bag(current(spark, store)) == before
+    assert snapshot(spark, store) == 0
+    _deliver(files[2:], inbox)
+    run()
+    assert _bag(current(spark, store)) == _bag(expected(t))
+
+
+def test_file_without_a_required_column_stops_the_stream(spark, scratch):
+    lines = jobs.S.read_stored(spark, data_dir("odd"), "raw_lineitem")
+    lines.drop("L_EXTENDEDPRICE").coalesce(1).write.parquet(f"{scratch}/in box")
+    with pytest.raises(Exception, match="L_EXTENDEDPRICE is missing"):
+        streams.start_lineitems_stream(spark, f"{scratch}/in box", f"{scratch}/store", available_now=True).run_to_end()
+
+
+def test_stream_reads_dates_stored_as_dates(spark, scratch):
+    typed = jobs.S.scan_lineitem(spark, data_dir("odd"))
+    typed.coalesce(2).write.parquet(f"{scratch}/in box")
+    streams.start_lineitems_stream(spark, f"{scratch}/in box", f"{scratch}/store", available_now=True).run_to_end()
+    assert _bag(streams.current_lineitems_report(spark, f"{scratch}/store")) == _bag(
+        jobs.build_lineitems(jobs.Tables(spark, data_dir("odd"))))
