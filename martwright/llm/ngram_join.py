@@ -170,9 +170,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low < high").select("shingle")
     grouped = stored(grouped.join(mixed, "shingle", "left_semi"), "mixed-columns")
-    groups = grouped.select("shingle", "component").distinct()
-    across = groups.withColumnRenamed("component", "one").join(
-        groups.withColumnRenamed("component", "other"), "shingle").filter("one < other")
+    # A group's most promising members stand for it until it is known to have a partner.
+    groups = grouped.groupBy("shingle", "component").agg(
+        F.max(F.col("n") - F.col("at")).alias("room"), F.min("n").alias("n"))
+    group = lambda name, k: groups.select("shingle", F.col("component").alias(name), F.col("room").alias(f"room_{k}"),
+                                          F.col("n").alias(f"n_{k}"))
+    across = group("one", "a").join(group("other", "b"), "shingle").filter(
+        (F.col("one") < F.col("other")) & _enough(F.least("room_a", "room_b"))).select("shingle", "one", "other")
     of = lambda group, k: grouped.select("shingle", F.col("component").alias(group), F.col("doc_id").alias(k),
                                          F.col("n").alias(f"n_{k}"), F.col("at").alias(f"at_{k}"))
     rest = across.join(of("one", "a"), ["shingle", "one"]).join(of("other", "b"), ["shingle", "other"]).filter(
