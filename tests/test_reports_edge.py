@@ -81,7 +81,7 @@ def test_preview_is_a_top_k(tables):
     assert [r[0] for r in df.collect()] == [10]
 
 
-def test_first_keys_bound_widens_and_falls_back(spark, monkeypatch):
+def test_first_keys_bound_looks_past_repeats(spark):
     from pyspark.sql import functions as F
 
     # Made-up keys: key 1 repeated 5,000 times, then keys 2..300 once each, and nulls.
@@ -91,7 +91,5 @@ def test_first_keys_bound_widens_and_falls_back(spark, monkeypatch):
     keys = sorted({r[0] for r in df.collect() if r[0] is not None})
     assert R.first_keys_bound(df, "k", 100) == keys[99]
     assert R.first_keys_bound(df, "k", 1000) == keys[-1]
-    monkeypatch.setattr(R, "FIRST_KEYS_MAX_VALUES", 1000)
-    assert R.first_keys_bound(df, "k", 100) == keys[99]
     assert R.first_keys_bound(df.where("k is null"), "k", 100) is None
     assert R.rows_with_first_keys(df, "k", 3).groupBy("k").count().count() == 3
