@@ -25,6 +25,7 @@ Options shared by the reports:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,9 +127,26 @@ def lineitems_preview(lineitem: DataFrame, n: int = PREVIEW_ROWS, **options) ->
     return sort_by(lineitems_report(wanted, order=False, **options), LINEITEMS_ORDER)
 
 
+def _grouped(df: DataFrame, keys: Sequence[str], measures: Sequence[Column], medians: dict[str, str]) -> DataFrame:
+    """Measures per group; each column that ``medians`` names gets the exact median of a value.
+
+    Equal values are counted across tasks first, so the task that finds a
+    group's median gets one row a value instead of one a row.
+    """
+    report = df.groupBy(*keys).agg(*measures)
+    for name, value in medians.items():
+        counts = df.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        found = counts.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+            F.percentile("_value", 0.5, F.col("_n")).alias("_median"))
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        report = report.join(found, same, "left").withColumn(name, F.col("_median")).select(*report.columns)
+    return report
+
+
 def _price_stats(price: str, prefix: str, how: str, scale: int | None) -> list[Column]:
+    middle = F.lit(None).cast("double") if how == "median" else center(price, how, scale)  # see _grouped
     return [
-        center(price, how, scale).alias(f"mean_{prefix}"),
+        middle.alias(f"mean_{prefix}"),
         F.min(price).alias(f"min_{prefix}"),
         F.max(price).alias(f"max_{prefix}"),
     ]
@@ -162,11 +180,11 @@ def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame, *,
 
 def _balance_report(df: DataFrame, keys: Sequence[str], key: str, count_name: str, balance: str,
                     center_how: str, distinct: bool | str, scale: int | None) -> DataFrame:
-    return df.groupBy(*keys).agg(
+    return _grouped(df, keys, [
         key_count(key, distinct).alias(count_name),
         money_mean(balance, scale).alias("avg_acctbal"),
         *_price_stats(balance, "acctbal", center_how, scale),
-    )
+    ], {"mean_acctbal": balance} if center_how == "median" else {})
 
 
 def customers_report(customer: DataFrame, nation: DataFrame, region: DataFrame, *,
@@ -206,12 +224,13 @@ def parts_report(part: DataFrame, partsupp: DataFrame, supplier: DataFrame, nati
     inner joins), so a part counts once per offer.
     """
     offers = offers_enriched(part, partsupp, supplier, nation)
-    report = offers.groupBy("N_NAME", "P_TYPE", "P_CONTAINER").agg(
+    medians = {"mean_retailprice": "P_RETAILPRICE", "mean_supplycost": "PS_SUPPLYCOST"}
+    report = _grouped(offers, PARTS_ORDER, [
         F.count("P_PARTKEY").alias("parts_count"),
         money_mean("P_RETAILPRICE", scale).alias("avg_retailprice"),
         F.sum("P_SIZE").alias("size"),
         *_price_stats("P_RETAILPRICE", "retailprice", center_how, scale),
         money_mean("PS_SUPPLYCOST", scale).alias("avg_supplycost"),
         *_price_stats("PS_SUPPLYCOST", "supplycost", center_how, scale),
-    )
+    ], medians if center_how == "median" else {})
     return _ordered(report, order, PARTS_ORDER)

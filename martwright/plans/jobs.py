@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators import activity, enrich, quality
+from martwright.operators import activity, customers, enrich, quality, reconcile, trade
 from martwright.operators import reports as R
 from martwright.plans import publish
 from martwright.plans.workspace import run_database, run_folder
@@ -138,6 +138,17 @@ def customers_report(spark: SparkSession, root: str, target_root: str | None = N
     return _store_one(spark, root, "customers", target_root, database, preview)
 
 
+def customers_report_current(spark: SparkSession, root: str, target_root: str | None = None,
+                             database: str | None = None) -> DataFrame:
+    """Customer report over the latest record of each customer, stored and published as ``customers``."""
+    target_root, database = _targets(spark, target_root, database)
+    t = Tables(spark, root)
+    spec = publish.ReportSpec("customers", lambda: R.customers_report(
+        customers.current_customers(t["raw_customer_log"]), t["raw_nation"], t["raw_region"], scale=MONEY_SCALE),
+        R.CUSTOMERS_ORDER)
+    return R.sort_by(publish.store_and_publish(spark, spec, target_root, database, False), R.CUSTOMERS_ORDER)
+
+
 def suppliers_report(spark: SparkSession, root: str, target_root: str | None = None,
                      database: str | None = None, preview: bool = True) -> DataFrame:
     """Supplier report, stored in ``suppliers_report`` and published as ``suppliers``."""
@@ -401,6 +412,15 @@ def repeated_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_keys(_all_tables(spark, root), keys)
 
 
+def reports_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and money of the five reports beside those of their raw tables."""
+    t = Tables(spark, root)
+    reports = {"lineitems": build_lineitems(t, order=False), "orders": build_orders(t, order=False),
+               "customers": build_customers(t, order=False), "suppliers": build_suppliers(t, order=False),
+               "parts": build_parts(t, order=False)}
+    return reconcile.reports_reconcile(t, reports, scale=MONEY_SCALE)
+
+
 # Activity -------------------------------------------------------------------------------
 
 def delivery_days_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -442,3 +462,23 @@ def lines_per_supplier(spark: SparkSession, root: str) -> DataFrame:
 
 def offers_per_supplier(spark: SparkSession, root: str) -> DataFrame:
     return activity.offers_per_supplier(S.scan_partsupp(spark, root), scale=MONEY_SCALE)
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_history(S.scan(spark, root, "raw_customer_log"))
+
+
+def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.buyer_retention(S.scan_orders(spark, root))
+
+
+def revenue_by_nation_pair(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trade.revenue_by_nation_pair(t["raw_lineitem"], t["raw_orders"], t["raw_customer"], t["raw_supplier"],
+                                        t["raw_nation"], scale=MONEY_SCALE)
+
+
+def cheapest_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trade.cheapest_suppliers(t["raw_part"], t["raw_partsupp"], t["raw_supplier"], t["raw_nation"],
+                                    t["raw_region"])

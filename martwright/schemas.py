@@ -100,6 +100,14 @@ CUSTOMER = RawTable(
     ("C_CUSTKEY", "C_NATIONKEY", "C_ACCTBAL", "C_MKTSEGMENT"),
 )
 
+#: Every customer record as it arrived; a higher record number arrived later.
+CUSTOMER_LOG = RawTable(
+    "raw_customer_log",
+    (("CL_RECORDNO", BIGINT), ("CL_LOADDATE", STRING), *CUSTOMER.columns),
+    ("CL_RECORDNO", "CL_LOADDATE", *CUSTOMER.required),
+    ("CL_LOADDATE",),
+)
+
 SUPPLIER = RawTable(
     "raw_supplier",
     (
@@ -164,7 +172,7 @@ REGION = RawTable(
 )
 
 RAW_TABLES: tuple[RawTable, ...] = (LINEITEM, ORDERS, CUSTOMER, SUPPLIER, PART, PARTSUPP, NATION, REGION)
-RAW_BY_NAME = {t.name: t for t in RAW_TABLES}
+RAW_BY_NAME = {t.name: t for t in (*RAW_TABLES, CUSTOMER_LOG)}
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from martwright.functions.dates import to_date_column
-from martwright.schemas import RAW_BY_NAME, RawTable
+from martwright.schemas import RAW_BY_NAME, RAW_TABLES, RawTable
 
 
 class SchemaMismatch(ValueError):
@@ -203,7 +203,7 @@ def required_columns_report(spark: SparkSession, root: str) -> DataFrame:
         except FileNotFoundError:
             return {}
 
-    tables = list(RAW_BY_NAME.values())
+    tables = list(RAW_TABLES)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         stored_by_table = list(pool.map(stored_fields, tables))
     rows = []

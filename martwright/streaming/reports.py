@@ -55,15 +55,16 @@ from martwright.functions.measures import (
     money_total_parts,
     part_columns,
 )
-from martwright.operators.enrich import attach_nation
+from martwright.operators.enrich import attach_nation, offers_enriched
 from martwright.operators.reports import (
     LINEITEMS_ORDER,
     ORDER_STATUSES,
     ORDERS_ORDER,
+    PARTS_ORDER,
     RETURN_FLAGS,
     sort_by,
 )
-from martwright.schemas import LINEITEM, ORDERS, RawTable
+from martwright.schemas import LINEITEM, ORDERS, PARTSUPP, RawTable
 from martwright.sources.scan import typed
 
 
@@ -376,3 +377,67 @@ def current_orders_report(spark: SparkSession, store: str, *, scale: int = 2,
 def snapshot_orders_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
     """Merge everything processed so far into one snapshot; returns the last batch it covers."""
     return _snapshot(spark, store, orders_partials_schema(scale), merge_orders_partials)
+
+
+#: The measured columns of offers, and the prefix of their partial columns.
+OFFER_PRICES = {"P_RETAILPRICE": "retailprice", "PS_SUPPLYCOST": "supplycost"}
+
+
+def parts_partials(offers: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame,
+                   scale: int) -> DataFrame:
+    """Per supplier nation, part type and container, the decomposable measures of one batch of offers."""
+    prices = [[*money_total_parts(column, scale, f"{name}_total"), F.count(column).alias(f"{name}_n"),
+               F.min(column).alias(f"{name}_min"), F.max(column).alias(f"{name}_max")]
+              for column, name in OFFER_PRICES.items()]
+    return offers_enriched(part, offers, supplier, nation).groupBy(*PARTS_ORDER).agg(
+        F.count("P_PARTKEY").alias("offers"), F.sum("P_SIZE").alias("size"), *sum(prices, []))
+
+
+def parts_partials_schema(scale: int) -> T.StructType:
+    """Columns of :func:`parts_partials`: the group keys, then sums, counts and extremes."""
+    fields = [T.StructField(n, T.StringType()) for n in PARTS_ORDER] + _longs("offers", "size")
+    for name in OFFER_PRICES.values():
+        fields += _sum_fields(f"{name}_total", scale) + _longs(f"{name}_n")
+        fields += [T.StructField(f"{name}_{end}", T.DoubleType()) for end in ("min", "max")]
+    return T.StructType(fields)
+
+
+def merge_parts_partials(partials: DataFrame) -> DataFrame:
+    """Partials of many batches merged to one row per supplier nation, part type and container."""
+    names = [c for c in partials.columns if c not in PARTS_ORDER + ("batch_id",)]
+    merge = lambda n: F.min if n.endswith("_min") else F.max if n.endswith("_max") else F.sum
+    return partials.groupBy(*PARTS_ORDER).agg(*[merge(n)(n).alias(n) for n in names])
+
+
+def parts_from_partials(partials: DataFrame, scale: int) -> DataFrame:
+    """The parts report from the partials of any number of batches."""
+    def stats(name: str) -> list:
+        mean = mean_from_money_parts(f"{name}_total", f"{name}_n", scale)
+        return [mean.alias(f"mean_{name}"), F.col(f"{name}_min").alias(f"min_{name}"),
+                F.col(f"{name}_max").alias(f"max_{name}")]
+
+    average = lambda name: mean_from_money_parts(f"{name}_total", f"{name}_n", scale).alias(f"avg_{name}")
+    return merge_parts_partials(partials).select(
+        *PARTS_ORDER, F.col("offers").alias("parts_count"), average("retailprice"), "size", *stats("retailprice"),
+        average("supplycost"), *stats("supplycost"))
+
+
+def start_parts_stream(spark: SparkSession, input_folder: str, part: DataFrame, supplier: DataFrame,
+                       nation: DataFrame, store: str, *, scale: int = 2, available_now: bool = False,
+                       processing_time: str | None = None, max_files_per_trigger: int | None = None) -> ReportStream:
+    """Start maintaining the parts report from arriving offers; parts, suppliers and nations are fixed tables."""
+    stream = read_arriving(spark, input_folder, PARTSUPP, max_files_per_trigger)
+    return ReportStream(_run(stream, store, lambda b: parts_partials(arrived(b, PARTSUPP), part, supplier, nation, scale),
+                             available_now, processing_time))
+
+
+def current_parts_report(spark: SparkSession, store: str, *, scale: int = 2, order: bool = True) -> DataFrame:
+    """The parts report over every offer the stream has processed so far."""
+    partials, _ = _live_partials(spark, store, parts_partials_schema(scale))
+    report = parts_from_partials(partials, scale)
+    return sort_by(report, PARTS_ORDER) if order else report
+
+
+def snapshot_parts_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
+    """Merge everything processed so far into one snapshot; returns the last batch it covers."""
+    return _snapshot(spark, store, parts_partials_schema(scale), merge_parts_partials)

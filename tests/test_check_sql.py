@@ -51,6 +51,12 @@ CASES = {
     "orders_per_customer": (jobs.orders_per_customer, OPS, "orders_per_customer", False),
     "lines_per_supplier": (jobs.lines_per_supplier, OPS, "lines_per_supplier", False),
     "offers_per_supplier": (jobs.offers_per_supplier, OPS, "offers_per_supplier", False),
+    "customers_report_current": (jobs.customers_report_current, OPS, "customers_report_current", True),
+    "customer_history": (jobs.customer_history, OPS, "customer_history", False),
+    "buyer_retention": (jobs.buyer_retention, OPS, "buyer_retention", False),
+    "revenue_by_nation_pair": (jobs.revenue_by_nation_pair, OPS, "revenue_by_nation_pair", False),
+    "cheapest_suppliers": (jobs.cheapest_suppliers, OPS, "cheapest_suppliers", False),
+    "reports_reconcile": (jobs.reports_reconcile, OPS, "reports_reconcile", False),
     "scan_lineitem": (jobs.scan_lineitem, SRC, "scan_lineitem", False),
     "scan_orders": (jobs.scan_orders, SRC, "scan_orders", False),
     "scan_customer": (jobs.scan_customer, SRC, "scan_customer", False),

@@ -93,3 +93,10 @@ def test_stored_line_report_is_sorted_per_file_without_a_range_shuffle(spark):
     assert "Sort [L_ORDERKEY" in text
     small = plan(jobs.report_specs(t)["orders"].build(), "simple")
     assert "rangepartitioning" in small
+
+
+def test_exact_medians_count_equal_values_first(spark):
+    plan = jobs.customers_report_median(spark, data_dir("odd"))._jdf.queryExecution().executedPlan().toString()
+    median = next(line for line in plan.splitlines() if "percentile(_value" in line)
+    assert "_n" in median
+    assert "C_ACCTBAL" in next(line for line in plan.splitlines() if "hashpartitioning" in line and "C_ACCTBAL" in line)

@@ -79,7 +79,7 @@ def test_empty_store_gives_empty_report(spark, scratch):
     assert streams.current_orders_report(spark, f"{scratch}/nothing").count() == 0
 
 
-@pytest.mark.parametrize("table", ["raw_lineitem", "raw_orders"])
+@pytest.mark.parametrize("table", ["raw_lineitem", "raw_orders", "raw_partsupp"])
 def test_half_written_batch_is_neither_reported_nor_kept_in_a_snapshot(spark, scratch, table):
     root = data_dir("odd")
     t = jobs.Tables(spark, root)
@@ -89,13 +89,17 @@ def test_half_written_batch_is_neither_reported_nor_kept_in_a_snapshot(spark, sc
     def run():
         if table == "raw_lineitem":
             streams.start_lineitems_stream(spark, inbox, store, available_now=True).run_to_end()
+        elif table == "raw_partsupp":
+            streams.start_parts_stream(spark, inbox, t["raw_part"], t["raw_supplier"], t["raw_nation"], store,
+                                       available_now=True).run_to_end()
         else:
             streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
                                         available_now=True).run_to_end()
 
     current, snapshot, expected = {
         "raw_lineitem": (streams.current_lineitems_report, streams.snapshot_lineitems_store, jobs.build_lineitems),
-        "raw_orders": (streams.current_orders_report, streams.snapshot_orders_store, jobs.build_orders)}[table]
+        "raw_orders": (streams.current_orders_report, streams.snapshot_orders_store, jobs.build_orders),
+        "raw_partsupp": (streams.current_parts_report, streams.snapshot_parts_store, jobs.build_parts)}[table]
     _deliver(files[:2], inbox)
     run()
     before = _bag(current(spark, store))
