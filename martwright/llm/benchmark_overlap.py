@@ -3,8 +3,8 @@
 Word n-grams of the test items are the seeds. A document that holds one may
 hold the item, so the passage around it goes with the item to a Smith-Waterman
 alignment of words, whose score tells a copy, edited or not, from a shared
-phrase. Seeds that many documents hold although the rest of their item is rare
-are such phrases, and don't call for an alignment.
+phrase. A passage that has too few of an item's words to reach the least score
+in any order isn't aligned, and one that many documents hold is aligned once a task.
 
 Test items are taken in blocks of a fixed size, each of which meets every
 document, so what the tasks hold is bounded however many items there are.
@@ -12,7 +12,7 @@ document, so what the tasks hold is bounded however many items there are.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import repeat
 
 import numpy as np
@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.common import in_batches, rows_of, stored, utf8, words
+from martwright.llm.common import in_batches, rows_of, utf8, words
 
 SEED = 4
 BLOCK_WORDS = 2_000_000
-#: A seed is rare if at most so many times as many documents hold it as hold its item's median seed.
-COMMON = 20
+#: Alignments that a task remembers.
+REMEMBERED = 1 << 10
 #: A copy scores at least this share of what the whole item would score.
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -93,7 +93,7 @@ class Items:
         return np.concatenate(seeds), np.concatenate(places)
 
     def passages(self, text: bytes):
-        """Stretches of a text that may hold an item: (item, seeds, first word, word numbers)."""
+        """Stretches of a text that may hold an item: (item, first word, word numbers)."""
         parts = text.lower().split()
         numbers = self.number(parts)
         seeds, places = self.seeds_in(numbers)
@@ -110,44 +110,31 @@ class Items:
             spare = int(sizes[k]) // 4 + 2
             first = max(0, int(cells[k] * steps[k]) - spare)
             last = int((cells[k] + 1) * steps[k] + sizes[k]) + spare
-            yield int(items[k]), np.unique(seeds[group]), first, numbers[first:last]
+            item, passage = int(items[k]), numbers[first:last]
+            if np.isin(self.words[item], passage).mean() >= LEAST_SCORE:  # no alignment scores more than this
+                yield item, first, passage
 
 
 def _in_block(docs: DataFrame, rows: list[tuple[int, bytes]]) -> DataFrame:
-    spark = docs.sparkSession
-    rows = sorted(rows, key=lambda row: (row[0] is None, row))
-    held = spark.sparkContext.broadcast(rows)
-    schema = pa.schema([("doc_id", pa.int64()), ("item", pa.int32()), ("seeds", pa.list_(pa.int64())),
-                        ("first", pa.int64()), ("passage", pa.list_(pa.int64()))])
-
-    def seeded(batches):
-        items = Items(held.value)
-        for doc, text in rows_of(batches):
-            for item, seeds, first, passage in items.passages(text):
-                yield doc, item, seeds, first, passage
-
-    found = stored(docs.select("doc_id", utf8("text")).mapInArrow(
-        lambda b: in_batches(seeded(b), schema),
-        "doc_id long, item int, seeds array<long>, first long, passage array<long>"), "passages")
-    items = Items(rows)
-    holders = np.zeros(len(items.keys))
-    for seed, count in found.select(F.explode("seeds").alias("seed")).groupBy("seed").count().collect():
-        holders[seed] = count  # a row for each seed of the block at most
-    typical = np.array([np.median(holders[items.item == k]) if len(items.words[k]) else 0 for k in range(len(rows))])
-    rare = spark.sparkContext.broadcast(holders <= COMMON * (1 + typical[items.item]))
-    result = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
+    held = docs.sparkSession.sparkContext.broadcast(sorted(rows, key=lambda row: (row[0] is None, row)))
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
                         ("last_word", pa.int64())])
 
     def aligned(batches):
         items = Items(held.value)
-        for doc, item, seeds, first, passage in rows_of(batches):
-            if rare.value[seeds].any():
-                score, end = align(items.words[item], np.array(passage))
+
+        @lru_cache(REMEMBERED)
+        def best(item: int, passage: bytes) -> tuple[float, int]:
+            return align(items.words[item], np.frombuffer(passage, np.int64))
+
+        for doc, text in rows_of(batches):
+            for item, first, passage in items.passages(text):
+                score, end = best(item, passage.tobytes())
                 if score >= LEAST_SCORE:
                     yield doc, items.ids[item], score, first + end - 1
 
-    return found.mapInArrow(lambda b: in_batches(aligned(b), result),
-                            "doc_id long, item_id long, score double, last_word long")
+    return docs.select("doc_id", utf8("text")).mapInArrow(
+        lambda b: in_batches(aligned(b), schema), "doc_id long, item_id long, score double, last_word long")
 
 
 def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
