@@ -6,9 +6,10 @@ escapes to the next shorter one, at a price that follows from how many
 different bytes the context has had, and bytes the longer context has seen are
 excluded from the shorter one. A text's score is the sum over its bytes.
 
-Spark counts contexts and words over all training texts. The trie that tasks
-score with keeps the nodes counted most often, up to a fixed number, as such
-models do to bound their memory; a text scores the same wherever it is read.
+Spark counts the n-grams and words of all texts. The n-grams are dealt out by the
+end of their context, so that each task has the whole part of the trie that its
+n-grams' probabilities follow from. Texts are then scored with a list of the most
+frequent n-grams and words; the others meet their values in a join.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,12 @@ from martwright.llm.common import in_batches, most_counted, rows_of, stored, utf
 
 #: Bytes of context.
 ORDER = 5
-#: Nodes of the trie that scores, and words whose counts every task holds; other words meet their counts in a join.
-NODES, WORDS = 1 << 21, 1 << 19
+#: N-grams and words whose values every task holds; the others meet theirs in a join.
+GRAMS, WORDS = 1 << 21, 1 << 19
+#: Every task holds the trie's n-grams of up to so many bytes, whose number the alphabet bounds.
+SHORT = 3
+#: Distinct n-grams that a task works out probabilities for, about.
+PRICED = 1 << 19
 #: Bytes that a task works on at once.
 CHUNK = 1 << 19
 END = b"\n"
@@ -159,27 +165,77 @@ def log_probabilities(levels: list[dict], grams: np.ndarray) -> np.ndarray:
 
 
 def _counts(docs: DataFrame) -> DataFrame:
-    """How often words (length 0, by hash) and n-grams of ORDER + 1 bytes occur: (length, gram, count)."""
-    schema = pa.schema([("length", pa.int32()), ("gram", pa.int64()), ("count", pa.int64())])
+    """Words (length 0, by hash) of the training texts and n-grams of ORDER + 1 bytes of all: (length, gram, count, seen).
 
-    def rows(length: int, keys: np.ndarray, counts: np.ndarray):
+    ``count`` is how often the training texts have it, and ``seen`` how often all texts do.
+    """
+    schema = pa.schema([("length", pa.int32()), ("gram", pa.int64()), ("count", pa.int64()), ("seen", pa.int64())])
+
+    def rows(length: int, keys: np.ndarray, seen: np.ndarray, learnt: bool = True):
         return pa.record_batch([pa.array(np.full(len(keys), length, np.int32)), pa.array(keys.view(np.int64)),
-                                pa.array(counts.astype(np.int64))], schema=schema)
+                                pa.array(seen * learnt), pa.array(seen)], schema=schema)
 
     def counted(batches):
         for batch in batches:
-            found, texts = Counter(), []
-            for text in batch.column(0).to_pylist():
+            found, texts = Counter(), {True: [], False: []}
+            for text, held_out in rows_of([batch]):
                 parts = tokens(text)
-                found.update(parts)
-                texts.append(b" ".join(parts[:-1]) + END)
+                if not held_out:
+                    found.update(parts)
+                texts[not held_out].append(b" ".join(parts[:-1]) + END)
             yield rows(0, np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)),
                        np.fromiter(found.values(), np.int64, len(found)))
-            for grams, _, _ in chunks(texts):
-                yield rows(ORDER + 1, *np.unique(grams, return_counts=True))
-
-    return docs.select(utf8("text")).mapInArrow(counted, "length int, gram long, count long").groupBy(
-        "length", "gram").agg(F.sum("count").alias("count"))
+            for learnt, some in texts.items():
+                for grams, _, _ in chunks(some):
+                    yield rows(ORDER + 1, *np.unique(grams, return_counts=True), learnt)
+
+    return docs.select(utf8("text"), "held_out").mapInArrow(
+        counted, "length int, gram long, count long, seen long").groupBy("length", "gram").agg(
+        F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+
+
+def _prices(grams: DataFrame) -> DataFrame:
+    """The log10 probability of each n-gram's last byte after the others: (gram, seen, value)."""
+    context = grams.sparkSession.sparkContext
+    short = grams.filter("count > 0").select(F.explode(F.sequence(F.lit(1), F.lit(SHORT))).alias("length"), "gram", "count")
+    short = short.withColumn("gram", F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1"))).groupBy(
+        "length", "gram").agg(F.sum("count").alias("count")).toArrow()
+    held = context.broadcast((short["length"].to_numpy(), short["gram"].to_numpy().astype(np.uint64), short["count"].to_numpy()))
+    schema = pa.schema([("gram", pa.int64()), ("seen", pa.int64()), ("value", pa.float64())])
+
+    def priced(batches):
+        rows = pa.Table.from_batches(batches, pa.schema([(n, pa.int64()) for n in ("gram", "count", "seen")]))
+        if not rows.num_rows:
+            return
+        grams, counts = rows["gram"].to_numpy().astype(np.uint64), rows["count"].to_numpy()
+        learnt = counts > 0
+        nodes = [held.value]
+        for size in range(SHORT + 1, ORDER + 2):
+            keys, place = np.unique(grams[learnt] & _low(size), return_inverse=True)
+            nodes.append((np.full(len(keys), size), keys, np.bincount(place, counts[learnt], len(keys))))
+        levels = trie(*map(np.concatenate, zip(*nodes)))
+        values = pa.array(log_probabilities(levels, grams))
+        yield from pa.table([rows["gram"], rows["seen"], values], schema=schema).to_batches()
+
+    # N-grams whose contexts end in the same SHORT bytes have all longer nodes of the trie in common.
+    tasks = max(context.defaultParallelism, grams.count() // PRICED)
+    end = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHORT) - 1))
+    return grams.select("gram", "count", "seen").repartition(tasks, end).mapInArrow(
+        priced, "gram long, seen long, value double")
+
+
+def _listed(values: DataFrame, rows: int) -> tuple[tuple[dict[str, np.ndarray], np.ndarray], DataFrame]:
+    """The values (gram, seen, value) of the n-grams or words seen most, as a table to look them up in, and the others."""
+    listed = most_counted(values, "seen", rows).toArrow()
+    others = values.filter(F.col("seen") < pc.min(listed["seen"]).as_py()) if listed.num_rows else values
+    return (lookup(listed["gram"].to_numpy().view(np.uint64)), np.append(listed["value"].to_numpy(), 0)), others
+
+
+def _joined(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """For rows with a list of n-grams or words: how many of them have a value, and the sum of these."""
+    times = rows.select("row", F.explode(column).alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
+    return times.join(values, "gram").groupBy("row").agg(
+        F.sum("times").alias(f"{column}_found"), F.sum(F.col("times") * F.col("value")).alias(f"{column}_sum"))
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -191,56 +247,51 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     are scored each; other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = stored(_counts(docs.filter("not held_out")), "counts")
-    words = counts.filter("length = 0").select("gram", "count")
-    n, v = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    longest = counts.filter(f"length = {ORDER + 1}")
-    nodes = longest.select(F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("length"), "gram", "count")
-    nodes = nodes.withColumn("gram", F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1"))).groupBy(
-        "length", "gram").agg(F.sum("count").alias("count"))
-    kept = most_counted(stored(nodes, "trie"), "count", NODES).toArrow()
-    common = most_counted(words, "count", WORDS)
-    listed = common.toArrow()
-    least = min(listed["count"].to_pylist(), default=None)
-    model = docs.sparkSession.sparkContext.broadcast((
-        trie(*(kept[c].to_numpy() for c in ("length", "gram", "count"))),
-        lookup(listed["gram"].to_numpy().view(np.uint64)), np.append(listed["count"].to_numpy(), 0)))
+    counts = stored(_counts(docs), "counts")
+    words = counts.filter("length = 0").select("gram", "seen", F.log10(F.col("seen") + 1).alias("value"))
+    n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
+    listed_words, rare_words = _listed(words, WORDS)
+    listed_grams, rare_grams = _listed(stored(_prices(counts.filter(f"length = {ORDER + 1}")), "prices"), GRAMS)
+    listed = docs.sparkSession.sparkContext.broadcast((listed_words, listed_grams))
     schema = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                        ("known", pa.int64()), ("common", pa.float64()), ("score", pa.float64()),
-                        ("others", pa.list_(pa.int64()))])
+                        ("known", pa.int64()), ("common", pa.float64()), ("price", pa.float64()),
+                        ("words", pa.list_(pa.int64())), ("grams", pa.list_(pa.int64()))])
 
     def scored(batches):
-        levels, listed, counts = model.value
+        (known_words, logs), (known_grams, prices) = listed.value
         for batch in batches:
             doc_ids, texts, held = (column.to_pylist() for column in batch.columns)
             rows, plain = [], []
             for text in texts:
                 parts = tokens(text)
                 keys = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts))
-                places = find(listed, keys)
-                found = counts[places]
-                rows.append((len(parts), int((places >= 0).sum()), float(np.log10(found + 1).sum()),
-                             keys[places < 0].view(np.int64)))
+                places = find(known_words, keys)
+                rows.append((len(parts), int((places >= 0).sum()), float(logs[places].sum()), keys[places < 0].view(np.int64)))
                 plain.append(b" ".join(parts[:-1]) + END)
             total = np.zeros(len(texts))
+            others: list[list[np.ndarray]] = [[] for _ in texts]
             for grams, starts, owners in chunks(plain):
-                np.add.at(total, owners, np.add.reduceat(log_probabilities(levels, grams), starts))
-            for doc, out, (size, known, common, others), value in zip(doc_ids, held, rows, total.tolist()):
-                yield doc, out, size, known, common, value, others
+                places = find(known_grams, grams)
+                np.add.at(total, owners, np.add.reduceat(prices[places], starts))
+                rare = np.flatnonzero(places < 0)
+                if len(rare):
+                    for owner, some in zip(owners.tolist(), np.split(rare, np.searchsorted(rare, starts[1:]))):
+                        others[owner].append(grams[some].view(np.int64))
+            for doc, out, row, value, rare in zip(doc_ids, held, rows, total.tolist(), others):
+                size, known, common, unlisted = row
+                yield doc, out, size, known, common, value, unlisted, np.concatenate(rare) if rare else []
 
     rows = stored(docs.select("doc_id", utf8("text"), "held_out").mapInArrow(
         lambda b: in_batches(scored(b), schema, 1024),
-        "doc_id long, held_out boolean, n_tokens long, known long, common double, score double, others array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "scores")
-    others = rows.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
-    rarer = words if least is None else words.filter(F.col("count") < least)
-    found = others.join(rarer, "gram").groupBy("row").agg(
-        F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("logs"))
-    return rows.drop("others").join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("times", F.lit(0))).alias("n_known"),
+        "doc_id long, held_out boolean, n_tokens long, known long, common double, price double, words array<long>, "
+        "grams array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    found = rows.drop("words", "grams").join(_joined(rows, "words", rare_words), "row", "left").join(
+        _joined(rows, "grams", rare_grams), "row", "left")
+    return found.select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("words_found", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("common") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias(
-            "base_score"), "score")
+        (F.col("common") + F.coalesce("words_sum", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(n + v + 1)))).alias(
+            "base_score"), (F.col("price") + F.coalesce("grams_sum", F.lit(0.0))).alias("score"))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
