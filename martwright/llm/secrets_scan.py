@@ -4,7 +4,8 @@ A pattern finds every long run of letters and digits that has a digit. Most of
 these are no secrets: record numbers, names of files, encoded words. A random
 forest judges each from its length, how its characters follow on each other,
 how much of it common words cover, where it was found and which words stand
-beside it. It learns from findings that people or rules have labelled.
+beside it. It learns from findings that people or rules have labelled. Private
+keys, web tokens and keys with a provider's prefix are known by their form alone.
 """
 
 from __future__ import annotations
@@ -17,8 +18,19 @@ from pyspark.sql import functions as F
 
 from martwright.llm.common import let, stored
 
-#: A candidate: at least 16 characters as keys and tokens have them, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+#: A private key in PEM form, line breaks escaped or not; one that is cut off has no end line.
+PEM = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:[\s\S]{1,20000}?-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+       r"|(?:(?:\\[rn]|\s){1,4}[A-Za-z0-9+/=]{16,}+){1,200}+)")
+#: JSON web tokens, and keys that begin as their providers let them begin.
+PREFIXED = (r"(?<![A-Za-z0-9])(?:eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*|(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|gh[pousr]_[A-Za-z0-9]{36,}"
+            r"|github_pat_\w{22,}|glpat-[\w-]{20,}|sk-(?=[A-Za-z_-]*[0-9])[\w-]{20,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"
+            r"|xox[abeoprs]-[\w-]{10,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30,}|SG\.[\w-]{16,}\.[\w-]{16,})")
+KNOWN = f"{PEM}|{PREFIXED}"
+#: At least 16 characters as keys and tokens have them, one of them a digit.
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = f"{KNOWN}|{RUN}"
+#: Letters and digits in turn, as random strings have them and names and numbers seldom do.
+MIXED = "[0-9][A-Za-z]+[0-9]|[A-Za-z][0-9]+[A-Za-z]"
 #: Names that values are assigned to when they are credentials.
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|passphrase|credential|auth|api[ _-]?key|access[ _-]?key|private[ _-]?key)"
 #: Parts of ordinary names and paths.
@@ -52,6 +64,7 @@ def features() -> dict[str, Column]:
         "kinds": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(COMMON_WORDS), "")) / F.length("candidate"),
         "slashes": _share("candidate", "/"),
+        "known": F.col("candidate").rlike(KNOWN).cast("double"),
         "test_place": F.coalesce(F.col("path").rlike(TEST_PLACE), F.lit(False)).cast("double"),
         "named": F.col("before").rlike(CREDENTIAL).cast("double"),
         "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
@@ -78,12 +91,14 @@ def candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
 def rule_labels(found: DataFrame) -> DataFrame:
     """Candidates whose surroundings or form leave no doubt, with ``secret`` (1 or 0).
 
-    A quoted value assigned to a credential's name is one. A mere number, or a
-    candidate that nothing names or assigns, is none. Others are left out.
+    A key of a known format is one wherever it stands, and so is a value assigned
+    to a credential's name. A mere number is none, nor is a name or path that
+    nothing names or assigns. Others, bare random strings too, are left out.
     """
     value = F.col("before").rlike(CREDENTIAL + r"\W{0,4}[:=]\s*[\"']?$")
-    secret = F.when(F.col("candidate").rlike("^[0-9]+$"), 0).when(value, 1).when(
-        ~F.col("before").rlike(CREDENTIAL) & ~F.col("before").rlike(r"[:=]\s*[\"']?$"), 0)
+    bare = ~F.col("before").rlike(CREDENTIAL) & ~F.col("before").rlike(r"[:=]\s*[\"']?$")
+    secret = F.when(F.col("candidate").rlike(KNOWN), 1).when(F.col("candidate").rlike("^[0-9]+$"), 0).when(value, 1).when(
+        bare & ~F.col("candidate").rlike(MIXED), 0)
     return found.withColumn("secret", secret).filter("secret is not null")
 
 
@@ -92,25 +107,28 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
 
     ``labelled`` has candidate, before, after, path and secret (1 or 0) for
     findings that were looked at; without it, those of ``docs`` that
-    :func:`rule_labels` is sure of are learnt from. With labels of one kind only,
-    all candidates are of that kind; with none, all are reported. Null and empty
-    texts have no candidates; repeated rows are reported once.
+    :func:`rule_labels` is sure of are learnt from, and keys of a known format are
+    always reported. Where no label says what a secret is, all candidates are
+    reported but those labelled as none; where none says what isn't, all are.
+    Null and empty texts have no candidates; repeated rows are reported once.
     """
     found = stored(candidates(docs, path).distinct(), "candidates")
-    labelled = rule_labels(found) if labelled is None else labelled
+    sure = F.col("candidate").rlike(KNOWN) if labelled is None else F.lit(False)
+    findings = rule_labels(found) if labelled is None else labelled
     seen = features()
-    labelled = labelled.select(*(c.cast("double").alias(n) for n, c in seen.items()), F.col("secret").cast("double"))
+    labelled = findings.select(*(c.cast("double").alias(n) for n, c in seen.items()), F.col("secret").cast("double"))
     sizes = {r["secret"]: r["count"] for r in labelled.groupBy("secret").count().collect()}
     if len(sizes) < 2:
-        return found.withColumn("score", F.lit(next(iter(sizes), 1.0))).filter("score > 0").select(
-            "key", "doc_id", "number", "candidate", "score")
+        place = ["candidate", "before", "after"]
+        return found.join(findings.filter("secret = 0").select(*place).distinct(), place, "left_anti").select(
+            "key", "doc_id", "number", "candidate", F.lit(1.0 if 1.0 in sizes or not sizes else LEAST_SCORE).alias("score"))
     some = [labelled.filter(F.col("secret") == kind).orderBy(F.xxhash64(*seen), *seen).limit(LABELLED // 2)
             for kind in (0.0, 1.0)]
     vector = VectorAssembler(inputCols=list(seen), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(
         vector.transform(stored(some[0].union(some[1]).coalesce(1), "labelled")))
     judged = forest.transform(vector.transform(found.withColumns(seen)))
-    return judged.withColumn("score", vector_to_array("probability")[1]).filter(F.col("score") >= LEAST_SCORE).select(
+    return judged.withColumn("score", F.when(sure, 1.0).otherwise(vector_to_array("probability")[1])).filter(F.col("score") >= LEAST_SCORE).select(
         "key", "doc_id", "number", "candidate", "score")
 
 
