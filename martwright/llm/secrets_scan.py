@@ -1,7 +1,7 @@
 """Find credentials in texts, with a random forest that tells them from look-alikes.
 
-A pattern finds every long run of letters and digits that has a digit. Most of
-these are no secrets: record numbers, names of files, encoded words. A random
+A pattern finds every long run of letters and digits that has a digit, and every
+value assigned to a credential's name. Most of these are no secrets: record numbers, names of files, encoded words. A random
 forest judges each from its length, how its characters follow on each other,
 how much of it common words cover, where it was found and which words stand
 beside it. It learns from findings that people or rules have labelled. Private
@@ -28,11 +28,22 @@ PREFIXED = (r"(?<![A-Za-z0-9])(?:eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*|(?:AKIA|ASIA)[0
 KNOWN = f"{PEM}|{PREFIXED}"
 #: At least 16 characters as keys and tokens have them, one of them a digit.
 RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
-CANDIDATE = f"{KNOWN}|{RUN}"
 #: Letters and digits in turn, as random strings have them and names and numbers seldom do.
 MIXED = "[0-9][A-Za-z]+[0-9]|[A-Za-z][0-9]+[A-Za-z]"
 #: Names that values are assigned to when they are credentials.
 CREDENTIAL = r"(?i)(token|secret|passw(or)?d|passphrase|credential|auth|api[ _-]?key|access[ _-]?key|private[ _-]?key)"
+#: What stands between a credential's name and its value, the quote left out.
+ASSIGNS = CREDENTIAL + r"(?:orization|[_-]\w{1,16})?\W{0,4}[:=]>?[ \t]{0,4}"
+#: An assigned value of any length and alphabet: all between two quotes, or else all up to a space. The first
+#: condition of each is a cheap one that most places in a text fail.
+QUOTED = "|".join(rf"(?<={q})(?<={ASSIGNS}{q})[^\r\n{q}][^\r\n]*?(?<!\\)(?={q})" for q in "\"'")
+PLAIN = (r"(?<=[:=> \t\"'])(?<=[:=]>?[ \t]{0,4}[\"']?(?:(?:Bearer|Basic|Token) )?)"
+         rf"(?<={ASSIGNS}[\"']?(?:(?:Bearer|Basic|Token) )?)(?!(?:Bearer|Basic|Token) )[^\s\"'](?:\S*[^\s\"',;.)\]}}])?")
+CANDIDATE = f"{PEM}|{QUOTED}|{PLAIN}|{PREFIXED}|{RUN}"
+#: Values that stand for a credential without being one: blanks to fill in and variables, and calls if they aren't quoted.
+PLACEHOLDER = (r"(?i)^(?:[*x._-]+|none|null|nil|true|false|undefined|required|optional|string|str|change_?me|your[ _-].*"
+               r"|[$%]?[{(<\[].*[})>\]]|\$\w+)$")
+CALL = r"^[A-Za-z_][\w.]*[(\[]"
 #: Parts of ordinary names and paths.
 COMMON_WORDS = ("about account address build class config content count data default document example file final "
                 "first image index info item last lib list local main message model name number object order other "
@@ -92,13 +103,16 @@ def rule_labels(found: DataFrame) -> DataFrame:
     """Candidates whose surroundings or form leave no doubt, with ``secret`` (1 or 0).
 
     A key of a known format is one wherever it stands, and so is a value assigned
-    to a credential's name. A mere number is none, nor is a name or path that
+    to a credential's name if it is quoted or looks like a key. A placeholder is
+    none, nor a mere number that isn't assigned to such a name, nor is a name or path that
     nothing names or assigns. Others, bare random strings too, are left out.
     """
-    value = F.col("before").rlike(CREDENTIAL + r"\W{0,4}[:=]\s*[\"']?$")
+    value = F.col("before").rlike(ASSIGNS + "[\"']$") | (F.col("before").rlike(ASSIGNS + "$") & F.col("candidate").rlike(RUN))
+    named = F.col("before").rlike(ASSIGNS + "[\"']?(?:(?:Bearer|Basic|Token) )?$")
     bare = ~F.col("before").rlike(CREDENTIAL) & ~F.col("before").rlike(r"[:=]\s*[\"']?$")
-    secret = F.when(F.col("candidate").rlike(KNOWN), 1).when(F.col("candidate").rlike("^[0-9]+$"), 0).when(value, 1).when(
-        bare & ~F.col("candidate").rlike(MIXED), 0)
+    blank = F.col("candidate").rlike(PLACEHOLDER) | (F.col("candidate").rlike(CALL) & ~F.col("before").rlike("[\"']$"))
+    secret = F.when(F.col("candidate").rlike(KNOWN), 1).when(named & blank, 0).when(
+        ~named & F.col("candidate").rlike("^[0-9]+$"), 0).when(value, 1).when(bare & ~F.col("candidate").rlike(MIXED), 0)
     return found.withColumn("secret", secret).filter("secret is not null")
 
 
