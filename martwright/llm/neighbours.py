@@ -81,14 +81,15 @@ class Voters:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], list[int]]:
-    """Texts and labels of up to LABELLED documents, chosen by a hash of their id."""
+    """Texts and labels of up to LABELLED documents, chosen by a hash of their id; rows that repeat an id give one text."""
     wanted = None
     for label in (0, 1):
         some = labels.filter(F.col("quality") == label).select("doc_id", "quality").distinct().orderBy(
             F.xxhash64("doc_id"), "doc_id").limit(LABELLED // 2)
         wanted = wanted.union(some) if wanted else some
     rows = docs.select("doc_id", utf8("text").alias("text")).join(
-        F.broadcast(stored(wanted, "labelled")), "doc_id").toArrow().to_pylist()  # LABELLED rows at most
+        F.broadcast(stored(wanted, "labelled")), "doc_id").groupBy("doc_id", "quality").agg(
+        F.min("text").alias("text")).toArrow().to_pylist()  # LABELLED rows at most
     rows.sort(key=lambda row: (row["doc_id"], row["text"], row["quality"]))
     return [r["text"] for r in rows], [r["quality"] for r in rows]
 
