@@ -14,24 +14,39 @@ from pyspark.sql import functions as F
 from martwright.llm import benchmark_overlap, neighbours, ngram_join, packing, secrets_scan
 from martwright.llm.common import stored
 
+#: Tells rows apart, as ids may repeat or be missing; from the first stage to the last one that drops rows.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a row number that is stored, so that it is the same whenever they are read."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that resemble those labelled as poor."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     scores = neighbours.score(docs, labels, docs.columns)
-    return scores.filter(F.col("score") >= neighbours.GOOD).drop("score")
+    good = scores.filter(F.col("score") >= neighbours.GOOD).drop("score")
+    return good.withColumn(ROW, F.monotonically_increasing_id())  # stored with the stage's result
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near duplicates."""
-    groups = ngram_join.near_duplicates(docs)
-    return docs.join(stored(groups.filter("doc_id != component_id").select("doc_id"), "repeats"), "doc_id", "left_anti")
+    docs = numbered(docs)
+    groups = ngram_join.near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    first = groups.select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW).groupBy(
+        "component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"))
+    return docs.join(stored(first.select(f"first.{ROW}"), "firsts"), ROW, "left_semi").select(*docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold items of the benchmark."""
-    found = benchmark_overlap.overlaps(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(stored(found.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    docs = numbered(docs)
+    found = benchmark_overlap.overlaps(docs.select(F.col(ROW).alias("doc_id"), "text"),
+                                       spark.read.parquet(f"{root}/benchmark.parquet"))
+    leaks = stored(found.select(F.col("doc_id").alias(ROW)).distinct(), "leaks")
+    return docs.join(leaks, ROW, "left_anti").select(*docs.columns).drop(ROW)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
