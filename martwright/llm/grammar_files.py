@@ -33,18 +33,17 @@ MARK = b"RPG1"
 SHARD_IDS = 2_000_000
 #: Pairs that occur less often in a shard aren't worth a rule.
 LEAST_COUNT = 64
-ROUNDS = 6
-PAIRS_A_ROUND = 1024
 _BINS = 1 << 20
+#: Stands for a missing document id in files.
+NO_ID = -1 << 63
 
 FILES = "file string, first_doc long, last_doc long, n_ids long, n_symbols long"
-DOCUMENTS = pa.schema([("file", pa.string()), ("doc_id", pa.int64()), ("file_start", pa.int64()),
-                       ("ids", pa.binary())])
+DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
 
 
 @dataclass
 class Shard:
-    """Documents' ids as grammar symbols; ``doc_ids`` of null documents are the smallest 64-bit integer."""
+    """Documents' ids as grammar symbols; those without an id have NO_ID."""
 
     doc_ids: np.ndarray
     symbol_starts: np.ndarray
@@ -113,12 +112,13 @@ class Shard:
 
 
 def compress(documents: list[tuple[int, bytes]]) -> Shard:
-    """Re-Pair over the ids of ``(doc_id, ids)``, many pairs in each round.
+    """Re-Pair over the ids of ``(doc_id, ids)``, many pairs in each round, until no pair occurs LEAST_COUNT times.
 
     The pairs of a round are chosen from the most frequent on, so that no
     symbol is the left one of a chosen pair and the right one of another;
     their occurrences then can't overlap, but for runs of one symbol, of which
-    every other pair is taken.
+    every other pair is taken. Only pairs that were frequent before or touch a
+    new symbol can be frequent afterwards, so only these are counted again.
     """
     counts = np.array([len(ids) // 4 for _, ids in documents], np.int64)
     symbols = np.frombuffer(b"".join(ids for _, ids in documents), "<u4").astype(np.int64)
@@ -126,30 +126,29 @@ def compress(documents: list[tuple[int, bytes]]) -> Shard:
     first_rule = int(symbols.max(initial=0)) + 1
     rules: list[tuple[int, int]] = []
     lengths: list[int] = []
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        keys = symbols[:-1] << 32 | symbols[1:]
-        keys[document[:-1] != document[1:]] = -1
+    again = np.ones(len(symbols), bool)
+    while True:
+        at = np.flatnonzero(again[:-1] & (document[:-1] == document[1:]))
+        keys = symbols[at] << 32 | symbols[at + 1]
         bins = (keys * 0x9E3779B97F4A7C1 >> 24) & _BINS - 1
-        full = np.bincount(bins, minlength=_BINS)
-        least = max(LEAST_COUNT, int(np.partition(full, -2 * PAIRS_A_ROUND)[-2 * PAIRS_A_ROUND]))
-        at = np.flatnonzero((full >= least)[bins] & (keys >= 0))
-        pairs, found = np.unique(keys[at], return_counts=True)
+        often = (np.bincount(bins, minlength=_BINS) >= LEAST_COUNT)[bins]  # few pairs share a bin
+        at, keys = at[often], keys[often]
+        pairs, found = np.unique(keys, return_counts=True)
+        pairs, found = pairs[found >= LEAST_COUNT], found[found >= LEAST_COUNT]
+        if not len(pairs):
+            break
         lefts, rights, chosen = set(), set(), []
-        for i in np.argsort(-found, kind="stable").tolist():
-            if found[i] < LEAST_COUNT or len(chosen) == PAIRS_A_ROUND:
-                break
-            left, right = int(pairs[i]) >> 32, int(pairs[i]) & 0xFFFFFFFF
+        for pair in pairs[np.argsort(-found, kind="stable")].tolist():
+            left, right = pair >> 32, pair & 0xFFFFFFFF
             if left not in rights and right not in lefts:
                 lefts.add(left)
                 rights.add(right)
-                chosen.append(int(pairs[i]))
-        if not chosen:
-            break
+                chosen.append(pair)
         names = np.array(sorted(chosen), np.int64)
-        rank = np.minimum(np.searchsorted(names, keys[at]), len(names) - 1)
-        hit = names[rank] == keys[at]
+        again[:] = False
+        again[at] = True
+        rank = np.minimum(np.searchsorted(names, keys), len(names) - 1)
+        hit = names[rank] == keys
         at, rank = at[hit], rank[hit]
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         place = np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))
@@ -159,9 +158,10 @@ def compress(documents: list[tuple[int, bytes]]) -> Shard:
         symbols[at] = first_rule + len(rules) + rank
         lengths += [size(a) + size(b) for a, b in new]
         rules += new
+        again[at] = again[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, document = symbols[keep], document[keep]
+        symbols, document, again = symbols[keep], document[keep], again[keep]
     starts = lambda n: np.concatenate([[0], np.cumsum(n)]).astype(np.int64)
     return Shard(np.array([d for d, _ in documents], np.int64),
                  starts(np.bincount(document, minlength=len(documents))), starts(counts),
@@ -199,7 +199,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: in
     schema = pa.schema([("file", pa.string()), ("first_doc", pa.int64()), ("last_doc", pa.int64()),
                         ("n_ids", pa.int64()), ("n_symbols", pa.int64())])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (docs.select(F.coalesce("doc_id", F.lit(-1 << 63)).alias("doc_id"), utf8("text").alias("text"))
+    ordered = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), utf8("text").alias("text"))
                .repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id"))
     return stored(ordered.mapInArrow(lambda b: in_batches(shards(b), schema, 1), FILES), "id-files")
 
@@ -210,15 +210,12 @@ def read(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     starts = files.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
 
     def documents(batches):
-        for (name,) in rows_of(batches):
+        for name, first in rows_of(batches):
             for doc, start, ids in Shard.from_bytes(read_file(folder, name)).documents():
-                yield name, doc, start, ids
+                yield None if doc == NO_ID else doc, first + start, ids
 
-    rows = files.select("file").repartition("file").mapInArrow(
-        lambda b: in_batches(documents(b), DOCUMENTS, 1024), "file string, doc_id long, file_start long, ids binary")
-    return rows.join(starts, "file").select(
-        F.expr("nullif(doc_id, -9223372036854775807 - 1)").alias("doc_id"),
-        (F.col("before") + F.col("file_start")).alias("start"), "ids")
+    return starts.repartition("file").mapInArrow(
+        lambda b: in_batches(documents(b), DOCUMENTS, 1024), "doc_id long, start long, ids binary")
 
 
 def document_ids(spark: SparkSession, root: str) -> DataFrame:
