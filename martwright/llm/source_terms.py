@@ -18,7 +18,8 @@ import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,31 +35,46 @@ LEAST_DOCUMENTS = 30
 #: Each term counts as seen so many times more; shares are parts of WHOLE.
 PRIOR, WHOLE = 5, 1_000_000_000
 MOST_TERMS = 50
-#: Postings that a task holds before it passes them on as a run, and runs and postings that are merged at once.
-BLOCK, RUNS, SHARD = 1 << 18, 256, 1 << 20
+#: Postings that a task holds before it passes them on as a run, and runs and terms that are merged at once.
+BLOCK, RUNS, SHARD = 1 << 19, 256, 1 << 20
 #: Sums that a task holds before it passes them on.
 SUMS = 1 << 20
 
-POSTING = "run long, lang string, term binary, source string, n long, docs long"
-POSTINGS = pa.schema([("run", pa.int64()), ("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()),
-                      ("n", pa.int64()), ("docs", pa.int64())])
-FREQUENCY = "lang string, term string, sources array<string>, counts array<long>"
-FREQUENCIES = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())),
+RUN = "run long, term binary, docs long, postings binary"
+TERMS = pa.schema([("run", pa.int64()), ("term", pa.binary()), ("docs", pa.int64()), ("postings", pa.binary())])
+FREQUENCY = "lang string, term string, sources array<long>, counts array<long>"
+FREQUENCIES = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.int64())),
                          ("counts", pa.list_(pa.int64()))])
 CORRECTIONS = pa.schema([("lang", pa.string()), ("source", pa.int64()), ("other", pa.int64()), ("value", pa.int64())])
 
 
-def indexed(rows: Iterable[tuple[str, str, bytes]]) -> Iterator[tuple]:
-    """Postings of ``(lang, source, text)`` in runs, each in the order of language, term and source.
+def indexed(rows: Iterable[tuple[str, str, bytes]], languages: dict[str, dict[str, int]]) -> Iterator[pa.RecordBatch]:
+    """The terms of ``(lang, source, text)`` in sorted runs, each with its documents and its postings.
 
-    Every language and source has a posting without a term, so those whose texts are empty are known too.
+    A term is preceded by its language's number in four bytes. A posting is the
+    source's number in the language and the term's count there, in 64 bits each.
     """
+    prefixes = {lang: number.to_bytes(4, "big") for number, lang in enumerate(languages)}
     counts, documents = defaultdict(Counter), defaultdict(Counter)
 
-    def run() -> Iterator[tuple]:
+    def run() -> Iterator[pa.RecordBatch]:
         number = uuid.uuid4().int >> 65
-        for lang, term, source in sorted((lang, term, source) for (lang, source), terms in counts.items() for term in terms):
-            yield number, lang, term, source, counts[lang, source][term], documents[lang, source][term]
+        for lang in sorted(documents, key=prefixes.get):
+            names = sorted(documents[lang])
+            place = {name: at for at, name in enumerate(names)}
+            parts = [(source, found) for (of, source), found in counts.items() if of == lang]
+            at = np.concatenate([np.fromiter(map(place.__getitem__, found), np.int64, len(found)) for _, found in parts])
+            postings = np.stack([np.repeat([languages[lang][source] for source, _ in parts], [len(found) for _, found in parts]),
+                                 np.concatenate([np.fromiter(found.values(), np.int64, len(found)) for _, found in parts])], 1)
+            postings = postings[np.argsort(at, kind="stable")]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(names)))])
+            for first in range(0, len(names), 1 << 16):
+                some = names[first:first + (1 << 16)]
+                cuts = ends[first:first + len(some) + 1]
+                blobs = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(
+                    (16 * (cuts - cuts[0])).astype(np.int32)), pa.py_buffer(postings[cuts[0]:cuts[-1]].tobytes())])
+                yield pa.record_batch([np.full(len(some), number), pa.array([prefixes[lang] + name for name in some], pa.binary()),
+                                       np.fromiter(map(documents[lang].__getitem__, some), np.int64, len(some)), blobs], schema=TERMS)
         counts.clear()
         documents.clear()
 
@@ -67,8 +83,7 @@ def indexed(rows: Iterable[tuple[str, str, bytes]]) -> Iterator[tuple]:
         terms = TERM.findall(text.lower())
         seen, before = counts[lang, source], len(counts[lang, source])
         seen.update(terms)
-        seen[b""] = 0
-        documents[lang, source].update(set(terms))
+        documents[lang].update(set(terms))
         held += len(seen) - before
         if held >= BLOCK:
             yield from run()
@@ -76,48 +91,74 @@ def indexed(rows: Iterable[tuple[str, str, bytes]]) -> Iterator[tuple]:
     yield from run()
 
 
-def merged(rows: Iterable[tuple]) -> Iterator[tuple]:
-    """One posting for each language, term and source of several runs, in order."""
+def cells(column: pa.Array) -> list:
+    """The values of a column without nulls, of numbers or bytes; several times faster than Arrow's own conversion."""
+    if column.type != pa.binary():
+        return column.to_numpy().tolist()
+    _, ends, data = column.buffers()
+    ends = np.frombuffer(ends, np.int32)[column.offset:column.offset + len(column) + 1].tolist()
+    data = memoryview(data or b"")[ends[0]:ends[-1]].tobytes()
+    return [data[start - ends[0]:end - ends[0]] for start, end in pairwise(ends)]
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of batches whose columns :func:`cells` can read."""
+    for batch in batches:
+        if len(batch):
+            yield from zip(*map(cells, batch.columns), strict=True)
+
+
+def merged(rows: Iterable[tuple]) -> Iterator[tuple[bytes, int, list[bytes]]]:
+    """The terms of several runs in order, each once, with its documents and the postings of all runs."""
     runs = defaultdict(list)
-    for run, *posting in rows:
-        runs[run].append(posting)
-    for postings in runs.values():
-        postings.sort()  # they come in order but for where a shuffle has cut them
-    for (lang, term, source), same in groupby(heapq.merge(*runs.values()), lambda p: tuple(p[:3])):
-        n, docs = map(sum, zip(*(p[3:] for p in same)))
-        yield lang, term, source, n, docs
+    for run, term, docs, postings in rows:
+        runs[run].append((term, docs, postings))
+    for terms in runs.values():
+        terms.sort()  # they come in order but for where a shuffle has cut them
+    for term, same in groupby(heapq.merge(*runs.values()), itemgetter(0)):
+        _, docs, postings = zip(*same)
+        yield term, sum(docs), postings
 
 
-def frequencies(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Per language and term that ``least`` of its documents have: its sources, in order, and its count in each.
+def summed(postings: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The sources of these postings, in order, and the count of each."""
+    numbers, counts = np.frombuffer(b"".join(postings), np.int64).reshape(-1, 2).T
+    sources, at = np.unique(numbers, return_inverse=True)
+    total = np.zeros(len(sources), np.int64)
+    np.add.at(total, at, counts)
+    return sources, total
 
-    The row of the empty term lists all sources of the language, with counts of 0.
+
+def frequencies(docs: DataFrame, languages: dict[str, dict[str, int]], least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """Per language and term that ``least`` of its documents have: the numbers of its sources, and its count in each.
+
+    ``docs`` has lang, source and text as bytes, none of them null.
     """
-    names = [F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")]
-    runs = stored(docs.select(*names, utf8("text").alias("text")).mapInArrow(
-        lambda b: in_batches(indexed(rows_of(b)), POSTINGS, 1 << 16), POSTING), "runs")
+    runs = stored(docs.select("lang", "source", "text").mapInArrow(lambda b: indexed(rows_of(b), languages), RUN), "runs")
     while True:
         size, count = runs.agg(F.count("*"), F.count_distinct("run")).first()
         groups, shards = max(1, -(-count // RUNS)), max(1, -(-size // SHARD))
-        # A shard of one group of runs; random run numbers make the groups even.
-        dealt = runs.withColumn("group", F.pmod("run", F.lit(groups))).repartition(shards, "group", "lang", "term")
+        # A shard of terms of one group of runs; random run numbers make the groups even.
+        dealt = runs.withColumn("group", F.pmod("run", F.lit(groups))).repartition(shards, "group", "term")
         if groups == 1:
             break
 
         def shorter(batches) -> Iterator[tuple]:
             by_group = defaultdict(list)
-            for *posting, group in rows_of(batches):
-                by_group[group].append(posting)
+            for *row, group in rows_in(batches):
+                by_group[group].append(row)
             for group, rows in by_group.items():
-                yield from ((group, *posting) for posting in merged(rows))
+                for term, documents, postings in merged(rows):
+                    yield group, term, documents, np.stack(summed(postings), 1).tobytes()
+
+        runs = stored(dealt.mapInArrow(lambda b: in_batches(shorter(b), TERMS, 1 << 14), RUN), "runs")
 
-        runs = stored(dealt.mapInArrow(lambda b: in_batches(shorter(b), POSTINGS, 1 << 16), POSTING), "runs")
+    names = list(languages)
 
     def kept(batches) -> Iterator[tuple]:
-        for (lang, term), postings in groupby(merged(rows_of(batches)), lambda p: p[:2]):
-            postings = list(postings)
-            if not term or sum(p[4] for p in postings) >= least:
-                yield lang, term.decode(), [p[2] for p in postings], [p[3] for p in postings]
+        for term, documents, postings in merged(rows_in(batches)):
+            if documents >= least:
+                yield names[int.from_bytes(term[:4], "big")], term[4:].decode(), *summed(postings)
 
     return stored(dealt.drop("group").mapInArrow(lambda b: in_batches(kept(b), FREQUENCIES), FREQUENCY), "frequencies")
 
@@ -131,25 +172,23 @@ def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 class Sources:
-    """A language's sources in order, with the totals that their shares refer to and the share of an absent term."""
+    """What a language's sources hold of its kept terms: the totals that shares refer to, and an absent term's share."""
 
-    def __init__(self, names: list[str], totals: list[int]):
-        self.number = {name: k for k, name in enumerate(names)}
+    def __init__(self, totals: list[int]):
         self.totals = np.array(totals, np.int64)
-        self.absent = shares(np.full(len(names), PRIOR), self.totals)
+        self.absent = shares(np.full(len(totals), PRIOR), self.totals)
 
-    def corrections(self, names: list[str], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The sources that have a term, and for each how much that changes its distance from every source, in halves.
+    def corrections(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each source ``at`` that has a term, how much that changes its distance from every source, in halves.
 
         Where both sources have the term, each one's row holds one half of the change, else both.
         """
-        at = np.array([self.number[name] for name in names])
         own = self.absent.copy()
-        own[at] = shares(np.array(counts) + PRIOR, self.totals[at])
+        own[at] = shares(counts + PRIOR, self.totals[at])
         change = np.abs(own[at, None] - own) - np.abs(self.absent[at, None] - self.absent)
         halves = np.full(len(own), 2)
         halves[at] = 1
-        return at, change * halves
+        return change * halves
 
 
 def _share(n: str, total: str, kept: str) -> Column:
@@ -171,22 +210,22 @@ def divergence(docs: DataFrame) -> DataFrame:
     each; other columns are ignored. A language without kept terms has pairs
     of value 0.
     """
-    found = frequencies(docs)
-    # Sources, with what they hold of the kept terms. A result of all pairs of them is feasible only if they are few.
-    terms = found.filter("term != ''")
-    each = found.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("p")).groupBy(
-        "lang", F.col("p.sources").alias("source")).agg(F.sum("p.counts").alias("n"))
-    kept = terms.groupBy("lang").agg(F.count("*").alias("kept"))
-    sources = stored(each.join(kept, "lang", "left").select(
-        "lang", "source", "n", F.coalesce("kept", F.lit(0)).alias("kept")), "sources")
-    languages = defaultdict(list)
-    for row in sources.orderBy("lang", "source").collect():
-        if row["kept"]:
-            languages[row["lang"]].append((row["source"], row["n"] + PRIOR * row["kept"], row["kept"]))
-    held = docs.sparkSession.sparkContext.broadcast(dict(languages))
+    texts = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")), utf8("text").alias("text"))
+    # All tasks know the names of all sources, which are few wherever a result for every pair of them can be stored.
+    languages = defaultdict(dict)
+    for lang, source in texts.select("lang", "source").distinct().orderBy("lang", "source").collect():
+        languages[lang][source] = len(languages[lang])
+    terms = frequencies(texts, dict(languages))
+    parts = terms.select("lang", "term", F.explode(F.arrays_zip("sources", "counts")).alias("p")).select(
+        "lang", "term", F.col("p.sources").alias("number"), F.col("p.counts").alias("n"))
+    totals = {(r["lang"], r["number"]): r["n"] for r in parts.groupBy("lang", "number").agg(F.sum("n").alias("n")).collect()}
+    kept = {r["lang"]: r["count"] for r in terms.groupBy("lang").count().collect()}
+    held = docs.sparkSession.sparkContext.broadcast({
+        lang: [totals.get((lang, k), 0) + PRIOR * kept[lang] for k in range(len(names))]
+        for lang, names in languages.items() if lang in kept})
 
     def corrected(batches) -> Iterator[pa.RecordBatch]:
-        known = {lang: Sources([s for s, *_ in rows], [total for _, total, _ in rows]) for lang, rows in held.value.items()}
+        known = {lang: Sources(totals) for lang, totals in held.value.items()}
         sums: dict[tuple[str, int], np.ndarray] = {}
 
         def passed_on() -> Iterator[pa.RecordBatch]:
@@ -197,9 +236,8 @@ def divergence(docs: DataFrame) -> DataFrame:
             sums.clear()
 
         size = 0
-        for lang, names, counts in rows_of(batches):
-            at, change = known[lang].corrections(names, counts)
-            for source, row in zip(at.tolist(), change):
+        for lang, at, counts in rows_of(batches):
+            for source, row in zip(at, known[lang].corrections(np.array(at), np.array(counts))):
                 if (lang, source) in sums:
                     sums[lang, source] += row
                 else:
@@ -210,9 +248,11 @@ def divergence(docs: DataFrame) -> DataFrame:
                 size = 0
         yield from passed_on()
 
-    numbered = sources.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
-    numbered = stored(numbered.withColumn("absent", _share("0", "n", "kept")), "numbered-sources")
-    side = lambda name, k: numbered.select(
+    rows = [(lang, source, k, totals.get((lang, k), 0), kept.get(lang, 0)) for lang, names in languages.items()
+            for source, k in names.items()]
+    sources = docs.sparkSession.createDataFrame(rows, "lang string, source string, number long, total long, kept long")
+    sources = stored(sources.withColumn("absent", _share("0", "total", "kept")), "sources")
+    side = lambda name, k: sources.select(
         "lang", "kept", F.col("source").alias(name), F.col("number").alias(f"number_{k}"), F.col("absent").alias(f"absent_{k}"))
     changes = terms.select("lang", "sources", "counts").mapInArrow(corrected, "lang string, source long, other long, value long")
     ways = F.array(F.struct("source", "other"), F.struct("other", "source").cast("struct<source:long,other:long>"))
@@ -224,12 +264,11 @@ def divergence(docs: DataFrame) -> DataFrame:
         changes, ["lang", "number_a", "number_b"], "left").select(
         "lang", "source", F.lit("pair").alias("part"), "item", (base + F.coalesce("change", F.lit(0))).alias("value"))
 
-    totals = numbered.select("lang", "source", F.col("n").alias("total"), "kept")
-    whole = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    counts = terms.select("lang", "term", F.aggregate("counts", F.lit(0).cast("long"), lambda s, n: s + n).alias("lang_n"),
-                          F.explode(F.arrays_zip("sources", "counts")).alias("p"))
-    favoured = counts.select("lang", "term", "lang_n", F.col("p.sources").alias("source"), F.col("p.counts").alias("n")).join(
-        totals.join(whole, "lang"), ["lang", "source"]).select(
+    whole = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"))
+    in_lang = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    favoured = terms.select("lang", "term", in_lang.alias("lang_n"), F.explode(F.arrays_zip("sources", "counts")).alias("p")).select(
+        "lang", "term", "lang_n", F.col("p.sources").alias("number"), F.col("p.counts").alias("n")).join(
+        sources.join(whole, "lang"), ["lang", "number"]).select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
         (_share("n", "total", "kept") - _share("lang_n", "lang_total", "kept")).alias("value")).filter("value > 0")
 
