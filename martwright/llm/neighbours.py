@@ -9,6 +9,7 @@ vote with their similarity.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import islice
 from operator import eq
 
@@ -94,33 +95,33 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], lis
     return [r["text"] for r in rows], [r["quality"] for r in rows]
 
 
-def score(docs: DataFrame, labels: DataFrame, keep: list[str | Column]) -> DataFrame:
-    """``keep`` columns of every document, and score: how much it resembles documents of quality 1.
+def learn(docs: DataFrame, labels: DataFrame) -> Voters:
+    """The voters among ``docs``; ``labels`` has doc_id and quality (0 or 1; null rows are ignored)."""
+    return Voters.fit(*labelled_texts(docs, labels))
 
-    ``labels`` has doc_id and quality (0 or 1; null rows are ignored). Empty and
-    null texts score 0, and so does every text when nothing is labelled.
+
+def score(docs: DataFrame, voters: Voters) -> Column:
+    """How much each text of ``docs`` resembles voters of quality 1, from 0 to 1.
+
+    Only texts are sent to Python and only scores come back, whatever other
+    columns there are. Empty and null texts score 0, and so does every text if
+    there are no voters.
     """
-    voters = Voters.fit(*labelled_texts(docs, labels))
     held = docs.sparkSession.sparkContext.broadcast((voters.projection, voters.vectors, voters.labels))
-    rows = docs.select(*keep, F.col("text").alias("_text"))
-    kept = rows.drop("_text").schema
-    schema = kept.add("score", "double")
 
-    def scored(batches):
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         voters = Voters(*held.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                block = batch.slice(at, BLOCK)
-                values = voters.score(block.column(block.num_columns - 1).to_pylist())
-                yield pa.RecordBatch.from_arrays([*block.columns[:-1], pa.array(values, pa.float64())],
-                                                 [*block.schema.names[:-1], "score"])
+        for texts in batches:
+            parts = [voters.score(texts[at:at + BLOCK].to_pylist()) for at in range(0, len(texts), BLOCK)]
+            yield pa.array(np.concatenate([*parts, np.zeros(0)]), pa.float64())
 
-    return rows.withColumn("_text", utf8("_text")).mapInArrow(scored, schema)
+    return F.arrow_udf(scored, "double")(utf8("text"))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Score ``documents``; a quarter is held out, whose labels are not learnt from."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = spark.read.parquet(f"{root}/labels.parquet").filter(~held_out)
-    scores = score(spark.read.parquet(f"{root}/documents.parquet"), labels, ["doc_id"])
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    scores = docs.select("doc_id", held_out.alias("held_out"), score(docs, learn(docs, labels)).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -5,9 +5,9 @@ with its own transpose holds the overlap of every two documents. Spark deals
 out the columns in blocks. Two things keep the product small, and exact:
 
 * Two sets of similarity s share one of the rarest (1 - s) of their members,
-  in any order of rarity, so only these columns are multiplied. Their overlap
-  and the sizes of both sets bound the whole overlap from above, and pairs
-  below the bound are dropped. What remains is compared member by member.
+  in any order of rarity, so only pairs that meet in these columns are
+  multiplied out. Block by block of columns, each pair's overlap is added up,
+  and a pair is dropped once what is left of both sets can't lift it to the limit.
 * Only connections count. Each document of a column is first compared with the
   column's smallest one alone, which joins up large groups of near copies in
   as many pairs as there are copies. After that, only pairs from different
@@ -35,7 +35,11 @@ PERCENT = 80
 #: N-grams known to be frequent are ranked after all others. Which ones are known changes the amount of
 #: work, never the result, so the list sent to the tasks holds the most frequent ones up to this number.
 LISTED = 1 << 20
-SEEN_IN_BATCH, SEEN = 2, 8
+SEEN_IN_PART, SEEN = 2, 8
+#: Documents whose n-grams a task holds at once.
+PART = 2048
+#: Blocks of columns, by hash, in which overlaps are added up.
+BLOCKS = 4
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FLAGS = 1 << 24
@@ -64,10 +68,11 @@ def frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def counted(batches):
         for batch in batches:
-            sets = [shingles(text) for text in batch.column(0).to_pylist()]
-            found, seen = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
-            often = seen >= SEEN_IN_BATCH
-            yield pa.record_batch([pa.array(found[often]), pa.array(seen[often])], schema=schema)
+            for at in range(0, len(batch), PART):
+                sets = [shingles(text) for text in batch.column(0)[at:at + PART].to_pylist()]
+                found, seen = np.unique(np.concatenate(sets), return_counts=True)
+                often = seen >= SEEN_IN_PART
+                yield pa.record_batch([pa.array(found[often]), pa.array(seen[often])], schema=schema)
 
     totals = stored(docs.select(utf8("text")).mapInArrow(counted, "shingle long, seen long")
                     .groupBy("shingle").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= SEEN), "frequent")
@@ -125,18 +130,26 @@ def _linked(pairs: DataFrame, table: DataFrame, docs: DataFrame) -> DataFrame:
         pairs.join(side("a"), "a").join(side("b"), "b")
         .filter(_enough(F.size(F.array_intersect("rare_a", "rare_b")) + rest)).select("a", "b", "n_a", "n_b"), "pairs")
     ids = stored(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-documents")
-    schema = pa.schema([("doc_id", pa.int64()), ("members", pa.list_(pa.int64()))])
+    blocks = [f"block{k}" for k in range(BLOCKS)]
+    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.list_(pa.int64())) for name in blocks)])
+    bounds = np.array([(k << 64) // BLOCKS - (1 << 63) for k in range(1, BLOCKS)], np.int64)
 
     def sets(batches) -> Iterator[tuple]:
         for doc, text in rows_of(batches):
-            yield doc, shingles(text)
+            members = shingles(text)
+            yield doc, *np.split(members, np.searchsorted(members, bounds))
 
     members = docs.select("doc_id", utf8("text")).join(ids, "doc_id", "left_semi").mapInArrow(
-        lambda b: in_batches(sets(b), schema, 1024), "doc_id long, members array<long>")
+        lambda b: in_batches(sets(b), schema, 1024), "doc_id long" + "".join(f", {name} array<long>" for name in blocks))
     members = stored(members.dropDuplicates(["doc_id"]), "pair-sets")
-    of = lambda k: members.select(F.col("doc_id").alias(k), F.col("members").alias(f"members_{k}"))
-    return possible.join(of("a"), "a").join(of("b"), "b").filter(
-        _enough(F.size(F.array_intersect("members_a", "members_b")))).select("a", "b")
+    left = possible.select("*", F.lit(0).alias("shared"), F.col("n_a").alias("rest_a"), F.col("n_b").alias("rest_b"))
+    for name in blocks:
+        of = lambda k, name=name: members.select(F.col("doc_id").alias(k), F.col(name).alias(f"members_{k}"))
+        left = left.join(of("a"), "a").join(of("b"), "b").select(
+            "a", "b", "n_a", "n_b", (F.col("shared") + F.size(F.array_intersect("members_a", "members_b"))).alias("shared"),
+            *((F.col(f"rest_{k}") - F.size(f"members_{k}")).alias(f"rest_{k}") for k in "ab")).filter(
+            _enough(F.col("shared") + F.least("rest_a", "rest_b")))
+    return left.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from martwright.llm.common import let, stored
 
 #: A private key in PEM form, line breaks escaped or not; one that is cut off has no end line.
-PEM = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----(?:[\s\S]{1,20000}?-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-       r"|(?:(?:\\[rn]|\s){1,4}[A-Za-z0-9+/=]{16,}+){1,200}+)")
+PEM = (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+       r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----|(?:(?:\\[rn]|\s){1,4}[A-Za-z0-9+/=]{16,}+)++)")
 #: JSON web tokens, and keys that begin as their providers let them begin.
 PREFIXED = (r"(?<![A-Za-z0-9])(?:eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]*|(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])|gh[pousr]_[A-Za-z0-9]{36,}"
             r"|github_pat_\w{22,}|glpat-[\w-]{20,}|sk-(?=[A-Za-z_-]*[0-9])[\w-]{20,}|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}"
@@ -148,14 +148,15 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
 
 def masked(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents with each of the ``found`` secrets replaced by MASK; other texts stay as they are."""
-    numbers = found.groupBy("key").agg(F.collect_set("number").alias("_numbers"))
-    found_in = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    clean = let(F.split("text", CANDIDATE), lambda pieces: F.array_join(F.concat(
-        F.transform(found_in, lambda c, i: F.concat(
-            F.get(pieces, i), F.when(F.array_contains("_numbers", i), MASK).otherwise(c))),
+    numbers = found.groupBy("key").agg(F.collect_set("number").alias("numbers"))
+    rows = docs.select(F.struct("*").alias("doc"), _key().alias("key")).join(numbers, "key", "left")  # whatever columns docs has
+    text = F.col("doc.text")
+    candidates = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    clean = let(F.split(text, CANDIDATE), lambda pieces: F.array_join(F.concat(
+        F.transform(candidates, lambda c, i: F.concat(
+            F.get(pieces, i), F.when(F.array_contains("numbers", i), MASK).otherwise(c))),
         F.slice(pieces, -1, 1)), ""))
-    return docs.withColumn("_key", _key()).join(numbers.withColumnRenamed("key", "_key"), "_key", "left").withColumn(
-        "text", F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    return rows.select(F.col("doc").withField("text", F.when(F.col("numbers").isNull(), text).otherwise(clean)).alias("doc")).select("doc.*")
 
 
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
