@@ -24,11 +24,11 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that resemble those labelled as poor."""
-    labels = spark.read.parquet(f"{root}/labels.parquet")
-    scores = neighbours.score(docs, labels, docs.columns)
-    good = scores.filter(F.col("score") >= neighbours.GOOD).drop("score")
-    return good.withColumn(ROW, F.monotonically_increasing_id())  # stored with the stage's result
+    """Drop documents that resemble those labelled as poor; all stay unless good and poor ones are labelled."""
+    voters = neighbours.learn(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    if len(set(voters.labels.tolist())) == 2:
+        docs = docs.filter(neighbours.score(docs, voters) >= neighbours.GOOD)
+    return docs.withColumn(ROW, F.monotonically_increasing_id())  # stored with the stage's result
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
