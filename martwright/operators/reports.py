@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import days_between, month_label, month_start
@@ -97,10 +97,12 @@ def lineitems_report(lineitem: DataFrame, *, center_how: str = "mean", scale: in
 def first_keys_bound(df: DataFrame, key: str, n: int = PREVIEW_ROWS):
     """The ``n``-th smallest distinct non-null key, or the largest key if there are fewer; None without keys.
 
-    Only the key column is read, and repeats are removed before the shuffle.
+    Only the key column is read, and each task passes on the rows of its own
+    ``n`` smallest keys alone.
     """
-    first = df.select(key).where(F.col(key).isNotNull()).distinct().orderBy(key).limit(n).collect()
-    return first[-1][0] if first else None
+    place = F.dense_rank().over(Window.orderBy(key))
+    first = df.select(key).where(F.col(key).isNotNull()).withColumn("place", place).where(F.col("place") <= n)
+    return first.agg(F.max(key)).first()[0]
 
 
 def rows_with_first_keys(df: DataFrame, key: str, n: int = PREVIEW_ROWS) -> DataFrame:

@@ -17,9 +17,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators import activity, customers, enrich, quality, reconcile, trade
+from martwright.operators import activity, asof, customers, enrich, periods, quality, reconcile, trade
 from martwright.operators import reports as R
-from martwright.plans import publish
+from martwright.plans import publish, versions
 from martwright.plans.workspace import run_database, run_folder
 from martwright.schemas import LINEITEM, RAW_TABLES
 from martwright.sources import scan as S
@@ -230,6 +230,13 @@ def refresh_reports(spark: SparkSession, root: str, target_root: str | None = No
                                    preview)
 
 
+def publish_version(spark: SparkSession, root: str, target_root: str | None = None,
+                    database: str | None = None) -> DataFrame:
+    """Rebuild all five reports in new folders and switch each table once its report is complete."""
+    target_root, database = _targets(spark, target_root, database)
+    return versions.publish_version(spark, report_specs(Tables(spark, root)), target_root, database)
+
+
 # Report variants ----------------------------------------------------------------------
 
 def lineitems_report_median(spark: SparkSession, root: str) -> DataFrame:
@@ -468,6 +475,18 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_history(S.scan(spark, root, "raw_customer_log"))
 
 
+def orders_as_of_customer(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return asof.orders_as_of_customer(t["raw_orders"], t["raw_customer_log"])
+
+
+def buyers_in_any_period(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store a summary of each month's buyers in ``folder``, and answer every range of months from these."""
+    folder = folder or run_folder(spark, "monthly-buyers")
+    periods.monthly_buyers(S.scan_orders(spark, root)).write.mode("overwrite").parquet(folder)
+    return periods.buyers_in_any_period(spark.read.parquet(folder))
+
+
 def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.buyer_retention(S.scan_orders(spark, root))
 

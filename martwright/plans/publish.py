@@ -39,7 +39,7 @@ def qualified(database: str, table: str) -> str:
     return f"{_q(database)}.{_q(table)}"
 
 
-def _text(value: str) -> str:
+def text_literal(value: str) -> str:
     """A SQL string literal for a folder path."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -49,15 +49,15 @@ def write_report(report: DataFrame, path: str) -> None:
 
     The write goes through Spark's file commit protocol: task output becomes
     visible only at job commit, and failed tasks are retried on other
-    executors. An overwrite is not atomic, so callers validate inputs before
-    writing (the typed scans fail on a missing column before any data moves).
+    executors. An overwrite is not atomic: where readers must never miss the earlier
+    report, use :mod:`martwright.plans.versions`.
     """
     report.write.mode("overwrite").parquet(path)
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database if it does not exist, optionally at a given location."""
-    where = "" if location is None else f" LOCATION {_text(location)}"
+    where = "" if location is None else f" LOCATION {text_literal(location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(database)}{where}")
 
 
@@ -106,7 +106,7 @@ def publish_report(spark: SparkSession, database: str, table: str, path: str,
         raise PublishRefused(f"{database}.{table}: " + "; ".join(problems))
     unpublish_report(spark, database, table)
     columns = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {qualified(database, table)} ({columns}) USING parquet LOCATION {_text(path)}")
+    spark.sql(f"CREATE TABLE {qualified(database, table)} ({columns}) USING parquet LOCATION {text_literal(path)}")
     return spark.table(qualified(database, table))
 
 
@@ -181,21 +181,28 @@ def refresh_reports(spark: SparkSession, specs: Mapping[str, ReportSpec], target
     """Rebuild, store and publish every report; one failure does not stop the others.
 
     Reports are independent, so up to ``parallel`` of them run at once, each
-    from its own driver thread: Spark schedules their jobs side by side, and a
-    small report does not wait behind a large one. Within a report the order
+    from its own driver thread, so one report's jobs fill the cores that another's
+    leave free. Within a report the order
     is fixed: write the folder, then publish the table. Each folder is
     replaced whole and each table re-created over it, so a rerun after a
     stopped run leaves exactly what one clean run leaves. Raises
     :class:`RefreshFailed` at the end when any report failed. Returns one row
     per published table with the rows read back from it.
     """
-    def run(spec: ReportSpec) -> DataFrame:
-        return store_and_publish(spark, spec, target_root, database, preview)
+    return attempt_all({table: lambda spec=spec: store_and_publish(spark, spec, target_root, database, preview)
+                        for table, spec in specs.items()}, parallel)
 
+
+def attempt_all(tasks: Mapping[str, Callable[[], DataFrame]], parallel: int = 5) -> DataFrame:
+    """Run the publication of each table, up to ``parallel`` at once, whether or not others fail.
+
+    Raises :class:`RefreshFailed` at the end if any did. Returns one row per
+    published table with the rows read back from it.
+    """
     published: dict[str, DataFrame] = {}
     failures: dict[str, BaseException] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {table: pool.submit(run, spec) for table, spec in specs.items()}
+        futures = {table: pool.submit(task) for table, task in tasks.items()}
         for table, future in futures.items():
             try:
                 published[table] = future.result()
@@ -223,14 +230,5 @@ def publish_stored(spark: SparkSession, root: str, database: str) -> DataFrame:
     Every table is attempted; raises :class:`RefreshFailed` at the end when one
     was refused or its folder is missing. Returns one row per published table.
     """
-    published: dict[str, DataFrame] = {}
-    failures: dict[str, BaseException] = {}
-    for table, folder in REPORT_FOLDERS.items():
-        try:
-            published[table] = publish_named(spark, database, table, f"{root.rstrip('/')}/{folder}")
-        except Exception as err:
-            log.exception("report %s was not published", table)
-            failures[table] = err
-    if failures:
-        raise RefreshFailed(f"reports not published: {sorted(failures)}") from next(iter(failures.values()))
-    return _row_counts(published)
+    return attempt_all({table: lambda table=table, folder=folder: publish_named(spark, database, table, f"{root.rstrip('/')}/{folder}")
+                        for table, folder in REPORT_FOLDERS.items()})

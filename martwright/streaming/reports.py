@@ -1,443 +1,40 @@
-"""Keep reports current while raw files keep arriving.
+"""Reports that stay current while raw files keep arriving.
 
-Each stream watches for new Parquet files of a raw table. Per micro-batch, the
-files are read through the same checked scan as the batch jobs, so a file that
-lacks a required column stops the stream, and their rows are reduced to partial aggregates at the
-report's grain (one row per order, or per month, nation and priority). The
-partials of batch ``N`` are written to ``{store}/partials/batch_id=N``,
-replacing that folder, so a batch that is replayed after a failure or a
-restart overwrites its own output instead of adding to it. Spark's
-checkpoint under ``{store}/checkpoint`` records which files each batch took,
-so after a restart no file is skipped or read twice.
-
-The current report is one aggregation over all partials. Every measure is
-decomposable (counts, exact-unit sums, minima, maxima; means are a sum over a
-count), so the result does not depend on how rows were split into batches,
-and late rows, for example orders dated in an already reported month, simply
-add to their group. A batch counts once the checkpoint lists it as committed:
-what a running or failed batch has written so far is left out. Keeping partials in files instead of the streaming state
-store keeps executor memory flat however many orders are tracked.
-
-Partials accumulate one folder per batch. ``snapshot_*`` merges the latest
-snapshot and every later batch into ``{store}/snapshots/upto=N``; from then
-on the current report reads that snapshot plus only the batches after ``N``
-(partition pruning on ``batch_id``), so reading stays proportional to the
-report's grain rather than to the number of batches. Nothing is deleted:
-older folders are left for the operator's retention policy.
-
-Exact agreement with the batch reports needs ``scale`` (exact money
-arithmetic); with ``scale=None`` sums are plain doubles and may differ in the
-last digits.
+Each runs the batch report over a stream of files, so both give the same rows. Spark's
+state holds one row of totals for each row of the report, whatever the number of
+files, and late rows simply add to their group. For the line report, whose state
+grows with the orders, choose the RocksDB state store and a long trigger interval.
 """
 
 from __future__ import annotations
 
-import re
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
-
-from martwright.functions.dates import days_between, month_label, month_start
-from martwright.functions.measures import (
-    REST,
-    count_equal,
-    mean_from_money_parts,
-    mean_from_parts,
-    money_from_parts,
-    money_total_parts,
-    part_columns,
-)
-from martwright.operators.enrich import attach_nation, offers_enriched
-from martwright.operators.reports import (
-    LINEITEMS_ORDER,
-    ORDER_STATUSES,
-    ORDERS_ORDER,
-    PARTS_ORDER,
-    RETURN_FLAGS,
-    sort_by,
-)
-from martwright.schemas import LINEITEM, ORDERS, PARTSUPP, RawTable
-from martwright.sources.scan import typed
-
-
-@dataclass
-class ReportStream:
-    """A running report stream and the lookups it keeps cached while it runs."""
-
-    query: StreamingQuery
-    cached: tuple[DataFrame, ...] = ()
-
-    def await_termination(self, timeout: int | None = None) -> None:
-        if timeout is None:
-            self.query.awaitTermination()
-        else:
-            self.query.awaitTermination(timeout)
-
-    def stop(self) -> None:
-        """Stop the query and release the cached lookups."""
-        self.query.stop()
-        for df in self.cached:
-            df.unpersist()
-
-    def run_to_end(self) -> None:
-        """Wait until a run over the files available at start finishes, then stop."""
-        try:
-            self.query.awaitTermination()
-        finally:
-            self.stop()
-
-
-def read_arriving(spark: SparkSession, folder: str, table: RawTable,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the paths of Parquet files arriving in ``folder``, one for each of their rows."""
-    reader = spark.readStream.schema(T.StructType([T.StructField(n, t, True) for n, t in table.columns]))
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select("_metadata.file_path")
-
-
-def arrived(batch: DataFrame, table: RawTable) -> DataFrame:
-    """The rows of the files that a micro-batch names, each file checked by its own stored schema."""
-    spark = batch.sparkSession
-    paths = sorted(unquote(r[0]) for r in batch.distinct().collect())  # the files of one trigger
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        schemas = list(pool.map(lambda path: spark.read.parquet(path).schema, paths))
-    alike: dict[str, tuple[T.StructType, list[str]]] = {}
-    for path, schema in zip(paths, schemas):
-        alike.setdefault(schema.json(), (schema, []))[1].append(path)
-    frames = [typed(spark.read.schema(schema).parquet(*group), table, strict=False) for schema, group in alike.values()]
-    frames = frames or [typed(spark.createDataFrame([], T.StructType(
-        [T.StructField(n, t, True) for n, t in table.columns])), table)]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def _partials_path(store: str) -> str:
-    return f"{store.rstrip('/')}/partials"
-
-
-def _run(stream: DataFrame, store: str, partials, available_now: bool,
-         processing_time: str | None) -> StreamingQuery:
-    target = _partials_path(store)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partials(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    writer = stream.writeStream.foreachBatch(write_batch).option(
-        "checkpointLocation", f"{store.rstrip('/')}/checkpoint")
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time is not None:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def _ids(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """The ``name=N`` sub-folder numbers holding committed Parquet files (file listing only)."""
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        m = re.search(rf"/{name}=(\d+)/", f)
-        if m:
-            found.add(int(m.group(1)))
-    return sorted(found)
-
-
-def _snapshots_path(store: str) -> str:
-    return f"{store.rstrip('/')}/snapshots"
-
-
-def _committed(spark: SparkSession, store: str) -> int:
-    """The last batch whose output is complete, as the stream's checkpoint has it; -1 if there is none."""
-    try:
-        files = spark.read.text(f"{store.rstrip('/')}/checkpoint/commits").inputFiles()
-    except AnalysisException:
-        return -1
-    return max((int(f.rsplit("/", 1)[1]) for f in files if f.rsplit("/", 1)[1].isdigit()), default=-1)
-
-
-def _finished(spark: SparkSession, store: str) -> list[int]:
-    """The snapshots that were written to their end."""
-    return _ids(spark, f"{store.rstrip('/')}/finished", "upto")
-
-
-def _live_partials(spark: SparkSession, store: str, schema: T.StructType) -> tuple[DataFrame, int | None]:
-    """Latest snapshot plus every later committed batch; and the last batch id they cover."""
-    columns = [f.name for f in schema.fields]
-    snaps, committed = _finished(spark, store), _committed(spark, store)
-    batches = [b for b in _ids(spark, _partials_path(store), "batch_id") if b <= committed]
-    upto = snaps[-1] if snaps else -1
-    frames = []
-    if snaps:
-        frames.append(spark.read.parquet(f"{_snapshots_path(store)}/upto={upto}").select(*columns))
-    if batches and batches[-1] > upto:
-        later = spark.read.parquet(_partials_path(store)).where(
-            F.col("batch_id").between(upto + 1, committed))
-        frames.append(later.select(*columns))
-    if not frames:
-        return spark.createDataFrame([], schema), None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out, max([upto] + batches)
-
-
-def _snapshot(spark: SparkSession, store: str, schema: T.StructType, merge) -> int | None:
-    live, last = _live_partials(spark, store, schema)
-    snaps = _finished(spark, store)
-    if last is None or (snaps and snaps[-1] >= last):
-        return last
-    merge(live).write.mode("overwrite").parquet(f"{_snapshots_path(store)}/upto={last}")
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{store.rstrip('/')}/finished/upto={last}")
-    return last
-
-
-def _sum_fields(name: str, scale: int) -> list[T.StructField]:
-    return [T.StructField(c, T.DoubleType() if c.endswith(REST) else T.LongType()) for c in part_columns(name, scale)]
-
-
-def lineitem_partials(lines: DataFrame, scale: int) -> DataFrame:
-    """Per order, the decomposable pieces of the line report for one batch of lines."""
-    days = days_between("L_RECEIPTDATE", "L_SHIPDATE")
-    return lines.where(F.col("L_ORDERKEY").isNotNull()).groupBy("L_ORDERKEY").agg(
-        F.count(F.lit(1)).alias("lines"),
-        *money_total_parts("L_EXTENDEDPRICE", scale, "price_total"),
-        *money_total_parts("L_DISCOUNT", scale, "discount_total"),
-        F.count("L_DISCOUNT").alias("discount_n"),
-        *money_total_parts("L_TAX", scale, "tax_total"),
-        F.count("L_TAX").alias("tax_n"),
-        F.sum(days.cast(T.LongType())).alias("days_total"),
-        F.count(days).alias("days_n"),
-        *[count_equal("L_RETURNFLAG", v).alias(f"{v}_lines") for v in RETURN_FLAGS],
-    )
-
-
-def _longs(*names: str) -> list[T.StructField]:
-    return [T.StructField(n, T.LongType()) for n in names]
-
-
-def lineitem_partials_schema(scale: int) -> T.StructType:
-    """Columns of :func:`lineitem_partials`: the order key, then sums and counts."""
-    longs = _longs
-    return T.StructType(
-        longs("L_ORDERKEY", "lines") + _sum_fields("price_total", scale)
-        + _sum_fields("discount_total", scale) + longs("discount_n")
-        + _sum_fields("tax_total", scale)
-        + longs("tax_n", "days_total", "days_n", *[f"{v}_lines" for v in RETURN_FLAGS])
-    )
-
-
-def merge_lineitem_partials(partials: DataFrame) -> DataFrame:
-    """Partials of many batches merged to one row per order, same columns.
-
-    Every partial column is a count or a part sum, so merging is summing.
-    """
-    names = [c for c in partials.columns if c not in ("L_ORDERKEY", "batch_id")]
-    return partials.groupBy("L_ORDERKEY").agg(*[F.sum(n).alias(n) for n in names])
-
-
-def lineitems_from_partials(partials: DataFrame, scale: int) -> DataFrame:
-    """The per-order line report from the partials of any number of batches."""
-    merged = merge_lineitem_partials(partials)
-    return merged.select(
-        "L_ORDERKEY",
-        F.col("lines").alias("count"),
-        money_from_parts("price_total", scale).alias("sum_extendprice"),
-        mean_from_money_parts("discount_total", "discount_n", scale).alias("mean_discount"),
-        mean_from_money_parts("tax_total", "tax_n", scale).alias("mean_tax"),
-        mean_from_parts("days_total", "days_n", None).alias("delivery_days"),
-        *[F.col(f"{v}_lines").alias(f"{v}_return_flags") for v in RETURN_FLAGS],
-    )
-
-
-def start_lineitems_stream(spark: SparkSession, input_folder: str, store: str, *, scale: int = 2,
-                           available_now: bool = False, processing_time: str | None = None,
-                           max_files_per_trigger: int | None = None) -> ReportStream:
-    """Start maintaining the per-order line report from files arriving in ``input_folder``."""
-    stream = read_arriving(spark, input_folder, LINEITEM, max_files_per_trigger)
-    return ReportStream(_run(stream, store, lambda b: lineitem_partials(arrived(b, LINEITEM), scale), available_now,
-                             processing_time))
-
-
-def current_lineitems_report(spark: SparkSession, store: str, *, scale: int = 2,
-                             order: bool = True) -> DataFrame:
-    """The per-order line report over everything the stream has processed so far."""
-    partials, _ = _live_partials(spark, store, lineitem_partials_schema(scale))
-    report = lineitems_from_partials(partials, scale)
-    return sort_by(report, LINEITEMS_ORDER) if order else report
-
-
-def snapshot_lineitems_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
-    """Merge everything processed so far into one snapshot; returns the last batch it covers."""
-    return _snapshot(spark, store, lineitem_partials_schema(scale), merge_lineitem_partials)
-
-
-ORDERS_KEYS = ("O_MONTH", "N_NAME", "O_ORDERPRIORITY")
-
-
-def buyer_nations(customer: DataFrame, nation: DataFrame) -> DataFrame:
-    """Each customer row's key and nation name (null when the nation is unknown)."""
-    buyers = attach_nation(customer.select("C_CUSTKEY", "C_NATIONKEY"), "C_NATIONKEY", nation, "left")
-    return buyers.select("C_CUSTKEY", "N_NAME")
-
-
-def cached_buyer_nations(customer: DataFrame, nation: DataFrame) -> DataFrame:
-    """The buyer lookup, hash-partitioned on the customer key and cached.
-
-    Built once per stream: each micro-batch then shuffles only its own orders
-    to meet the cached partitions, instead of reading and shuffling the whole
-    customer table again. Lost cache blocks are rebuilt from the tables.
-    """
-    buyers = buyer_nations(customer, nation)
-    return buyers.repartition("C_CUSTKEY").persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def orders_partials(orders: DataFrame, buyers: DataFrame, scale: int) -> DataFrame:
-    """Per month, buyer nation and priority, the decomposable order measures of one batch.
-
-    Orders are reduced per buyer first, so a buyer with very many orders meets
-    the lookup as a few rows.
-    """
-    reduced = orders.groupBy(month_start("O_ORDERDATE").alias("O_MONTH"), "O_CUSTKEY", "O_ORDERPRIORITY").agg(
-        F.count("O_ORDERKEY").alias("orders"),
-        *money_total_parts("O_TOTALPRICE", scale, "price_total"),
-        F.count("O_TOTALPRICE").alias("price_n"),
-        F.min("O_TOTALPRICE").alias("price_min"),
-        F.max("O_TOTALPRICE").alias("price_max"),
-        *[count_equal("O_ORDERSTATUS", v).alias(f"{v.lower()}_orders") for v in ORDER_STATUSES],
-    )
-    joined = reduced.join(buyers, reduced["O_CUSTKEY"] == buyers["C_CUSTKEY"], "left")
-    return merge_orders_partials(joined.drop("O_CUSTKEY", "C_CUSTKEY"))
-
-
-def orders_partials_schema(scale: int) -> T.StructType:
-    """Columns of :func:`orders_partials`: the group keys, then sums, counts and extremes."""
-    return T.StructType(
-        [T.StructField("O_MONTH", T.DateType()), T.StructField("N_NAME", T.StringType()),
-         T.StructField("O_ORDERPRIORITY", T.StringType()), T.StructField("orders", T.LongType())]
-        + _sum_fields("price_total", scale)
-        + [T.StructField("price_n", T.LongType()), T.StructField("price_min", T.DoubleType()),
-           T.StructField("price_max", T.DoubleType())]
-        + [T.StructField(f"{v.lower()}_orders", T.LongType()) for v in ORDER_STATUSES]
-    )
-
-
-def merge_orders_partials(partials: DataFrame) -> DataFrame:
-    """Partials of many batches merged to one row per month, nation and priority."""
-    extremes = {"price_min": F.min, "price_max": F.max}
-    names = [c for c in partials.columns if c not in ORDERS_KEYS + ("batch_id",)]
-    return partials.groupBy(*ORDERS_KEYS).agg(
-        *[extremes.get(n, F.sum)(n).alias(n) for n in names])
-
-
-def orders_from_partials(partials: DataFrame, scale: int) -> DataFrame:
-    """The monthly order report from the partials of any number of batches."""
-    merged = merge_orders_partials(partials)
-    return merged.select(
-        month_label("O_MONTH").alias("O_MONTH"), "N_NAME", "O_ORDERPRIORITY",
-        F.col("orders").alias("orders_count"),
-        mean_from_money_parts("price_total", "price_n", scale).alias("avg_order_price"),
-        money_from_parts("price_total", scale).alias("sum_order_price"),
-        F.col("price_min").alias("min_order_price"),
-        F.col("price_max").alias("max_order_price"),
-        *[F.col(f"{v.lower()}_orders").alias(f"{v.lower()}_order_status") for v in ORDER_STATUSES],
-    )
-
-
-def start_orders_stream(spark: SparkSession, input_folder: str, customer: DataFrame,
-                        nation: DataFrame, store: str, *, scale: int = 2,
-                        available_now: bool = False, processing_time: str | None = None,
-                        max_files_per_trigger: int | None = None) -> ReportStream:
-    """Start maintaining the monthly order report; customers and nations are fixed tables."""
-    buyers = cached_buyer_nations(customer, nation)
-    stream = read_arriving(spark, input_folder, ORDERS, max_files_per_trigger)
-    query = _run(stream, store, lambda b: orders_partials(arrived(b, ORDERS), buyers, scale), available_now,
-                 processing_time)
-    return ReportStream(query, (buyers,))
-
-
-def current_orders_report(spark: SparkSession, store: str, *, scale: int = 2,
-                          order: bool = True) -> DataFrame:
-    """The monthly order report over everything the stream has processed so far."""
-    partials, _ = _live_partials(spark, store, orders_partials_schema(scale))
-    report = orders_from_partials(partials, scale)
-    return sort_by(report, ORDERS_ORDER) if order else report
-
-
-def snapshot_orders_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
-    """Merge everything processed so far into one snapshot; returns the last batch it covers."""
-    return _snapshot(spark, store, orders_partials_schema(scale), merge_orders_partials)
-
-
-#: The measured columns of offers, and the prefix of their partial columns.
-OFFER_PRICES = {"P_RETAILPRICE": "retailprice", "PS_SUPPLYCOST": "supplycost"}
-
-
-def parts_partials(offers: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame,
-                   scale: int) -> DataFrame:
-    """Per supplier nation, part type and container, the decomposable measures of one batch of offers."""
-    prices = [[*money_total_parts(column, scale, f"{name}_total"), F.count(column).alias(f"{name}_n"),
-               F.min(column).alias(f"{name}_min"), F.max(column).alias(f"{name}_max")]
-              for column, name in OFFER_PRICES.items()]
-    return offers_enriched(part, offers, supplier, nation).groupBy(*PARTS_ORDER).agg(
-        F.count("P_PARTKEY").alias("offers"), F.sum("P_SIZE").alias("size"), *sum(prices, []))
-
-
-def parts_partials_schema(scale: int) -> T.StructType:
-    """Columns of :func:`parts_partials`: the group keys, then sums, counts and extremes."""
-    fields = [T.StructField(n, T.StringType()) for n in PARTS_ORDER] + _longs("offers", "size")
-    for name in OFFER_PRICES.values():
-        fields += _sum_fields(f"{name}_total", scale) + _longs(f"{name}_n")
-        fields += [T.StructField(f"{name}_{end}", T.DoubleType()) for end in ("min", "max")]
-    return T.StructType(fields)
-
-
-def merge_parts_partials(partials: DataFrame) -> DataFrame:
-    """Partials of many batches merged to one row per supplier nation, part type and container."""
-    names = [c for c in partials.columns if c not in PARTS_ORDER + ("batch_id",)]
-    merge = lambda n: F.min if n.endswith("_min") else F.max if n.endswith("_max") else F.sum
-    return partials.groupBy(*PARTS_ORDER).agg(*[merge(n)(n).alias(n) for n in names])
-
-
-def parts_from_partials(partials: DataFrame, scale: int) -> DataFrame:
-    """The parts report from the partials of any number of batches."""
-    def stats(name: str) -> list:
-        mean = mean_from_money_parts(f"{name}_total", f"{name}_n", scale)
-        return [mean.alias(f"mean_{name}"), F.col(f"{name}_min").alias(f"min_{name}"),
-                F.col(f"{name}_max").alias(f"max_{name}")]
 
-    average = lambda name: mean_from_money_parts(f"{name}_total", f"{name}_n", scale).alias(f"avg_{name}")
-    return merge_parts_partials(partials).select(
-        *PARTS_ORDER, F.col("offers").alias("parts_count"), average("retailprice"), "size", *stats("retailprice"),
-        average("supplycost"), *stats("supplycost"))
+from martwright.operators import reports as R
+from martwright.schemas import LINEITEM, ORDERS, PARTSUPP, REPORT_SCHEMAS
+from martwright.streaming.upkeep import arriving_table, keep_current
 
 
-def start_parts_stream(spark: SparkSession, input_folder: str, part: DataFrame, supplier: DataFrame,
-                       nation: DataFrame, store: str, *, scale: int = 2, available_now: bool = False,
-                       processing_time: str | None = None, max_files_per_trigger: int | None = None) -> ReportStream:
-    """Start maintaining the parts report from arriving offers; parts, suppliers and nations are fixed tables."""
-    stream = read_arriving(spark, input_folder, PARTSUPP, max_files_per_trigger)
-    return ReportStream(_run(stream, store, lambda b: parts_partials(arrived(b, PARTSUPP), part, supplier, nation, scale),
-                             available_now, processing_time))
+def start_lineitems_stream(spark: SparkSession, inbox: str, store: str, database: str, *, scale: int | None = 2,
+                           max_files: int | None = None, **trigger) -> StreamingQuery:
+    """Keep table ``lineitems`` current from order-line files arriving in ``inbox``."""
+    report = R.lineitems_report(arriving_table(spark, inbox, LINEITEM, max_files), scale=scale, order=False)
+    return keep_current(report, lambda rows: rows.sortWithinPartitions(*R.LINEITEMS_ORDER), REPORT_SCHEMAS["lineitems"],
+                        store, database, "lineitems", **trigger)
 
 
-def current_parts_report(spark: SparkSession, store: str, *, scale: int = 2, order: bool = True) -> DataFrame:
-    """The parts report over every offer the stream has processed so far."""
-    partials, _ = _live_partials(spark, store, parts_partials_schema(scale))
-    report = parts_from_partials(partials, scale)
-    return sort_by(report, PARTS_ORDER) if order else report
+def start_orders_stream(spark: SparkSession, inbox: str, customer: DataFrame, nation: DataFrame, store: str, database: str, *,
+                        scale: int | None = 2, max_files: int | None = None, **trigger) -> StreamingQuery:
+    """Keep table ``orders`` current from arriving orders; customers and nations are fixed tables."""
+    orders = arriving_table(spark, inbox, ORDERS, max_files)
+    return keep_current(R.orders_report(orders, customer, nation, scale=scale, order=False),
+                        lambda rows: R.sort_by(rows, R.ORDERS_ORDER), REPORT_SCHEMAS["orders"], store, database, "orders", **trigger)
 
 
-def snapshot_parts_store(spark: SparkSession, store: str, *, scale: int = 2) -> int | None:
-    """Merge everything processed so far into one snapshot; returns the last batch it covers."""
-    return _snapshot(spark, store, parts_partials_schema(scale), merge_parts_partials)
+def start_parts_stream(spark: SparkSession, inbox: str, part: DataFrame, supplier: DataFrame, nation: DataFrame, store: str,
+                       database: str, *, scale: int | None = 2, max_files: int | None = None, **trigger) -> StreamingQuery:
+    """Keep table ``parts`` current from arriving offers; parts, suppliers and nations are fixed tables."""
+    offers = arriving_table(spark, inbox, PARTSUPP, max_files)
+    return keep_current(R.parts_report(part, offers, supplier, nation, scale=scale, order=False),
+                        lambda rows: R.sort_by(rows, R.PARTS_ORDER), REPORT_SCHEMAS["parts"], store, database, "parts", **trigger)

@@ -4,7 +4,9 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from martwright.operators import periods
 from martwright.plans import jobs
 from oracle import data_dir
 
@@ -64,3 +66,30 @@ def test_approx_distinct_customers(spark, folder):
     for r in jobs.customers_report_approx_distinct(spark, root).collect():
         truth = exact[tuple(r[k] for k in keys)]
         assert abs(r["unique_customers_count"] - truth) <= math.ceil(0.05 * truth)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_buyers_of_any_period_stay_within_five_percent(spark, folder):
+    days = defaultdict(list)
+    for r in jobs.scan_orders(spark, data_dir(folder)).select("O_CUSTKEY", "O_ORDERDATE").collect():
+        if r.O_CUSTKEY is not None and r.O_ORDERDATE is not None:
+            days[f"{r.O_ORDERDATE:%Y-%m}"].append(r.O_CUSTKEY)
+    got = {(r.from_month, r.to_month): r for r in jobs.buyers_in_any_period(spark, data_dir(folder)).collect()}
+    months = sorted(days)
+    assert len(got) == len(months) * (len(months) + 1) // 2
+    for i, first in enumerate(months):
+        buyers, orders = set(), 0
+        for last in months[i:]:
+            buyers |= set(days[last])
+            orders += len(days[last])
+            assert got[first, last].orders == orders
+            assert abs(got[first, last].buyers - len(buyers)) <= 0.05 * len(buyers)
+
+
+def test_a_new_range_is_answered_from_the_summaries_alone(spark):
+    rows = [(k % 50, f"2021-0{1 + k % 3}-05") for k in range(300)] + [(None, "2021-01-01"), (1, None)]
+    orders = spark.createDataFrame(rows, "O_CUSTKEY long, O_ORDERDATE string").withColumn("O_ORDERDATE", F.to_date("O_ORDERDATE"))
+    summaries = periods.monthly_buyers(orders)
+    for first, last, want in (("2021-01", "2021-02", (200, 50)), ("2021-03", "2021-09", (100, 50)), ("2022-01", "2022-02", (0, 0))):
+        got = periods.buyers_between(summaries, first, last).first()
+        assert (got.orders, round(got.buyers)) == want

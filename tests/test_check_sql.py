@@ -67,6 +67,8 @@ CASES = {
     "scan_region": (jobs.scan_region, SRC, "scan_region", False),
     "scan_lake_uri": (jobs.scan_lake_uri, SRC, "scan_orders", False),
     "input_schema_check": (jobs.input_schema_check, SRC, "input_schema_check", False),
+    "orders_as_of_customer": (jobs.orders_as_of_customer, OPS, "orders_as_of_customer", False),
+    "publish_version": (jobs.publish_version, PLANS, "refresh_reports", False),
     "refresh_reports": (jobs.refresh_reports, PLANS, "refresh_reports", False),
 }
 

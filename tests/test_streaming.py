@@ -1,127 +1,125 @@
-"""Maintained reports over arriving files equal the batch reports, across restarts and failures."""
+"""Tables kept current over arriving files equal the batch results, across restarts and failures."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.plans import jobs
-from martwright.streaming import reports as streams
-from oracle import data_dir
+from martwright.plans import jobs, publish
+from martwright.sqlfiles import sql_text
+from martwright.streaming import activity, reports, upkeep
+from oracle import compare, data_dir
 
 
-def _split(spark, root, table, folder, files):
-    jobs.S.read_stored(spark, root, table).repartition(files).write.parquet(folder)
+@pytest.fixture
+def database(spark, scratch):
+    name = jobs.run_database("streams")
+    publish.ensure_database(spark, name, f"{scratch}/database")
+    return name
+
+
+def split(df, folder, files):
+    df.repartition(files).write.parquet(folder)
     return sorted(Path(folder).glob("part-*.parquet"))
 
 
-def _deliver(files, inbox):
+def deliver(files, inbox):
     Path(inbox).mkdir(parents=True, exist_ok=True)
     for f in files:
         shutil.copy(f, Path(inbox) / f.name)
 
 
-def _bag(df):
+def bag(df):
     return sorted(repr(tuple(r)) for r in df.collect())
 
 
-def test_line_report_stream_survives_restart_and_failed_batch(spark, scratch):
-    root = data_dir("odd")
-    files = _split(spark, root, "raw_lineitem", f"{scratch}/staging", 5)
-    inbox, store = f"{scratch}/inbox", f"{scratch}/store"
-    _deliver(files[:2], inbox)
-    streams.start_lineitems_stream(spark, inbox, store, available_now=True,
-                                   max_files_per_trigger=1).run_to_end()
-    assert streams.snapshot_lineitems_store(spark, store) == 1
-    _deliver(files[2:], inbox)
-
-    calls = []
-
-    def failing(batch):
-        calls.append(1)
-        raise RuntimeError("made-up failure in the middle of a batch")
-
-    query = streams._run(streams.read_arriving(spark, inbox, streams.LINEITEM, 1), store, failing,
-                         available_now=True, processing_time=None)
-    with pytest.raises(Exception):
-        query.awaitTermination()
-    assert calls
-    streams.start_lineitems_stream(spark, inbox, store, available_now=True,
-                                   max_files_per_trigger=2).run_to_end()
-    expected = _bag(jobs.build_lineitems(jobs.Tables(spark, root)))
-    assert _bag(streams.current_lineitems_report(spark, store)) == expected
-    last = streams.snapshot_lineitems_store(spark, store)
-    assert last > 1
-    assert streams.snapshot_lineitems_store(spark, store) == last
-    assert _bag(streams.current_lineitems_report(spark, store)) == expected
-
-
-def test_orders_report_stream_takes_late_orders(spark, scratch):
-    root = data_dir("odd")
-    files = _split(spark, root, "raw_orders", f"{scratch}/staging", 4)
-    inbox, store = f"{scratch}/inbox", f"{scratch}/store"
-    t = jobs.Tables(spark, root)
-    _deliver(files[2:], inbox)
-    streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
-                                available_now=True).run_to_end()
-    partial = streams.current_orders_report(spark, store).count()
-    streams.snapshot_orders_store(spark, store)
-    _deliver(files[:2], inbox)
-    streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
-                                available_now=True, max_files_per_trigger=1).run_to_end()
-    got = streams.current_orders_report(spark, store)
-    assert partial <= got.count()
-    assert _bag(got) == _bag(jobs.build_orders(t))
-
-
-def test_empty_store_gives_empty_report(spark, scratch):
-    assert streams.current_lineitems_report(spark, f"{scratch}/nothing").count() == 0
-    assert streams.current_orders_report(spark, f"{scratch}/nothing").count() == 0
-
-
-@pytest.mark.parametrize("table", ["raw_lineitem", "raw_orders", "raw_partsupp"])
-def test_half_written_batch_is_neither_reported_nor_kept_in_a_snapshot(spark, scratch, table):
+@pytest.mark.parametrize("table", ["lineitems", "orders", "parts"])
+def test_report_streams_equal_the_batch_reports_after_restarts_and_a_failure(spark, scratch, database, monkeypatch, table):
     root = data_dir("odd")
     t = jobs.Tables(spark, root)
-    files = _split(spark, root, table, f"{scratch}/staging", 4)
-    inbox, store = f"{scratch}/inbox", f"{scratch}/store"
-
-    def run():
-        if table == "raw_lineitem":
-            streams.start_lineitems_stream(spark, inbox, store, available_now=True).run_to_end()
-        elif table == "raw_partsupp":
-            streams.start_parts_stream(spark, inbox, t["raw_part"], t["raw_supplier"], t["raw_nation"], store,
-                                       available_now=True).run_to_end()
-        else:
-            streams.start_orders_stream(spark, inbox, t["raw_customer"], t["raw_nation"], store,
-                                        available_now=True).run_to_end()
-
-    current, snapshot, expected = {
-        "raw_lineitem": (streams.current_lineitems_report, streams.snapshot_lineitems_store, jobs.build_lineitems),
-        "raw_orders": (streams.current_orders_report, streams.snapshot_orders_store, jobs.build_orders),
-        "raw_partsupp": (streams.current_parts_report, streams.snapshot_parts_store, jobs.build_parts)}[table]
-    _deliver(files[:2], inbox)
+    raw, fixed, start, expected = {
+        "lineitems": ("raw_lineitem", (), reports.start_lineitems_stream, jobs.build_lineitems),
+        "orders": ("raw_orders", (t["raw_customer"], t["raw_nation"]), reports.start_orders_stream, jobs.build_orders),
+        "parts": ("raw_partsupp", (t["raw_part"], t["raw_supplier"], t["raw_nation"]), reports.start_parts_stream, jobs.build_parts),
+    }[table]
+    files = split(jobs.S.read_stored(spark, root, raw), f"{scratch}/staging", 4)
+    inbox, store = f"{scratch}/in box", f"{scratch}/store"
+    run = lambda: start(spark, inbox, *fixed, store, database, max_files=1, available_now=True).awaitTermination()
+    deliver(files[:2], inbox)
     run()
-    before = _bag(current(spark, store))
-    # What a crash leaves behind while batch 1 is written: some of its files, no commit.
-    shutil.copytree(f"{store}/partials/batch_id=0", f"{store}/partials/batch_id=1")
-    assert _bag(current(spark, store)) == before
-    assert snapshot(spark, store) == 0
-    _deliver(files[2:], inbox)
+    before = bag(spark.table(f"{database}.{table}"))
+    deliver(files[2:3], inbox)
+
+    def fails(*_):
+        raise RuntimeError("made-up failure after a batch was stored")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(upkeep, "switch_table", fails)
+        with pytest.raises(Exception, match="made-up failure"):
+            run()
+    assert bag(spark.table(f"{database}.{table}")) == before  # readers keep the last complete report
+    deliver(files[3:], inbox)
     run()
-    assert _bag(current(spark, store)) == _bag(expected(t))
+    run()
+    assert bag(spark.table(f"{database}.{table}")) == bag(expected(t))
 
 
-def test_file_without_a_required_column_stops_the_stream(spark, scratch):
+def test_file_without_a_required_column_stops_the_stream(spark, scratch, database):
     lines = jobs.S.read_stored(spark, data_dir("odd"), "raw_lineitem")
-    lines.drop("L_EXTENDEDPRICE").coalesce(1).write.parquet(f"{scratch}/in box")
+    lines.drop("L_EXTENDEDPRICE").coalesce(1).write.parquet(f"{scratch}/inbox")
     with pytest.raises(Exception, match="L_EXTENDEDPRICE is missing"):
-        streams.start_lineitems_stream(spark, f"{scratch}/in box", f"{scratch}/store", available_now=True).run_to_end()
+        reports.start_lineitems_stream(spark, f"{scratch}/inbox", f"{scratch}/store", database, available_now=True)
+
+
+def test_stream_reads_dates_stored_as_dates(spark, scratch, database):
+    jobs.S.scan_lineitem(spark, data_dir("odd")).coalesce(2).write.parquet(f"{scratch}/inbox")
+    reports.start_lineitems_stream(spark, f"{scratch}/inbox", f"{scratch}/store", database, available_now=True).awaitTermination()
+    assert bag(spark.table(f"{database}.lineitems")) == bag(jobs.build_lineitems(jobs.Tables(spark, data_dir("odd"))))
+
+
+def sessions_by_hand(events):
+    found, by_user = [], {}
+    for event, user, ts in {(e.event_id, e.user_id, e.ts) for e in events if e.user_id is not None and e.ts is not None}:
+        by_user.setdefault(user, []).append(ts)
+    for user, times in by_user.items():
+        run = []
+        for ts in sorted(times):
+            if run and ts - run[-1] > timedelta(minutes=30):
+                found.append((user, run[0], run[-1], len(run)))
+                run = []
+            run.append(ts)
+        found.append((user, run[0], run[-1], len(run)))
+    return sorted(found)
+
+
+def test_sessions_take_late_and_repeated_events(spark, scratch, database):
+    events = spark.read.parquet(f"{data_dir('odd')}/events.parquet").select(*activity.EVENTS.fieldNames())
+    exact = [(9_000_000 + k, f"2024-03-01 {t}", 777_777, "view", None, None) for k, t in enumerate(
+        ["10:00:00", "10:30:00", "11:00:00.000001", "11:45:00", "11:29:00", "11:29:00", "23:50:00"])]  # gaps around the limit
+    made_up = spark.createDataFrame([*exact, exact[0]], "event_id long, ts string, user_id long, event_type string, value double, props string")
+    events = events.union(made_up.withColumn("ts", F.col("ts").cast("timestamp_ntz")))
+    files = split(events, f"{scratch}/staging", 5)
+    inbox, store = f"{scratch}/inbox", f"{scratch}/store"
+    for part in (files[3:], [*files[:1], files[4]], files[1:3]):
+        deliver(part, inbox)
+        activity.start_sessions_stream(spark, inbox, store, database, max_files=2, available_now=True).awaitTermination()
+    assert sorted(map(tuple, spark.table(f"{database}.sessions").collect())) == sessions_by_hand(events.collect())
 
 
-def test_stream_reads_dates_stored_as_dates(spark, scratch):
-    typed = jobs.S.scan_lineitem(spark, data_dir("odd"))
-    typed.coalesce(2).write.parquet(f"{scratch}/in box")
-    streams.start_lineitems_stream(spark, f"{scratch}/in box", f"{scratch}/store", available_now=True).run_to_end()
-    assert _bag(streams.current_lineitems_report(spark, f"{scratch}/store")) == _bag(
-        jobs.build_lineitems(jobs.Tables(spark, data_dir("odd"))))
+def test_orders_without_lines_are_reported_whatever_comes_first(spark, scratch, database):
+    root = data_dir("odd")
+    orders = split(jobs.S.read_stored(spark, root, "raw_orders"), f"{scratch}/orders", 3)
+    lines = split(jobs.S.read_stored(spark, root, "raw_lineitem"), f"{scratch}/lines", 3)
+    run = lambda: activity.start_unshipped_stream(
+        spark, f"{scratch}/in/orders", f"{scratch}/in/lines", f"{scratch}/store", database, max_files=1, available_now=True).awaitTermination()
+    deliver(orders[:2], f"{scratch}/in/orders")
+    deliver(lines[:1], f"{scratch}/in/lines")
+    run()
+    early = spark.table(f"{database}.unshipped").count()
+    deliver(lines[1:], f"{scratch}/in/lines")
+    deliver(orders[2:], f"{scratch}/in/orders")
+    run()
+    found = spark.table(f"{database}.unshipped")
+    assert compare(found, root, sql_text("martwright.streaming", "orders_without_lines")) != early
