@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm.common import in_batches, rows_of, utf8, words
+from martwright.llm.common import in_batches, rows_of, stored, utf8, words
 
 SEED = 4
 BLOCK_WORDS = 2_000_000
@@ -148,8 +148,10 @@ def overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     total = items.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     blocks = max(1, -(-total // BLOCK_WORDS))
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_in_block(docs, [(r["item_id"], bytes(r["text"])) for r in items.filter(block == k).collect()])
-             for k in range(blocks)]
+    found = []
+    for k in range(blocks):  # one block at a time is held, by the driver as by the tasks
+        rows = [(r["item_id"], bytes(r["text"])) for r in items.filter(block == k).collect()]
+        found.append(stored(_in_block(docs, rows), "overlaps"))
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("score", "last_word")).alias("best")).select("doc_id", "item_id", "best.*")
 

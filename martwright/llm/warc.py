@@ -100,8 +100,9 @@ def write(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
     """
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("digest", F.sha1("payload"))
-    shared = (rows.filter(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest")
-              .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).filter("copies > 1"))
+    # Stored first, so that Spark can split the rows of a payload that very many pages share among tasks.
+    shared = stored(rows.filter(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest").agg(
+        F.max("page_id").alias("response"), F.count("*").alias("copies")).filter("copies > 1"), "shared-payloads")
     refers_to = F.when(F.col("response") != F.col("page_id"), F.col("response"))
     records = rows.join(shared, "digest", "left").select(
         "page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
