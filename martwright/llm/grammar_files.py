@@ -82,12 +82,15 @@ class Shard:
 
     def documents(self) -> Iterator[tuple[int, int, bytes]]:
         """Each document's id, its first id's place in the file, and its ids."""
-        rules = self.expansions()
-        known = {int(s): struct.pack("<I", s) for s in np.unique(self.symbols) if s < self.first_rule}
-        known |= {self.first_rule + i: ids for i, ids in enumerate(rules)}
-        bounds = self.symbol_starts.tolist()
-        for k, (doc, start) in enumerate(zip(self.doc_ids.tolist(), self.id_starts.tolist())):
-            yield doc, start, b"".join(map(known.__getitem__, self.symbols[bounds[k]:bounds[k + 1]].tolist()))
+        # The ids of all symbols in one row: first those that stand for themselves, then what each rule expands to.
+        table = np.concatenate([np.arange(self.first_rule, dtype="<u4"), np.frombuffer(b"".join(self.expansions()), "<u4")])
+        sizes = np.concatenate([np.ones(self.first_rule, np.int64), self.lengths])
+        places, symbols = np.cumsum(sizes) - sizes, self.symbols.astype(np.int64)
+        counts = sizes[symbols]
+        ids = table[np.repeat(places[symbols] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())].tobytes()
+        bounds = self.id_starts.tolist()
+        for doc, start, end in zip(self.doc_ids.tolist(), bounds, bounds[1:]):
+            yield doc, start, ids[4 * start:4 * end]
 
     def decode(self, document: int, start: int, count: int) -> np.ndarray:
         """``count`` ids of the file's ``document``-th document from ``start`` on, without expanding the rest."""
