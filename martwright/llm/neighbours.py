@@ -34,15 +34,16 @@ BLOCK, BLOCK_BYTES = 256, 1 << 21
 
 def features(texts: list[bytes]) -> np.ndarray:
     """Root shares of hashed byte pairs and of repeated words, a row for each text; a text under two bytes has none."""
-    out = np.zeros((len(texts), FEATURES), np.float32)
-    stammer = np.zeros((len(texts), 1), np.float32)
+    out = np.zeros((len(texts), FEATURES + 1), np.float32)
     for row, text in enumerate(texts):
+        pairs = out[row, :FEATURES]
         for at in range(0, max(len(text) - 1, 0), BLOCK_BYTES):
             data = np.frombuffer(text, np.uint8)[at:at + BLOCK_BYTES + 1].astype(np.uint32)
-            out[row] += np.bincount((data[:-1] * 257 + data[1:]) * 40503 >> 4 & FEATURES - 1, minlength=FEATURES)
+            pairs += np.bincount((data[:-1] * 257 + data[1:]) * 40503 >> 4 & FEATURES - 1, minlength=FEATURES)
+        pairs /= max(pairs.sum(), 1)
         words = text.split()
-        stammer[row] = sum(map(eq, words, islice(words, 1, None))) / max(1, len(words))
-    return np.sqrt(np.hstack([out / np.maximum(out.sum(1, keepdims=True), 1), stammer]))
+        out[row, FEATURES] = sum(map(eq, words, islice(words, 1, None))) / max(1, len(words))
+    return np.sqrt(out, out=out)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -65,8 +66,8 @@ class Voters:
         for _ in range(4):  # power iteration towards the leading singular vectors
             basis = np.linalg.qr(found.T @ (found @ basis))[0]
         turn = np.linalg.svd(found @ basis, full_matrices=False)[2][:DIMENSIONS]
-        projection = (weights[:, None] * (basis @ turn.T)).astype(np.float32)
-        return cls(projection, _unit(features(texts) @ projection), np.array(labels, np.float32))
+        latent = basis @ turn.T
+        return cls((weights[:, None] * latent).astype(np.float32), _unit(found @ latent), np.array(labels, np.float32))
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """The share of label 1 among the nearest vectors' votes; 0 for texts without features or without voters."""

@@ -35,9 +35,9 @@ PERCENT = 80
 #: N-grams known to be frequent are ranked after all others. Which ones are known changes the amount of
 #: work, never the result, so the list sent to the tasks holds the most frequent ones up to this number.
 LISTED = 1 << 20
-SEEN_IN_PART, SEEN = 2, 8
-#: Documents whose n-grams a task holds at once.
-PART = 2048
+SEEN = 8
+#: Texts that a task holds at once.
+PART = 1024
 #: Blocks of columns, by hash, in which overlaps are added up.
 BLOCKS = 4
 
@@ -68,11 +68,11 @@ def frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def counted(batches):
         for batch in batches:
-            for at in range(0, len(batch), PART):
-                sets = [shingles(text) for text in batch.column(0)[at:at + PART].to_pylist()]
-                found, seen = np.unique(np.concatenate(sets), return_counts=True)
-                often = seen >= SEEN_IN_PART
-                yield pa.record_batch([pa.array(found[often]), pa.array(seen[often])], schema=schema)
+            parts = (batch.column(0)[at:at + PART].to_pylist() for at in range(0, len(batch), PART))
+            members = np.concatenate([np.zeros(0, np.int64), *(shingles(text) for part in parts for text in part)])
+            members.sort()  # in place, and only n-grams that repeat are looked at further: a batch can hold very many
+            found, seen = np.unique(members[1:][members[1:] == members[:-1]], return_counts=True)
+            yield pa.record_batch([pa.array(found), pa.array(seen + 1)], schema=schema)
 
     totals = stored(docs.select(utf8("text")).mapInArrow(counted, "shingle long, seen long")
                     .groupBy("shingle").agg(F.sum("seen").alias("seen")).filter(F.col("seen") >= SEEN), "frequent")
