@@ -17,7 +17,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators import activity, asof, customers, enrich, periods, quality, reconcile, trade
+from martwright.operators import activity, asof, baskets, customers, enrich, flows, periods, quality, reconcile, trade
 from martwright.operators import reports as R
 from martwright.plans import publish, versions
 from martwright.plans.workspace import run_database, run_folder
@@ -487,6 +487,18 @@ def buyers_in_any_period(spark: SparkSession, root: str, folder: str | None = No
     return periods.buyers_in_any_period(spark.read.parquet(folder))
 
 
+def lines_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    return flows.lines_in_transit(S.scan_lineitem(spark, root), scale=MONEY_SCALE)
+
+
+def event_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return flows.event_funnel(S.read_stored(spark, root, "events"))
+
+
+def parts_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.parts_bought_together(S.scan(spark, root, "raw_lineitem", parse_dates=False))
+
+
 def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.buyer_retention(S.scan_orders(spark, root))
 

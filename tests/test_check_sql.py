@@ -68,6 +68,9 @@ CASES = {
     "scan_lake_uri": (jobs.scan_lake_uri, SRC, "scan_orders", False),
     "input_schema_check": (jobs.input_schema_check, SRC, "input_schema_check", False),
     "orders_as_of_customer": (jobs.orders_as_of_customer, OPS, "orders_as_of_customer", False),
+    "lines_in_transit": (jobs.lines_in_transit, OPS, "lines_in_transit", False),
+    "event_funnel": (jobs.event_funnel, OPS, "event_funnel", False),
+    "parts_bought_together": (jobs.parts_bought_together, OPS, "parts_bought_together", False),
     "publish_version": (jobs.publish_version, PLANS, "refresh_reports", False),
     "refresh_reports": (jobs.refresh_reports, PLANS, "refresh_reports", False),
 }
