@@ -6,8 +6,8 @@ out the columns in blocks. Two things keep the product small, and exact:
 
 * Two sets of similarity s share one of the rarest (1 - s) of their members,
   in any order of rarity, so only pairs that meet in these columns are
-  multiplied out. Block by block of columns, each pair's overlap is added up,
-  and a pair is dropped once what is left of both sets can't lift it to the limit.
+  multiplied out. A pair's overlap is added up over blocks of columns, and the
+  pair is dropped if what is left after the first can't lift it to the limit.
 * Only connections count. Each document of a column is first compared with the
   column's smallest one alone, which joins up large groups of near copies in
   as many pairs as there are copies. After that, only pairs from different
@@ -19,6 +19,7 @@ Documents with equal sets stand for each other throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -142,14 +143,12 @@ def _linked(pairs: DataFrame, table: DataFrame, docs: DataFrame) -> DataFrame:
     members = docs.select("doc_id", utf8("text")).join(ids, "doc_id", "left_semi").mapInArrow(
         lambda b: in_batches(sets(b), schema, 1024), "doc_id long" + "".join(f", {name} array<long>" for name in blocks))
     members = stored(members.dropDuplicates(["doc_id"]), "pair-sets")
-    left = possible.select("*", F.lit(0).alias("shared"), F.col("n_a").alias("rest_a"), F.col("n_b").alias("rest_b"))
-    for name in blocks:
-        of = lambda k, name=name: members.select(F.col("doc_id").alias(k), F.col(name).alias(f"members_{k}"))
-        left = left.join(of("a"), "a").join(of("b"), "b").select(
-            "a", "b", "n_a", "n_b", (F.col("shared") + F.size(F.array_intersect("members_a", "members_b"))).alias("shared"),
-            *((F.col(f"rest_{k}") - F.size(f"members_{k}")).alias(f"rest_{k}") for k in "ab")).filter(
-            _enough(F.col("shared") + F.least("rest_a", "rest_b")))
-    return left.select("a", "b")
+    of = lambda k: members.select(F.col("doc_id").alias(k), *(F.col(name).alias(f"{name}_{k}") for name in blocks))
+    overlap = lambda names: reduce(Column.__add__, [F.size(F.array_intersect(f"{name}_a", f"{name}_b")) for name in names])
+    rest = F.least(*(F.col(f"n_{k}") - F.size(f"{blocks[0]}_{k}") for k in "ab"))
+    # The first block's overlap rules out most pairs; only for others are the remaining blocks added up.
+    return possible.join(of("a"), "a").join(of("b"), "b").filter(
+        _enough(overlap(blocks[:1]) + rest) & _enough(overlap(blocks))).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
