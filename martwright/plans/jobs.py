@@ -17,9 +17,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators import activity, asof, baskets, customers, enrich, flows, periods, quality, reconcile, trade
+from martwright.operators import activity, asof, baskets, customers, enrich, flows, periods, quality, reconcile, stock, trade
 from martwright.operators import reports as R
-from martwright.plans import publish, versions
+from martwright.plans import dependence, order_load, publish, supplier_changes, versions
 from martwright.plans.workspace import run_database, run_folder
 from martwright.schemas import LINEITEM, RAW_TABLES
 from martwright.sources import scan as S
@@ -428,6 +428,22 @@ def reports_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.reports_reconcile(t, reports, scale=MONEY_SCALE)
 
 
+def clean_order_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store accepted orders and lines, and all others with their reason, in the new ``folder``; returns the counts."""
+    t = Tables(spark, root, parse_dates=False, strict=True)
+    return order_load.clean_order_load(t["raw_orders"], t["raw_lineitem"], folder or run_folder(spark, "order-load"))
+
+
+def apply_supplier_changes(spark: SparkSession, root: str, target_root: str | None = None,
+                           database: str | None = None) -> DataFrame:
+    """Apply the supplier log under ``root`` to the stored suppliers; returns these."""
+    target_root = target_root or run_folder(spark, "suppliers")
+    database = database or run_database("suppliers")
+    publish.ensure_database(spark, database, f"{target_root}/_database")
+    supplier_changes.apply_changes(S.scan(spark, root, "raw_supplier_log", parse_dates=False), target_root, database)
+    return supplier_changes.current_suppliers(spark, database)
+
+
 # Activity -------------------------------------------------------------------------------
 
 def delivery_days_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -499,6 +515,16 @@ def parts_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return baskets.parts_bought_together(S.scan(spark, root, "raw_lineitem", parse_dates=False))
 
 
+def stock_run_out(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stock.stock_run_out(t["raw_partsupp"], t["raw_lineitem"])
+
+
+def supplier_dependence(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rank suppliers by how much the part network relies on them; work is stored in the new ``folder``."""
+    return dependence.supplier_dependence(S.scan_partsupp(spark, root), folder or run_folder(spark, "dependence"))
+
+
 def buyer_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.buyer_retention(S.scan_orders(spark, root))
 

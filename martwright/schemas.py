@@ -122,6 +122,14 @@ SUPPLIER = RawTable(
     ("S_SUPPKEY", "S_NATIONKEY", "S_ACCTBAL"),
 )
 
+#: Every change to a supplier as it arrived. Of one supplier's changes, a higher version is newer.
+SUPPLIER_LOG = RawTable(
+    "raw_supplier_log",
+    (("SL_RECORDNO", BIGINT), ("SL_LOADDATE", STRING), ("SL_VERSION", BIGINT), ("SL_CHANGE", STRING), *SUPPLIER.columns),
+    ("SL_RECORDNO", "SL_VERSION", "SL_CHANGE", *SUPPLIER.required),
+    ("SL_LOADDATE",),
+)
+
 PART = RawTable(
     "raw_part",
     (
@@ -172,7 +180,7 @@ REGION = RawTable(
 )
 
 RAW_TABLES: tuple[RawTable, ...] = (LINEITEM, ORDERS, CUSTOMER, SUPPLIER, PART, PARTSUPP, NATION, REGION)
-RAW_BY_NAME = {t.name: t for t in (*RAW_TABLES, CUSTOMER_LOG)}
+RAW_BY_NAME = {t.name: t for t in (*RAW_TABLES, CUSTOMER_LOG, SUPPLIER_LOG)}
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:

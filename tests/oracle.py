@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 RAW_TABLES = ("raw_lineitem", "raw_orders", "raw_customer", "raw_supplier", "raw_part",
-              "raw_partsupp", "raw_nation", "raw_region", "raw_customer_log", "events")
+              "raw_partsupp", "raw_nation", "raw_region", "raw_customer_log", "raw_supplier_log", "events")
 
 
 def data_dir(name: str) -> str:

@@ -71,6 +71,9 @@ CASES = {
     "lines_in_transit": (jobs.lines_in_transit, OPS, "lines_in_transit", False),
     "event_funnel": (jobs.event_funnel, OPS, "event_funnel", False),
     "parts_bought_together": (jobs.parts_bought_together, OPS, "parts_bought_together", False),
+    "stock_run_out": (jobs.stock_run_out, OPS, "stock_run_out", False),
+    "clean_order_load": (jobs.clean_order_load, PLANS, "clean_order_load", False),
+    "apply_supplier_changes": (jobs.apply_supplier_changes, PLANS, "apply_supplier_changes", False),
     "publish_version": (jobs.publish_version, PLANS, "refresh_reports", False),
     "refresh_reports": (jobs.refresh_reports, PLANS, "refresh_reports", False),
 }
