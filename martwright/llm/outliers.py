@@ -9,6 +9,8 @@ it, by Mahalanobis distance, are rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from martwright.llm.common import SPACES, let, stored, words
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20
-#: The share of a group's documents that the estimates rest on, and how often it is chosen anew.
-CORE, STEPS = 0.6, 3
+#: The share of a group's documents that the estimates rest on. It is chosen anew until the logarithm of the
+#: determinant of their covariance falls by less than LEAST_FALL.
+CORE, LEAST_FALL = 0.6, 0.01
 #: By statistic, the least spread that a group is taken to have; as if so many further documents had it.
 SPREAD, PRIOR = {"length": 0.06, "symbols": 0.08, "capitals": 0.06, "lines": 0.1, "repeats": 0.2}, 30
 #: Statistics of texts of under this many words vary by chance, and count less.
@@ -79,24 +82,31 @@ def _distance() -> Column:
     return sum(F.pow(sum(F.col(f"w{i}{j}") * off[j] for j in range(i + 1)), F.lit(2)) for i in range(len(off)))
 
 
-def _start(rows: DataFrame) -> DataFrame:
-    """First estimates for each group: medians, and spreads from the quartiles."""
-    quarters = rows.groupBy(GROUP).agg(*(F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(s) for s in STATISTICS))
-    centre = [F.col(s)[1].alias(f"at_{s}") for s in STATISTICS]
-    weights = [(1 / F.greatest((F.col(s)[2] - F.col(s)[0]) / 1.35, F.lit(SPREAD[s])) if i == j else F.lit(0.0))
-               .alias(f"w{i}{j}") for i, s in enumerate(STATISTICS) for j in range(i + 1)]
-    return quarters.select(*GROUP, *centre, *weights)
-
-
-def _refined(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Estimates from the documents closest to the earlier ones."""
-    placed = rows.join(estimates, GROUP).withColumn("distance", _distance())
-    limits = placed.groupBy(GROUP).agg(F.percentile_approx("distance", CORE).alias("limit"))
-    core = placed.join(limits, GROUP).filter("distance <= limit")
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three first estimates for each group, from its quartiles, its medians alone, and its means and deviations."""
+    found = rows.groupBy(GROUP).agg(
+        *(F.percentile_approx(s, [0.25, 0.5, 0.75]).alias(s) for s in STATISTICS),
+        *(F.avg(s).alias(f"mean_{s}") for s in STATISTICS), *(F.stddev_pop(s).alias(f"deviation_{s}") for s in STATISTICS))
+    places = [(lambda s: F.col(s)[1], lambda s: (F.col(s)[2] - F.col(s)[0]) / 1.35),
+              (lambda s: F.col(s)[1], lambda s: F.lit(SPREAD[s])),
+              (lambda s: F.col(f"mean_{s}"), lambda s: F.col(f"deviation_{s}"))]
+    return found.select(*GROUP, F.inline(F.array(*(F.struct(
+        F.lit(k).alias("start"), F.lit(float("inf")).alias("determinant"), *(centre(s).alias(f"at_{s}") for s in STATISTICS),
+        *((1 / F.greatest(spread(s), F.lit(SPREAD[s])) if i == j else F.lit(0.0)).alias(f"w{i}{j}")
+          for i, s in enumerate(STATISTICS) for j in range(i + 1)))
+        for k, (centre, spread) in enumerate(places)))))
+
+
+def _refined(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Estimates from the documents closest to the earlier ones, with the logarithms of both determinants."""
+    tried = [*GROUP, "start"]
+    placed = rows.join(earlier, GROUP).withColumn("distance", _distance())
+    limits = placed.groupBy(tried).agg(F.percentile_approx("distance", CORE).alias("limit"))
+    core = placed.join(limits, tried).filter("distance <= limit")
     size = range(len(STATISTICS))
     off = [(F.col(s) - F.col(f"at_{s}")) * F.col("steady") for s in STATISTICS]
-    table = core.groupBy(GROUP).agg(
-        F.count("*").alias("n"), *(F.avg(off[i]).alias(f"m{i}") for i in size),
+    table = core.groupBy(tried).agg(
+        F.count("*").alias("n"), F.first("determinant").alias("before"), *(F.avg(off[i]).alias(f"m{i}") for i in size),
         *(F.first(f"at_{s}").alias(f"at_{s}") for s in STATISTICS),
         *(F.avg(off[i] * off[j]).alias(f"c{i}{j}") for i in size for j in range(i + 1)))
     for i, s in enumerate(STATISTICS):  # the Cholesky root of the covariance, and its inverse, entry by entry
@@ -110,17 +120,28 @@ def _refined(rows: DataFrame, estimates: DataFrame) -> DataFrame:
             table = table.withColumn(
                 f"w{i}{j}", -sum(F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)) / F.col(f"l{i}{i}"))
         table = table.withColumn(f"w{i}{i}", 1 / F.col(f"l{i}{i}"))
-    return table.select(*GROUP, *((F.col(f"at_{s}") + F.col(f"m{i}")).alias(f"at_{s}") for i, s in enumerate(STATISTICS)),
+    determinant = 2 * sum(F.log(F.col(f"l{i}{i}")) for i in size)
+    return table.select(*tried, "before", determinant.alias("determinant"), *((F.col(f"at_{s}") + F.col(f"m{i}")).alias(f"at_{s}") for i, s in enumerate(STATISTICS)),
                         *(f"w{i}{j}" for i in size for j in range(i + 1)))
 
 
+def estimates(rows: DataFrame) -> DataFrame:
+    """Each group's estimates of the smallest determinant that any start leads to."""
+    tried, moving = [], stored(_starts(rows), "estimates")
+    while not tried or not moving.isEmpty():
+        tried.append(stored(_refined(rows, moving), "estimates"))
+        moving = tried[-1].filter(F.col("before") - F.col("determinant") >= LEAST_FALL).drop("before")
+    best = reduce(DataFrame.union, tried).groupBy(GROUP).agg(F.min_by(F.struct("*"), F.struct("determinant", "start")).alias("best"))
+    return stored(best.select("best.*").drop("start", "before", "determinant"), "estimates")
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, its counts, base_failed, kept and distance.
 
     ``base_failed`` holds for texts of under LEAST_WORDS words, null ones
     included, and for those with more than MOST_REPEATED percent of repeated
     words; these are not kept, have no distance and don't enter the estimates.
-    A null language or source is a group of its own. Repeated rows are judged
+    A null language or source counts as an empty one. Repeated rows are judged
     each; other columns are ignored.
     """
     groups = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("_lang"),
@@ -128,10 +149,7 @@ def judged(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     table = stored(counts(groups, ["doc_id", *GROUP]).withColumn("base_failed", failed), "counts")
     rows = _vectors(table.filter("not base_failed"))
-    estimates = stored(_start(rows), "estimates")
-    for _ in range(STEPS):
-        estimates = stored(_refined(rows, estimates), "estimates")
-    placed = rows.join(estimates, GROUP).withColumn("distance", _distance())
+    placed = rows.join(estimates(rows), GROUP).withColumn("distance", _distance())
     usual = stored(placed.groupBy(GROUP).agg(F.percentile_approx("distance", 0.5).alias("usual")), "scales")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     distance = F.col("distance") * MEDIAN / F.greatest("usual", F.lit(MEDIAN))
