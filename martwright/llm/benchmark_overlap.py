@@ -1,9 +1,10 @@
 """Find test items in training documents, also where they were edited.
 
-Word n-grams of the test items are the seeds. A document that holds one may
-hold the item, so the passage around it goes with the item to a Smith-Waterman
+Word n-grams of the test items are the seeds: all runs of SEED words, and shorter
+ones that few items share. A passage with a long seed, or with several short ones
+in place, may be a copy of the item, so it goes with the item to a Smith-Waterman
 alignment of words, whose score tells a copy, edited or not, from a shared
-phrase. A passage that has too few of an item's words to reach the least score
+phrase. How many documents hold a seed doesn't matter, so copies can't hide each other. A passage that has too few of an item's words to reach the least score
 in any order isn't aligned, and one that many documents hold is aligned once a task.
 
 Test items are taken in blocks of a fixed size, each of which meets every
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from martwright.llm.common import in_batches, rows_of, stored, utf8, words
 
 SEED = 4
+#: Shorter seeds find copies in which few words in a row are left. They are rare: at most RARE items have one, or
+#: more of them where items share most of their words.
+SHORT, RARE = (2, 3), 3
 BLOCK_WORDS = 2_000_000
 #: Alignments that a task remembers.
 REMEMBERED = 1 << 10
@@ -31,6 +35,7 @@ LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_NONE = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -55,13 +60,32 @@ class Items:
         self.numbers: dict[bytes, int] = {}
         number = lambda word: self.numbers.setdefault(word, len(self.numbers))
         self.words = [np.array([number(w) for w in text.lower().split()], np.int64) for _, text in rows]
-        found = [(size, *seed) for k, item in enumerate(self.words) if len(item)
-                 for size in [min(SEED, len(item))] for seed in zip(self.grams(item, size).tolist(), repeat(k), range(len(item)))]
-        self.sizes = sorted({size for size, *_ in found})
-        found.sort(key=lambda seed: seed[1])
-        self.keys = np.array([key for _, key, _, _ in found], np.uint64)
-        self.item = np.array([item for _, _, item, _ in found], np.int64)
-        self.place = np.array([place for *_, place in found], np.int64)
+        seeds = [self._seeds(SEED), *(self._rare(self._seeds(size, SEED + 1)) for size in SHORT)]
+        self.sizes = sorted({size for found in seeds for size in found[0].tolist()})
+        size, key, item, place = (np.concatenate(part) for part in zip(*seeds))
+        order = np.argsort(key, kind="stable")
+        self.long = (size >= np.minimum(SEED, [len(self.words[k]) for k in item.tolist()]))[order]
+        self.keys, self.item, self.place = key[order], item[order], place[order]
+
+    def _seeds(self, size: int, least: int = 1) -> tuple[np.ndarray, ...]:
+        """Runs of ``size`` words of the items with ``least`` words or more: sizes, keys, items, places; shorter items are a seed each."""
+        found = [(np.full(len(keys), run), keys, np.full(len(keys), k), np.arange(len(keys)))
+                 for k, item in enumerate(self.words) if len(item) >= least
+                 for run in [min(size, len(item))] for keys in [self.grams(item, run)]]
+        return tuple(np.concatenate(part) for part in zip(_NONE, *found))
+
+    def _rare(self, seeds: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """The seeds that at most RARE items of different texts have, and at least the rarer half of each item's."""
+        first = {item.tobytes(): k for k, item in reversed(list(enumerate(self.words)))}
+        texts = np.array([first[item.tobytes()] for item in self.words], np.int64)
+        held = np.unique(np.stack([seeds[1], texts[seeds[2]].astype(np.uint64)]), axis=1)[0]
+        keys, items = np.unique(held, return_counts=True)
+        shared = items[np.searchsorted(keys, seeds[1])]
+        order = np.lexsort((shared, seeds[2]))  # each item's seeds from rare to frequent
+        own, start, count = np.unique(seeds[2][order], return_index=True, return_counts=True)
+        usual = shared[order][start + count // 2]
+        kept = shared <= np.maximum(RARE, usual[np.searchsorted(own, seeds[2])])
+        return tuple(part[kept] for part in seeds)
 
     @staticmethod
     def grams(numbers: np.ndarray, size: int) -> np.ndarray:
@@ -104,9 +128,9 @@ class Items:
         steps = np.maximum(sizes // 2, 8)
         cells = (places - self.place[seeds]) // steps
         order = np.lexsort((seeds, cells, items))
-        cuts = np.flatnonzero(np.diff(items[order]) | np.diff(cells[order])) + 1
-        for group in np.split(order, cuts):
-            k = group[0]
+        starts = np.flatnonzero(np.concatenate([[1], np.diff(items[order]) | np.diff(cells[order])]))
+        enough = np.add.reduceat(np.where(self.long[seeds[order]], 2, 1), starts) >= 2  # one long seed or two short ones
+        for k in order[starts[enough]].tolist():
             spare = int(sizes[k]) // 4 + 2
             first = max(0, int(cells[k] * steps[k]) - spare)
             last = int((cells[k] + 1) * steps[k] + sizes[k]) + spare
