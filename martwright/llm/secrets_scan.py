@@ -44,11 +44,11 @@ CANDIDATE = f"{PEM}|{QUOTED}|{PLAIN}|{PREFIXED}|{RUN}"
 PLACEHOLDER = (r"(?i)^(?:[*x._-]+|none|null|nil|true|false|undefined|required|optional|string|str|change_?me|your[ _-].*"
                r"|[$%]?[{(<\[].*[})>\]]|\$\w+)$")
 CALL = r"^[A-Za-z_][\w.]*[(\[]"
-#: Parts of ordinary names and paths.
-COMMON_WORDS = ("about account address build class config content count data default document example file final "
-                "first image index info item last lib list local main message model name number object order other "
-                "output page part path point product public report result sample section server service source "
-                "start state static string style system table test text time title type update user value version").split()
+#: Words as texts have them, not part of a longer run, and what may be such words in a candidate.
+WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z]{4,}(?![A-Za-z0-9+/_-])"
+PIECE = "[A-Z]?[a-z]{3,}|[A-Z]{4,}"
+#: A word belongs to the dictionary if this many documents have it.
+LEAST_HOLDERS = 3
 TEST_PLACE = r"(?i)(test|example|sample|mock|fixture|doc)"
 BEFORE, AFTER = 48, 24
 #: Labelled findings that the forest is trained on at most, half of each label.
@@ -73,7 +73,7 @@ def features() -> dict[str, Column]:
         "case_changes": _share("candidate", "[a-z](?=[A-Z])"),
         "vowel_follows": _share("candidate", "(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
         "kinds": F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate"),
-        "dictionary": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(COMMON_WORDS), "")) / F.length("candidate"),
+        "dictionary": F.coalesce("in_words", F.lit(0)) / F.length("candidate"),
         "slashes": _share("candidate", "/"),
         "known": F.col("candidate").rlike(KNOWN).cast("double"),
         "test_place": F.coalesce(F.col("path").rlike(TEST_PLACE), F.lit(False)).cast("double"),
@@ -99,6 +99,21 @@ def candidates(docs: DataFrame, path: str | None = "source") -> DataFrame:
     return pieces.select("key", "doc_id", "path", F.explode(beside).alias("c")).select("key", "doc_id", "path", "c.*")
 
 
+def dictionary_coverage(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many characters of each candidate lie in words that the texts use (``in_words``), where any do.
+
+    The dictionary is counted from all texts, each word once a document; only words
+    that some candidate may hold are shuffled.
+    """
+    pieces = stored(found.select("candidate").distinct().select(
+        "candidate", F.explode(F.regexp_extract_all("candidate", F.lit(PIECE), F.lit(0))).alias("word")).withColumn(
+        "word", F.lower("word")).filter(F.length("word") >= 4), "pieces")
+    used = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    known = used.join(pieces.select("word").distinct(), "word", "left_semi").groupBy("word").count().filter(
+        F.col("count") >= LEAST_HOLDERS)
+    return stored(pieces.join(known, "word").groupBy("candidate").agg(F.sum(F.length("word")).alias("in_words")), "coverage")
+
+
 def rule_labels(found: DataFrame) -> DataFrame:
     """Candidates whose surroundings or form leave no doubt, with ``secret`` (1 or 0).
 
@@ -129,8 +144,9 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
     found = stored(candidates(docs, path).distinct(), "candidates")
     sure = F.col("candidate").rlike(KNOWN) if labelled is None else F.lit(False)
     findings = rule_labels(found) if labelled is None else labelled
-    seen = features()
-    labelled = findings.select(*(c.cast("double").alias(n) for n, c in seen.items()), F.col("secret").cast("double"))
+    seen, covered = features(), dictionary_coverage(found, docs) if labelled is None else dictionary_coverage(
+        found.select("candidate").union(labelled.select("candidate")), docs)
+    labelled = findings.drop("in_words").join(covered, "candidate", "left").select(*(c.cast("double").alias(n) for n, c in seen.items()), F.col("secret").cast("double"))
     sizes = {r["secret"]: r["count"] for r in labelled.groupBy("secret").count().collect()}
     if len(sizes) < 2:
         place = ["candidate", "before", "after"]
@@ -141,7 +157,7 @@ def secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str | None
     vector = VectorAssembler(inputCols=list(seen), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(labelCol="secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED).fit(
         vector.transform(stored(some[0].union(some[1]).coalesce(1), "labelled")))
-    judged = forest.transform(vector.transform(found.withColumns(seen)))
+    judged = forest.transform(vector.transform(found.join(covered, "candidate", "left").withColumns(seen)))
     return judged.withColumn("score", F.when(sure, 1.0).otherwise(vector_to_array("probability")[1])).filter(F.col("score") >= LEAST_SCORE).select(
         "key", "doc_id", "number", "candidate", "score")
 
