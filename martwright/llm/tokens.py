@@ -3,22 +3,27 @@
 The tokenizer splits texts at white space before it merges anything, so the
 ids of a text are the ids of its words in order. Most words of a corpus are
 repeats; a worker encodes a word once and looks it up afterwards, also in later
-tasks.
+tasks. Where the tokenizer ignores case and separates letters from the marks
+after them, as it does in "Word," and "word!", the same letters are encoded only once.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import string
+import struct
 from itertools import islice
 from pathlib import Path
 
-import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Words a worker remembers, which bounds its memory to about 150 MB.
 CACHED_WORDS = 1_000_000
+#: A word of letters up to U+00FF, none of them followed by a combining mark, and the ASCII marks after it.
+_LETTERS = re.compile(rb"((?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)([!-/:-@\[-`{-~]*)")
 
 
 def default_tokenizer() -> str:
@@ -26,13 +31,32 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class _Words(dict):
+    """The ids of words as bytes, worked out when a word is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        marks = [m.encode() for m in string.punctuation]
+        #: Whether the ids of letters and the marks after them are those of the lower-case letters and of the marks.
+        self._in_parts = all(self._encoded(b"Word" + m) == self._encoded(b"word") + self._encoded(m) for m in [b"", *marks])
+
+    def __missing__(self, word: bytes) -> bytes:
+        split = _LETTERS.fullmatch(word) if self._in_parts else None
+        letters, marks = (split[1].lower(), split[2]) if split else (word, b"")
+        ids = self[word] = self._encoded(word) if letters == word else self[letters] + self[marks]
+        return ids
+
+    def _encoded(self, word: bytes) -> bytes:
+        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._ids: dict[bytes, bytes] = {}
+        self._ids = _Words(Tokenizer.from_str(definition))
 
     @staticmethod
     def share(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -48,14 +72,7 @@ class WordEncoder:
         return held["encoder"]
 
     def encode(self, text: bytes) -> bytes:
-        found, parts = self._ids, text.split()
-        try:
-            return b"".join(map(found.__getitem__, parts))
-        except KeyError:
-            pass
-        if len(found) > CACHED_WORDS:  # the words met first are the most frequent ones
-            self._ids = found = dict(islice(found.items(), CACHED_WORDS // 2))
-        new = [w for w in dict.fromkeys(parts) if w not in found]
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        found.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(found.__getitem__, parts))
+        if len(self._ids) > CACHED_WORDS:  # the words met first are the most frequent ones
+            for word in list(islice(self._ids, CACHED_WORDS // 2, None)):
+                del self._ids[word]
+        return b"".join(map(self._ids.__getitem__, text.split()))
