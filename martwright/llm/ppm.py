@@ -234,7 +234,8 @@ def _listed(values: DataFrame, rows: int) -> tuple[tuple[dict[str, np.ndarray],
 def _joined(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     """For rows with a list of n-grams or words: how many of them have a value, and the sum of these."""
     times = rows.select("row", F.explode(column).alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
-    return times.join(values, "gram").groupBy("row").agg(
+    # Both sides grow with the texts: sorted, neither has to fit into memory.
+    return times.join(values.hint("merge"), "gram").groupBy("row").agg(
         F.sum("times").alias(f"{column}_found"), F.sum(F.col("times") * F.col("value")).alias(f"{column}_sum"))
 
 
