@@ -66,10 +66,11 @@ def read_file(folder: str, name: str) -> bytes:
         return source.read()
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples, a few columns at a time."""
+def rows_of(batches: Iterable[pa.RecordBatch], size: int = 512) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples; only ``size`` rows at a time are held as Python objects beside their batch."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for at in range(0, len(batch), size):
+            yield from zip(*(column.to_pylist() for column in batch.slice(at, size).columns), strict=True)
 
 
 def in_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
