@@ -114,6 +114,10 @@ class Shard:
         return np.array(out[skip:skip + count], np.uint32)
 
 
+def _bins(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * 0x9E3779B97F4A7C1 >> 24) & _BINS - 1
+
+
 def compress(documents: list[tuple[int, bytes]]) -> Shard:
     """Re-Pair over the ids of ``(doc_id, ids)``, many pairs in each round, until no pair occurs LEAST_COUNT times.
 
@@ -124,18 +128,20 @@ def compress(documents: list[tuple[int, bytes]]) -> Shard:
     new symbol can be frequent afterwards, so only these are counted again.
     """
     counts = np.array([len(ids) // 4 for _, ids in documents], np.int64)
-    symbols = np.frombuffer(b"".join(ids for _, ids in documents), "<u4").astype(np.int64)
-    document = np.repeat(np.arange(len(documents), dtype=np.int32), counts)
+    id_starts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+    symbols = np.frombuffer(b"".join(ids for _, ids in documents), "<u4").astype(np.uint32)
+    last = np.zeros(len(symbols), bool)  # in its document
+    last[id_starts[1:][counts > 0] - 1] = True
     first_rule = int(symbols.max(initial=0)) + 1
     rules: list[tuple[int, int]] = []
     lengths: list[int] = []
     again = np.ones(len(symbols), bool)
     while True:
-        at = np.flatnonzero(again[:-1] & (document[:-1] == document[1:]))
-        keys = symbols[at] << 32 | symbols[at + 1]
-        bins = (keys * 0x9E3779B97F4A7C1 >> 24) & _BINS - 1
-        often = (np.bincount(bins, minlength=_BINS) >= LEAST_COUNT)[bins]  # few pairs share a bin
-        at, keys = at[often], keys[often]
+        at = np.flatnonzero(again[:-1] & ~last[:-1])
+        keys = symbols[at].astype(np.int64) << 32 | symbols[at + 1]
+        bins = _bins(keys)
+        often = np.flatnonzero((np.bincount(bins, minlength=_BINS) >= LEAST_COUNT)[bins])  # few pairs share a bin
+        at, keys, bins = at[often], keys[often], bins[often]
         pairs, found = np.unique(keys, return_counts=True)
         pairs, found = pairs[found >= LEAST_COUNT], found[found >= LEAST_COUNT]
         if not len(pairs):
@@ -150,6 +156,10 @@ def compress(documents: list[tuple[int, bytes]]) -> Shard:
         names = np.array(sorted(chosen), np.int64)
         again[:] = False
         again[at] = True
+        named = np.zeros(_BINS, bool)
+        named[_bins(names)] = True
+        hit = np.flatnonzero(named[bins])
+        at, keys = at[hit], keys[hit]
         rank = np.minimum(np.searchsorted(names, keys), len(names) - 1)
         hit = names[rank] == keys
         at, rank = at[hit], rank[hit]
@@ -161,13 +171,14 @@ def compress(documents: list[tuple[int, bytes]]) -> Shard:
         symbols[at] = first_rule + len(rules) + rank
         lengths += [size(a) + size(b) for a, b in new]
         rules += new
+        last[at] = last[at + 1]
         again[at] = again[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, document, again = symbols[keep], document[keep], again[keep]
-    starts = lambda n: np.concatenate([[0], np.cumsum(n)]).astype(np.int64)
-    return Shard(np.array([d for d, _ in documents], np.int64),
-                 starts(np.bincount(document, minlength=len(documents))), starts(counts),
+        symbols, last, again = symbols[keep], last[keep], again[keep]
+    sizes = np.concatenate([np.ones(first_rule, np.int64), np.array(lengths, np.int64)])
+    symbol_starts = np.searchsorted(np.cumsum(sizes[symbols]), id_starts, side="right")
+    return Shard(np.array([d for d, _ in documents], np.int64), symbol_starts, id_starts,
                  np.array(rules, np.int64).reshape(-1, 2), np.array(lengths, np.int64), first_rule, symbols)
 
 
@@ -217,7 +228,8 @@ def read(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
             for doc, start, ids in Shard.from_bytes(read_file(folder, name)).documents():
                 yield None if doc == NO_ID else doc, first + start, ids
 
-    return starts.repartition("file").mapInArrow(
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))  # given, as a few short rows stand for many ids
+    return starts.repartition(partitions, "file").mapInArrow(
         lambda b: in_batches(documents(b), DOCUMENTS, 1024), "doc_id long, start long, ids binary")
 
 
