@@ -236,7 +236,7 @@ def _joined(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     times = rows.select("row", F.explode(column).alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
     # Both sides grow with the texts: sorted, neither has to fit into memory.
     return times.join(values.hint("merge"), "gram").groupBy("row").agg(
-        F.sum("times").alias(f"{column}_found"), F.sum(F.col("times") * F.col("value")).alias(f"{column}_sum"))
+        F.sum("times").alias(f"{column}_found"), F.sum(F.col("times") * F.col("value")).alias(f"{column}_sum")).hint("merge")
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
