@@ -35,9 +35,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near duplicates."""
     docs = numbered(docs)
     groups = ngram_join.near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
-    first = groups.select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW).groupBy(
-        "component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"))
-    return docs.join(stored(first.select(f"first.{ROW}"), "firsts"), ROW, "left_semi").select(*docs.columns)
+    members = stored(groups.select(F.col("doc_id").alias(ROW), "component_id").join(docs.select(ROW, "doc_id"), ROW), "groups")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)).alias("first"), F.count("*").alias("size"))
+    # Few documents are dropped and most are kept: the shorter list seldom makes Spark move the texts to join it.
+    others = members.join(first.filter("size > 1"), "component_id").filter(F.col(ROW) != F.col(f"first.{ROW}"))
+    return docs.join(stored(others.select(ROW), "repeats"), ROW, "left_anti").select(*docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

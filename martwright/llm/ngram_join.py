@@ -24,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.common import in_batches, most_counted, rows_of, stored, utf8
@@ -81,33 +81,53 @@ def frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return rows["shingle"].to_numpy(), rows["seen"].to_numpy()
 
 
-def rarest(members: np.ndarray, known: np.ndarray, seen: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    """As many of the rarest members as two linked sets must share one of."""
+def rarest(members: np.ndarray, known: np.ndarray, seen: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, int]:
+    """As many of the rarest members as two linked sets must share one of, and how many of these, the first, aren't known."""
     count = len(members) + (-len(members) * PERCENT) // 100 + 1
     often = np.zeros(len(members), np.int64)
     maybe = np.flatnonzero(flags[members & _FLAGS - 1])
     if len(maybe):
         at = np.minimum(np.searchsorted(known, members[maybe]), len(known) - 1)
         often[maybe] = np.where(known[at] == members[maybe], seen[at], 0)
-    return members[np.argsort(often, kind="stable")[:count]]
+    order = np.argsort(often, kind="stable")[:count]
+    return members[order], len(order) - int(np.count_nonzero(often[order]))
 
 
 def profiles(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n (size of its set), set_key (equal for equal sets only) and its rarest n-grams."""
+    """Per document: doc_id, n (size of its set), set_key (equal for equal sets only) and its rarest n-grams.
+
+    The first ``unlisted`` of these are not known to be frequent.
+    """
     known, seen = frequent(docs)
     flags = np.zeros(_FLAGS, bool)
     flags[known & _FLAGS - 1] = True
     shared = docs.sparkSession.sparkContext.broadcast((known, seen, flags))
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("set_key", pa.binary()),
-                        ("rare", pa.list_(pa.int64()))])
+                        ("rare", pa.list_(pa.int64())), ("unlisted", pa.int32())])
 
     def profiled(batches):
         for doc, text in rows_of(batches):
             members = shingles(text)
-            yield doc, len(members), xxhash.xxh3_128_digest(members.tobytes()), rarest(members, *shared.value)
+            yield doc, len(members), xxhash.xxh3_128_digest(members.tobytes()), *rarest(members, *shared.value)
 
     return docs.select("doc_id", utf8("text")).mapInArrow(
-        lambda b: in_batches(profiled(b), schema, 1024), "doc_id long, n int, set_key binary, rare array<long>")
+        lambda b: in_batches(profiled(b), schema, 1024),
+        "doc_id long, n int, set_key binary, rare array<long>, unlisted int")
+
+
+def shared_columns(table: DataFrame) -> DataFrame:
+    """The columns that more than one document has: shingle, doc_id, n, at and leader, the column's smallest document.
+
+    Most n-grams are in one document alone, which shows once they are dealt out: each is moved once. Those known to
+    be frequent could fill a task, so their leaders are found apart and joined.
+    """
+    columns = table.select("doc_id", "n", "unlisted", F.posexplode("rare").alias("at", "shingle"))
+    leader, column = F.min(F.struct("doc_id", "n", "at")), Window.partitionBy("shingle")
+    few = columns.filter("at < unlisted").drop("unlisted").repartition("shingle").select(
+        "shingle", "doc_id", "n", "at", leader.over(column).alias("leader"), F.count("*").over(column).alias("held")).filter("held > 1")
+    many = columns.filter("at >= unlisted").drop("unlisted")
+    return few.drop("held").union(many.join(many.groupBy("shingle").agg(leader.alias("leader")), "shingle").select(
+        "shingle", "doc_id", "n", "at", "leader"))
 
 
 def _may_link(at_a: Column, at_b: Column) -> Column:
@@ -123,10 +143,11 @@ def _enough(shared: Column) -> Column:
     return (100 + PERCENT) * shared.cast("long") >= PERCENT * (F.col("n_a").cast("long") + F.col("n_b"))
 
 
-def _linked(pairs: DataFrame, table: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, cells: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    table = cells.groupBy("doc_id").agg(F.min("n").alias("n"), F.collect_set("shingle").alias("rare"))
     side = lambda k: table.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("rare").alias(f"rare_{k}"))
-    rest = F.greatest(F.col("n_a") - F.size("rare_a"), F.col("n_b") - F.size("rare_b"))
+    rest = F.expr(f"({PERCENT} * cast(greatest(n_a, n_b) as long) + 99) div 100 - 1")  # members that aren't among the rarest
     possible = stored(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .filter(_enough(F.size(F.array_intersect("rare_a", "rare_b")) + rest)).select("a", "b", "n_a", "n_b"), "pairs")
@@ -142,7 +163,7 @@ def _linked(pairs: DataFrame, table: DataFrame, docs: DataFrame) -> DataFrame:
 
     members = docs.select("doc_id", utf8("text")).join(ids, "doc_id", "left_semi").mapInArrow(
         lambda b: in_batches(sets(b), schema, 1024), "doc_id long" + "".join(f", {name} array<long>" for name in blocks))
-    members = stored(members.dropDuplicates(["doc_id"]), "pair-sets")
+    members = stored(members, "pair-sets").dropDuplicates(["doc_id"])  # moved by id once, for this and for the joins
     of = lambda k: members.select(F.col("doc_id").alias(k), *(F.col(name).alias(f"{name}_{k}") for name in blocks))
     overlap = lambda names: reduce(Column.__add__, [F.size(F.array_intersect(f"{name}_a", f"{name}_b")) for name in names])
     rest = F.least(*(F.col(f"n_{k}") - F.size(f"{blocks[0]}_{k}") for k in "ab"))
@@ -162,19 +183,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     table = stored(profiles(docs), "profiles")
     full = table.filter("n > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
-    columns = full.select("doc_id", "n", F.posexplode("rare").alias("at", "shingle"))
-    shared = columns.groupBy("shingle").agg(
-        F.count("*").alias("held"), F.min(F.struct("doc_id", "n", "at")).alias("leader")).filter("held > 1")
     # Copies have the columns of the document they stand behind, so a column's smallest document is never one.
-    cells = stored(columns.join(shared.select("shingle", "leader"), "shingle")
-                   .join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi"), "columns")
-    singles = classes.select("first").distinct().join(table, F.col("first") == F.col("doc_id")).select(
-        "doc_id", "n", "rare").dropDuplicates(["doc_id"])
+    # They are dropped by an inner join, as Spark would do a semi join first, on all n-grams of all documents.
+    cells = stored(shared_columns(full).join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id"), "columns")
 
     led = cells.select("at", F.col("leader.at").alias("leader_at"), F.col("leader.doc_id").alias("a"), F.col("leader.n").alias("n_a"),
                        F.col("doc_id").alias("b"), F.col("n").alias("n_b")).filter(
         (F.col("a") != F.col("b")) & _may_link(F.col("leader_at"), F.col("at"))).select("a", "b").distinct()
-    links = stored(_linked(led, singles, docs), "linked")
+    links = stored(_linked(led, cells, docs), "linked")
 
     grouped = cells.join(components(links), F.col("doc_id") == F.col("node"), "left").select(
         "shingle", "at", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
@@ -193,7 +209,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                          F.col("n").alias(f"n_{k}"), F.col("at").alias(f"at_{k}"))
     rest = across.join(of("one", "a"), ["shingle", "one"]).join(of("other", "b"), ["shingle", "other"]).filter(
         _may_link(F.col("at_a"), F.col("at_b"))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_linked(rest, singles, docs))
+    links = links.union(_linked(rest, cells, docs))
 
     reached = components(links.union(
         full.join(classes.filter("copies > 1"), "set_key").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))))

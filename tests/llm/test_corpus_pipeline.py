@@ -24,6 +24,15 @@ def test_one_row_of_each_group_stays_and_test_items_go_whatever_the_ids(spark, s
         [(1, prose(1, 60)), (7, prose(2, 60)), (None, prose(3, 60)), (8, prose(5, 60)), (8, prose(6, 60))], key=str)
 
 
+def test_only_the_list_of_dropped_rows_meets_the_texts(spark, scratch, monkeypatch):
+    lists = {}
+    monkeypatch.setattr(corpus_pipeline, "stored", lambda df, purpose, f=corpus_pipeline.stored: lists.setdefault(purpose, f(df, purpose)))
+    rows = [(i, prose(i, 60)) for i in range(40)] + [(50, prose(3, 60)), (51, prose(3, 60))]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert {r.doc_id for r in kept.collect()} == set(range(40))
+    assert [df.count() for df in lists.values() if df.columns == [corpus_pipeline.ROW]] == [2]
+
+
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, score double"
 
 
